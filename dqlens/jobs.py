@@ -305,3 +305,116 @@ def today_issues(spark, tables_dir):
 def recent_logs(spark, tables_dir, n=100):
     """The newest ``n`` executions over non-empty relations."""
     return R.recent_logs(_log(spark, tables_dir), n)
+
+
+# ---- sinks --------------------------------------------------------------------------------
+
+
+def seed_load(spark, tables_dir, out_dir=None):
+    """Validate and store the three raw exports; rows stored per table."""
+    from dqlens.plans.build import seed_load as load
+    from dqlens.sources.tables import new_output_dir
+
+    out_dir = out_dir or new_output_dir(spark, "seed_load")
+    return load({name: _t(spark, tables_dir, name) for name in SHOP_TABLES}, out_dir)
+
+
+def shop_build(spark, tables_dir, out_dir=None, as_of=BUILD_AS_OF, methods=M.DEFAULT_METHODS):
+    """Build the staging views and store both marts; the stored customers mart read back."""
+    from dqlens.plans.build import shop_build as build
+    from dqlens.sources.tables import new_output_dir
+
+    out_dir = out_dir or new_output_dir(spark, "shop_build")
+    raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
+    return build(raw, out_dir, as_of, methods)["customers"]
+
+
+def build_and_log(spark, tables_dir, out_dir=None, run_id="run-0001", as_of=BUILD_AS_OF, logging_enabled=True):
+    """Models, shop checks (raw tables and marts) and an idempotent append to the issue history."""
+    from dqlens.plans.build import build_and_log as run
+    from dqlens.sources.tables import new_output_dir
+
+    out_dir = out_dir or new_output_dir(spark, "build_and_log")
+    raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
+    return run(
+        raw, _t(spark, tables_dir, "dq_checks"), f"{out_dir}/marts", f"{out_dir}/dq_issue_log",
+        run_id, as_of, logging_enabled,
+    )
+
+
+def issue_log_append(spark, tables_dir, out_dir=None):
+    """Append the issue log, run by run, to a run_date-partitioned history; the history read back."""
+    from dqlens.plans.build import issue_log_append as append
+    from dqlens.sources.tables import new_output_dir
+
+    out_dir = out_dir or new_output_dir(spark, "issue_log_append")
+    return append(_log(spark, tables_dir), f"{out_dir}/dq_issue_log")
+
+
+# ---- streams ------------------------------------------------------------------------------
+
+
+def _log_stream(spark, tables_dir, max_files_per_trigger=None):
+    from dqlens.streaming.common import file_stream
+
+    schema = _log(spark, tables_dir).schema
+    return file_stream(spark, tables_dir, schema, "dq_issue_log*.parquet", max_files_per_trigger)
+
+
+def stream_log_ingest(spark, tables_dir, out_dir=None):
+    """Ingest the issue log as a stream into the partitioned history; the history read back."""
+    from dqlens.sources.tables import new_output_dir
+    from dqlens.streaming.common import run_available
+    from dqlens.streaming.log_jobs import start_log_ingest
+
+    out_dir = out_dir or new_output_dir(spark, "stream_log_ingest")
+    history = f"{out_dir}/dq_issue_log"
+    run_available(start_log_ingest(_log_stream(spark, tables_dir), history, f"{out_dir}/_checkpoint"))
+    return spark.read.parquet(history).select(*R.LOG_COLUMNS)
+
+
+def stream_failure_alerts(spark, tables_dir, out_dir=None):
+    """One alert per failing error-severity execution, delivered once; the alerts read back."""
+    from dqlens.sources.tables import new_output_dir
+    from dqlens.streaming.common import run_available
+    from dqlens.streaming.log_jobs import read_alerts, start_failure_alerts
+
+    out_dir = out_dir or new_output_dir(spark, "stream_failure_alerts")
+    run_available(start_failure_alerts(_log_stream(spark, tables_dir), f"{out_dir}/alerts", f"{out_dir}/_checkpoint"))
+    return read_alerts(spark, f"{out_dir}/alerts")
+
+
+def stream_issue_daily_counts(spark, tables_dir, out_dir=None, late_hours=48):
+    """Streaming daily counts per dimension with a 48-hour lateness limit; final counts."""
+    from dqlens.sources.tables import new_output_dir
+    from dqlens.streaming.common import run_available
+    from dqlens.streaming.log_jobs import close_open_days, start_daily_counts
+
+    out_dir = out_dir or new_output_dir(spark, "stream_issue_daily_counts")
+    emitted = f"{out_dir}/daily_counts"
+    run_available(start_daily_counts(_log_stream(spark, tables_dir), emitted, f"{out_dir}/_checkpoint", late_hours))
+    return close_open_days(spark, emitted, _log(spark, tables_dir), late_hours)
+
+
+def stream_score_by_day(spark, tables_dir, out_dir=None):
+    """Streaming daily score per dimension, late rows included; the current scores."""
+    from dqlens.sources.tables import new_output_dir
+    from dqlens.streaming.common import run_available
+    from dqlens.streaming.log_jobs import read_score_by_day, start_score_by_day
+
+    out_dir = out_dir or new_output_dir(spark, "stream_score_by_day")
+    run_available(start_score_by_day(_log_stream(spark, tables_dir), f"{out_dir}/partials", f"{out_dir}/_checkpoint"))
+    return read_score_by_day(spark, f"{out_dir}/partials")
+
+
+def stream_payment_checks(spark, tables_dir, out_dir=None):
+    """Row-level payment checks over the payments export read as a stream; the rule report."""
+    from dqlens.sources.tables import new_output_dir
+    from dqlens.streaming.common import file_stream, run_available
+    from dqlens.streaming.payment_checks import read_payment_checks, start_payment_checks
+
+    out_dir = out_dir or new_output_dir(spark, "stream_payment_checks")
+    schema = _shop(spark, tables_dir, "raw_payments").schema
+    stream = require_schema(file_stream(spark, tables_dir, schema, "raw_payments*.parquet"), SHOP_SCHEMAS["raw_payments"])
+    run_available(start_payment_checks(stream, f"{out_dir}/tallies", f"{out_dir}/_checkpoint"))
+    return read_payment_checks(spark, f"{out_dir}/tallies")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -30,27 +29,27 @@ def append_new_rows(
     path: str,
     key: str = "log_id",
     partition_col: str = "run_date",
-) -> int:
+) -> None:
     """Append the rows of ``batch`` whose ``key`` the history at ``path`` does not hold yet.
 
-    Rows sharing a key are copies, so the batch is first reduced to one row per key. The
-    anti-join is on (partition column, key): a key never changes partition, and Spark
-    prunes the stored side to the partitions present in the batch. Returns the number of
-    rows written.
+    Rows sharing a key are copies, so the batch is first reduced to one row per
+    (partition, key); a key never changes partition. The anti-join against stored rows
+    reads only the partitions present in the batch (a semi-join on the partition column,
+    which Spark turns into partition pruning), and the rows are rebalanced by partition
+    before writing so each day gets a few well-sized files instead of one per task.
+    Replaying a batch after a stop therefore stores nothing twice.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    fresh = batch.dropDuplicates([partition_col, key])
     stored = read_history(spark, path)
     if stored is not None:
         days = fresh.select(partition_col).distinct()
         existing = stored.select(partition_col, key).join(days, partition_col, "left_semi")
         fresh = fresh.join(existing, [partition_col, key], "left_anti")
-    # Cached so that the count and the write see the same rows.
-    fresh = fresh.select(*batch.columns).cache()
-    try:
-        n = fresh.count()
-        if n:
-            fresh.write.mode("append").partitionBy(partition_col).parquet(path)
-    finally:
-        fresh.unpersist()
-    return n
+    (
+        fresh.select(*batch.columns)
+        .hint("rebalance", partition_col)
+        .write.mode("append")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
