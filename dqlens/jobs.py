@@ -418,3 +418,86 @@ def stream_payment_checks(spark, tables_dir, out_dir=None):
     stream = require_schema(file_stream(spark, tables_dir, schema, "raw_payments*.parquet"), SHOP_SCHEMAS["raw_payments"])
     run_available(start_payment_checks(stream, f"{out_dir}/tallies", f"{out_dir}/_checkpoint"))
     return read_payment_checks(spark, f"{out_dir}/tallies")
+
+
+# ---- approximate statistics ---------------------------------------------------------------
+
+
+def approx_key_distinct(spark, tables_dir):
+    """Estimated distinct ids against row counts for each raw shop table."""
+    from dqlens.operators.sketches import key_distinct_report
+
+    return key_distinct_report({name: _shop(spark, tables_dir, name) for name in SHOP_TABLES})
+
+
+def approx_rows_failed_quantiles(spark, tables_dir):
+    """Approximate median, 95th and 99th percentile of failed counts per quality dimension."""
+    from dqlens.operators.days import one_per_key
+    from dqlens.operators.sketches import quantiles
+
+    rows = one_per_key(_log(spark, tables_dir), columns=["kpi_category", "no_of_records_failed"])
+    return quantiles(rows.where(F.col("no_of_records_failed").isNotNull()), ["kpi_category"], "no_of_records_failed")
+
+
+def approx_heavy_hitter_keys(spark, tables_dir, min_share=0.01):
+    """Customer ids owning at least ``min_share`` of the orders, with their order counts."""
+    from dqlens.operators.sketches import heavy_hitters
+
+    return heavy_hitters(_shop(spark, tables_dir, "raw_orders"), "user_id", min_share)
+
+
+def approx_failing_checks_per_day(spark, tables_dir):
+    """Per day: exact distinct executions and the estimated number of distinct failing checks."""
+    from dqlens.functions.columns import is_failing
+    from dqlens.operators.sketches import approx_distinct
+
+    log = _log(spark, tables_dir)
+    # Two separate per-day aggregates: an exact distinct count next to a sketch in one
+    # aggregate would make Spark keep a sketch per (day, log_id) while it de-duplicates.
+    executions = log.select("run_date", "log_id").distinct().groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("executions")
+    )
+    failing = F.when(is_failing(F.col("no_of_records_failed")), F.col("test_unique_id"))
+    estimates = log.groupBy("run_date").agg(approx_distinct(failing).alias("failing_checks"))
+    return executions.join(estimates, "run_date")
+
+
+# ---- learned ------------------------------------------------------------------------------
+
+
+def failure_forecast(spark, tables_dir):
+    """Probability that each check fails on its next run, learned from its executions."""
+    from dqlens.plans.learn import failure_forecast as forecast
+
+    return forecast(_log(spark, tables_dir), _t(spark, tables_dir, "dq_checks"))
+
+
+def rows_failed_anomalies(spark, tables_dir):
+    """Executions whose failed count departs from the check's normal level at that hour."""
+    from dqlens.plans.learn import rows_failed_anomalies as anomalies
+
+    return anomalies(_log(spark, tables_dir))
+
+
+# ---- dashboards ---------------------------------------------------------------------------
+
+
+def score_dashboard(spark, tables_dir, as_of=REPORT_AS_OF, dimension="Completeness"):
+    """Panels of the quality-score app."""
+    from dqlens.plans.dashboards import score_dashboard as feed
+
+    return feed(_log(spark, tables_dir), as_of, dimension)
+
+
+def coverage_dashboard(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Panels of the test-coverage app."""
+    from dqlens.plans.dashboards import coverage_dashboard as feed
+
+    return feed(_t(spark, tables_dir, "test_coverage"), _log(spark, tables_dir), as_of)
+
+
+def issues_dashboard(spark, tables_dir):
+    """Panels of the today's-issues app."""
+    from dqlens.plans.dashboards import issues_dashboard as feed
+
+    return feed(_log(spark, tables_dir))

@@ -14,7 +14,9 @@ from dqlens.operators.graph import reachable_pairs
 from dqlens.operators.sequences import current_streaks, state_changes
 from dqlens.plans.reports import coverage_overview
 
-NRF = F.col("no_of_records_failed")
+def _failed() -> Column:
+    """The execution's failed-record count."""
+    return F.col("no_of_records_failed")
 
 
 def _norm(c: str | Column) -> Column:
@@ -127,7 +129,7 @@ def run_summary(log: DataFrame) -> DataFrame:
     per_check = log.groupBy("run_id", "test_unique_id").agg(
         F.min("check_timestamp").alias("s"),
         F.max("check_timestamp").alias("e"),
-        F.max(is_failing(NRF).cast("int")).alias("f"),
+        F.max(is_failing(_failed()).cast("int")).alias("f"),
     )
     return per_check.groupBy("run_id").agg(
         F.min("s").alias("started_at"),
@@ -142,8 +144,8 @@ def daily_failures_by_kind(log: DataFrame) -> DataFrame:
     rows = one_per_key(log, columns=["run_date", "check_kind", "no_of_records_failed"])
     return rows.groupBy("run_date", "check_kind").agg(
         F.count(F.lit(1)).alias("executions"),
-        F.count_if(is_failing(NRF)).alias("failing"),
-        F.coalesce(F.sum(NRF), F.lit(0)).cast("long").alias("rows_failed"),
+        F.count_if(is_failing(_failed())).alias("failing"),
+        F.coalesce(F.sum(_failed()), F.lit(0)).cast("long").alias("rows_failed"),
     )
 
 
@@ -151,7 +153,7 @@ def score_by_table(log: DataFrame) -> DataFrame:
     """Latest-day score per checked table with its change from the previous day with data."""
     rows = one_per_key(log, columns=["table_name", "run_date", "check_timestamp", "no_of_records", "no_of_records_failed"])
     labeled = latest_two_days(rows)
-    ratio = pass_ratio(F.col("no_of_records"), NRF)
+    ratio = pass_ratio(F.col("no_of_records"), _failed())
     is_t, is_p = F.col("day_label") == "latest", F.col("day_label") == "previous"
     m = labeled.groupBy("table_name").agg(
         F.count_if(is_t).alias("t_rows"),
@@ -172,12 +174,12 @@ def issue_transitions(log: DataFrame) -> DataFrame:
     rows = one_per_key(log, columns=["test_unique_id", "run_date", "check_timestamp", "no_of_records_failed"])
     labeled = latest_two_days(rows)
     is_t, is_p = F.col("day_label") == "latest", F.col("day_label") == "previous"
-    fail = is_failing(NRF)
+    fail = is_failing(_failed())
     m = labeled.groupBy("test_unique_id").agg(
         F.coalesce(F.max(is_t & fail), F.lit(False)).alias("ft"),
         F.coalesce(F.max(is_p & fail), F.lit(False)).alias("fp"),
-        F.avg(F.when(is_t, NRF)).alias("avg_latest"),
-        F.avg(F.when(is_p, NRF)).alias("avg_previous"),
+        F.avg(F.when(is_t, _failed())).alias("avg_latest"),
+        F.avg(F.when(is_p, _failed())).alias("avg_previous"),
     )
     t, p = F.col("avg_latest"), F.col("avg_previous")
     transition = (
@@ -195,13 +197,13 @@ def issue_transitions(log: DataFrame) -> DataFrame:
 def issue_streaks(log: DataFrame) -> DataFrame:
     """Per check: the current run of consecutive failing executions and when it started."""
     rows = one_per_key(log, columns=["test_unique_id", "check_timestamp", "no_of_records_failed"])
-    return current_streaks(rows, "test_unique_id", "check_timestamp", "log_id", is_failing(NRF))
+    return current_streaks(rows, "test_unique_id", "check_timestamp", "log_id", is_failing(_failed()))
 
 
 def flapping_checks(log: DataFrame) -> DataFrame:
     """Checks whose outcome switches between pass and fail: executions, flips, flip_rate."""
     rows = one_per_key(log, columns=["test_unique_id", "check_timestamp", "no_of_records_failed"])
-    changes = state_changes(rows, "test_unique_id", "check_timestamp", "log_id", is_failing(NRF))
+    changes = state_changes(rows, "test_unique_id", "check_timestamp", "log_id", is_failing(_failed()))
     return changes.where(F.col("flips") >= 1).select(
         "test_unique_id",
         "executions",
@@ -237,7 +239,7 @@ def downstream_impact(checks: DataFrame, log: DataFrame, max_hops: int | None =
     )
     latest, _ = day_pair(log, F.to_date("check_timestamp"))
     sources = (
-        log.where((F.to_date("check_timestamp") == latest) & is_failing(NRF))
+        log.where((F.to_date("check_timestamp") == latest) & is_failing(_failed()))
         .select(F.col("table_name").alias("source_table"))
         .distinct()
     )

@@ -35,7 +35,14 @@ LOG_COLUMNS = [
     "violations",
 ]
 
-NR, NRF = F.col("no_of_records"), F.col("no_of_records_failed")
+def _records() -> Column:
+    """The checked relation's row count."""
+    return F.col("no_of_records")
+
+
+def _failed() -> Column:
+    """The execution's failed-record count."""
+    return F.col("no_of_records_failed")
 
 
 def _on(cond: Column, value: Column) -> Column:
@@ -43,7 +50,7 @@ def _on(cond: Column, value: Column) -> Column:
 
 
 def _score(rows: Column | None = None) -> Column:
-    ratio = pass_ratio(NR, NRF)
+    ratio = pass_ratio(_records(), _failed())
     return F.avg(ratio if rows is None else _on(rows, ratio)) * 100
 
 
@@ -61,12 +68,12 @@ def _two_day_measures(log: DataFrame, keys: list[str]) -> DataFrame:
     return labeled.groupBy(*keys).agg(
         F.count_if(is_t).alias("t_rows"),
         _score(is_t).alias("t_score"),
-        round_to_long(F.avg(_on(is_t, NR))).alias("t_processed"),
-        round_to_long(F.avg(_on(is_t, NRF))).alias("t_failed"),
+        round_to_long(F.avg(_on(is_t, _records()))).alias("t_processed"),
+        round_to_long(F.avg(_on(is_t, _failed()))).alias("t_failed"),
         F.count_if(is_p).alias("p_rows"),
         _score(is_p).alias("p_score"),
-        round_to_long(F.avg(_on(is_p, NR))).alias("p_processed"),
-        round_to_long(F.avg(_on(is_p, NRF))).alias("p_failed"),
+        round_to_long(F.avg(_on(is_p, _records()))).alias("p_processed"),
+        round_to_long(F.avg(_on(is_p, _failed()))).alias("p_failed"),
     )
 
 
@@ -223,7 +230,7 @@ def issue_runs(log: DataFrame) -> DataFrame:
         "log_id",
         "test_unique_id",
         "check_timestamp",
-        status_of(NRF).alias("status"),
+        status_of(_failed()).alias("status"),
         "run_number",
     )
 
@@ -233,14 +240,14 @@ def _issue_daily_labeled(log: DataFrame) -> DataFrame:
         log,
         columns=["test_unique_id", "kpi_category", "dq_issue_type", "no_of_records_failed", "check_timestamp", "run_date"],
     )
-    labeled = latest_two_days(rows).withColumn("status", status_of(NRF))
+    labeled = latest_two_days(rows).withColumn("status", status_of(_failed()))
     # A check's newest execution overall lies in the last two days whenever the check has
     # any row there, so rank 1 is the newest row among these rows. It is found per group
     # by aggregation and compared per check over the (small) grouped result.
     newest = F.max(F.struct("check_timestamp", "log_id", "no_of_records_failed"))
     keys = ["test_unique_id", "kpi_category", "dq_issue_type", "status", "run_date"]
     groups = labeled.groupBy(*keys, "day_label").agg(
-        F.avg(NRF).alias("avg_rows_failed"),
+        F.avg(_failed()).alias("avg_rows_failed"),
         newest.alias("__newest"),
         F.count(F.lit(1)).alias("__n"),
     )
@@ -269,14 +276,12 @@ def issue_daily(log: DataFrame) -> DataFrame:
     return _issue_daily_labeled(log).drop("day_label")
 
 
-def today_issues(log: DataFrame) -> DataFrame:
-    """Checks failing on the latest or previous day with data, with a change indicator.
+def today_issues_with_priority(log: DataFrame) -> DataFrame:
+    """today_issues' rows, unordered, with their ``priority`` column."""
+    return _today_pairs(log)
 
-    Each latest-day group pairs with every previous-day group of the same check (or none),
-    and pairs where either side failed are kept, so a check that both passed and failed on
-    both days gives three rows. Ordered by priority ascending (0 when the previous mean is
-    0, else the latest mean), then check id and indicator; the priority is not returned.
-    """
+
+def _today_pairs(log: DataFrame) -> DataFrame:
     d = _issue_daily_labeled(log)
     today = d.where(F.col("day_label") == "latest").select(
         "test_unique_id", "kpi_category", "status", F.col("avg_rows_failed").alias("t"),
@@ -297,18 +302,28 @@ def today_issues(log: DataFrame) -> DataFrame:
         .otherwise(F.lit("➖"))
     )
     avg_failed = F.coalesce(F.col("t"), F.lit(0.0))
-    priority = F.when(F.col("p") == 0, F.lit(0.0)).otherwise(F.abs(avg_failed))
+    return pairs.select(
+        "test_unique_id",
+        "kpi_category",
+        F.concat(symbol, F.lit("("), round_to_long(delta).cast("string"), F.lit(")")).alias("indicator"),
+        avg_failed.alias("avg_rows_failed"),
+        F.coalesce(F.col("t_last"), F.lit(0.0)).alias("last_rows_failed"),
+        F.when(F.col("p") == 0, F.lit(0.0)).otherwise(F.abs(avg_failed)).alias("priority"),
+    )
+
+
+def today_issues(log: DataFrame) -> DataFrame:
+    """Checks failing on the latest or previous day with data, with a change indicator.
+
+    Each latest-day group pairs with every previous-day group of the same check (or none),
+    and pairs where either side failed are kept, so a check that both passed and failed on
+    both days gives three rows. Ordered by priority ascending (0 when the previous mean is
+    0, else the latest mean), then check id and indicator; the priority is not returned.
+    """
     return (
-        pairs.select(
-            "test_unique_id",
-            "kpi_category",
-            F.concat(symbol, F.lit("("), round_to_long(delta).cast("string"), F.lit(")")).alias("indicator"),
-            avg_failed.alias("avg_rows_failed"),
-            F.coalesce(F.col("t_last"), F.lit(0.0)).alias("last_rows_failed"),
-            priority.alias("__priority"),
-        )
-        .orderBy("__priority", "test_unique_id", "indicator")
-        .drop("__priority")
+        _today_pairs(log)
+        .orderBy("priority", "test_unique_id", "indicator")
+        .drop("priority")
     )
 
 
@@ -320,7 +335,7 @@ def recent_logs(log: DataFrame, n: int = 100) -> DataFrame:
     before the single-partition step, so only O(n x partitions) rows move.
     """
     order = [F.desc("check_timestamp"), F.desc("log_id")]
-    ranked = log.where(NR != 0).withColumn("__r", F.dense_rank().over(Window.orderBy(*order)))
+    ranked = log.where(_records() != 0).withColumn("__r", F.dense_rank().over(Window.orderBy(*order)))
     return (
         ranked.where(F.col("__r") <= n)
         .dropDuplicates(["log_id"])

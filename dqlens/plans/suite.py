@@ -52,7 +52,6 @@ _CONFIG_COLUMNS = [
     "dq_issue_type",
 ]
 
-_NULL_LONG = F.lit(None).cast("long")
 
 
 def _metric_row(check_id: str, violations: Column, failed: Column) -> Column:
@@ -115,8 +114,8 @@ def _set_level(chk, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame |
         if parent is None:
             return df.sparkSession.range(1).select(
                 F.lit(cid).alias("test_unique_id"),
-                _NULL_LONG.alias("violations"),
-                _NULL_LONG.alias("no_of_records_failed"),
+                F.lit(None).cast("long").alias("violations"),
+                F.lit(None).cast("long").alias("no_of_records_failed"),
             )
         orphans = check_relationships(df, chk["column_name"], parent, chk["parent_column"])
         n = F.count(F.lit(1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,9 @@ from dqlens.functions.columns import is_failing, pass_ratio
 from dqlens.sources.history import append_new_rows, read_history
 from dqlens.streaming.common import event_instant, run_available
 
-NRF = F.col("no_of_records_failed")
+def _failed() -> Column:
+    """The execution's failed-record count."""
+    return F.col("no_of_records_failed")
 
 
 # ---- ingest -------------------------------------------------------------------------------
@@ -39,7 +41,7 @@ ALERT_COLUMNS = ["log_id", "test_unique_id", "table_name", "check_timestamp", "n
 def alerts_of(log_rows: DataFrame) -> DataFrame:
     """Failing executions of error-severity checks (a NULL severity means error)."""
     sev = F.col("severity")
-    return log_rows.where(is_failing(NRF) & (sev.isNull() | (sev == "error"))).select(
+    return log_rows.where(is_failing(_failed()) & (sev.isNull() | (sev == "error"))).select(
         *ALERT_COLUMNS, F.to_date("check_timestamp").alias("alert_date")
     )
 
@@ -81,8 +83,8 @@ def _counted(log_rows: DataFrame, late_hours: int) -> DataFrame:
 def _daily_counts(rows: DataFrame, keys: list) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("executions"),
-        F.count_if(is_failing(NRF)).alias("failing"),
-        F.coalesce(F.sum(NRF), F.lit(0)).cast("long").alias("rows_failed"),
+        F.count_if(is_failing(_failed())).alias("failing"),
+        F.coalesce(F.sum(_failed()), F.lit(0)).cast("long").alias("rows_failed"),
     )
 
 
@@ -137,7 +139,7 @@ def close_open_days(spark: SparkSession, emitted_path: str, source: DataFrame, l
 
 
 def _score_partials(rows: DataFrame) -> DataFrame:
-    ratio = pass_ratio(F.col("no_of_records"), NRF)
+    ratio = pass_ratio(F.col("no_of_records"), _failed())
     return rows.groupBy("run_date", "kpi_category").agg(
         F.sum(ratio).alias("ratio_sum"),
         F.count(ratio).alias("ratio_n"),
