@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqlens.functions.columns import default_dimension, default_issue_type, ts_literal
-from dqlens.operators.checks import check_relationships, outcome, outside_accepted, recency_threshold
+from dqlens.operators.checks import outcome, outside_accepted, recency_threshold
 
 # Columns of the suite's result, in order.
 SUITE_COLUMNS = [
@@ -54,16 +54,18 @@ _CONFIG_COLUMNS = [
 
 
 
-def _metric_row(check_id: str, violations: Column, failed: Column) -> Column:
+def _metric_row(check_id: str, violations: Column, failed: Column, records: Column) -> Column:
     return F.struct(
         F.lit(check_id).alias("test_unique_id"),
         violations.cast("long").alias("violations"),
+        records.cast("long").alias("no_of_records"),
         failed.cast("long").alias("no_of_records_failed"),
     )
 
 
-def _row_level(table: str, df: DataFrame, checks: list, as_of) -> DataFrame:
-    """One scan and one aggregate for all row-level checks of a table, plus its row count."""
+def _row_level(df: DataFrame, checks: list, as_of) -> DataFrame | None:
+    """One scan and one aggregate for all row-level checks of a table; every result row
+    carries the table's row count from the same aggregate."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     rows: list[Column] = []
     for i, chk in enumerate(checks):
@@ -71,55 +73,61 @@ def _row_level(table: str, df: DataFrame, checks: list, as_of) -> DataFrame:
         v, f = f"v{i}", f"f{i}"
         if kind == "not_null":
             aggs.append(F.count_if(df[chk["column_name"]].isNull()).alias(f))
-            rows.append(_metric_row(cid, F.col(f), F.col(f)))
+            rows.append(_metric_row(cid, F.col(f), F.col(f), F.col("n")))
         elif kind == "expression":
             cond = F.coalesce(F.expr(chk["predicate"]), F.lit(False))
             aggs.append(F.count_if(cond).alias(f))
-            rows.append(_metric_row(cid, F.col(f), F.col(f)))
+            rows.append(_metric_row(cid, F.col(f), F.col(f), F.col("n")))
         elif kind == "accepted_values":
             c = df[chk["column_name"]]
             bad = outside_accepted(c, chk["accepted_values"] or [])
             aggs.append(F.count_if(bad).alias(f))
             aggs.append(F.count_distinct(F.when(bad, c)).alias(v))
-            rows.append(_metric_row(cid, F.col(v), F.col(f)))
+            rows.append(_metric_row(cid, F.col(v), F.col(f), F.col("n")))
         elif kind == "recency":
             aggs.append(F.max(df[chk["recency_field"]].cast("timestamp_ntz")).alias(v))
             threshold = recency_threshold(as_of, chk["recency_datepart"], chk["recency_interval"])
             stale = F.coalesce(F.col(v) < threshold, F.lit(False))
             rows.append(
-                _metric_row(cid, F.when(stale, 1).otherwise(0), F.when(stale, F.col("n")).otherwise(0))
+                _metric_row(
+                    cid, F.when(stale, 1).otherwise(0), F.when(stale, F.col("n")).otherwise(0), F.col("n")
+                )
             )
-    metrics = df.agg(*aggs)
-    counts = metrics.select(F.lit(table).alias("__table"), F.col("n").alias("no_of_records"))
     if not rows:
-        return counts, None
-    per_check = metrics.select(F.inline(F.array(*rows)))
-    return counts, per_check
+        return None
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def _set_level(chk, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Unique and relationships checks: one pass each, a one-row result."""
+    """Unique and relationships checks: one pass each (which also counts the table's rows),
+    a one-row result."""
     kind, cid = chk["check_kind"], chk["test_unique_id"]
     if kind == "unique":
         c = df[chk["column_name"]]
-        dup = (
-            df.where(c.isNotNull())
-            .groupBy(c.alias("__value"))
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1)
+        # Grouping keeps the NULL group so the same pass yields the row count.
+        groups = df.groupBy(c.alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+        dup = F.col("__value").isNotNull() & (F.col("__n") > 1)
+        row = _metric_row(
+            cid,
+            F.count_if(dup),
+            F.coalesce(F.sum(F.when(dup, F.col("__n"))), F.lit(0)),
+            F.coalesce(F.sum("__n"), F.lit(0)),
         )
-        return dup.agg(_metric_row(cid, F.count(F.lit(1)), F.coalesce(F.sum("__n"), F.lit(0))).alias("m")).select("m.*")
+        return groups.agg(row.alias("m")).select("m.*")
     if kind == "relationships":
         parent = tables.get(chk["parent_table"])
         if parent is None:
-            return df.sparkSession.range(1).select(
-                F.lit(cid).alias("test_unique_id"),
-                F.lit(None).cast("long").alias("violations"),
-                F.lit(None).cast("long").alias("no_of_records_failed"),
-            )
-        orphans = check_relationships(df, chk["column_name"], parent, chk["parent_column"])
-        n = F.count(F.lit(1))
-        return orphans.agg(_metric_row(cid, n, n).alias("m")).select("m.*")
+            null = F.lit(None).cast("long")
+            return df.agg(_metric_row(cid, null, null, F.count(F.lit(1))).alias("m")).select("m.*")
+        c = df[chk["column_name"]]
+        keys = (
+            parent.select(parent[chk["parent_column"]].alias("__parent_key"))
+            .where(F.col("__parent_key").isNotNull())
+            .distinct()
+        )
+        linked = df.select(c.alias("__child_key")).join(keys, F.col("__child_key") == F.col("__parent_key"), "left")
+        orphan = F.count_if(F.col("__child_key").isNotNull() & F.col("__parent_key").isNull())
+        return linked.agg(_metric_row(cid, orphan, orphan, F.count(F.lit(1))).alias("m")).select("m.*")
     return None
 
 
@@ -133,7 +141,8 @@ def check_suite(
     Returns one row per such check: id, table, column, kind, severity (NULL becomes
     'error'), dimension and issue type (the check's overrides, else the kind's defaults),
     violations, no_of_records (the table's row count), no_of_records_failed and outcome.
-    A check of an unknown kind, or whose parent table is missing, has NULL counts.
+    A check of an unknown kind has NULL counts; one whose parent table is missing has NULL
+    violations.
     """
     spark = checks.sparkSession
     config = checks.where(F.col("table_name").isin(list(tables))).select(*_CONFIG_COLUMNS)
@@ -142,12 +151,10 @@ def check_suite(
         by_table.setdefault(row["table_name"], []).append(row.asDict())
 
     parts: list[DataFrame] = []
-    counts: list[DataFrame] = []
     for table, table_checks in sorted(by_table.items()):
         df = tables[table]
         row_checks = [c for c in table_checks if c["check_kind"] in ("not_null", "expression", "accepted_values", "recency")]
-        count_df, per_check = _row_level(table, df, row_checks, as_of)
-        counts.append(count_df)
+        per_check = _row_level(df, row_checks, as_of)
         if per_check is not None:
             parts.append(per_check)
         for chk in table_checks:
@@ -155,18 +162,14 @@ def check_suite(
             if part is not None:
                 parts.append(part)
 
-    schema = "test_unique_id string, violations long, no_of_records_failed long"
+    schema = "test_unique_id string, violations long, no_of_records long, no_of_records_failed long"
     metrics = spark.createDataFrame([], schema)
     for part in parts:
         metrics = metrics.unionByName(part)
-    table_counts = spark.createDataFrame([], "__table string, no_of_records long")
-    for c in counts:
-        table_counts = table_counts.unionByName(c)
 
     severity = F.coalesce(F.col("severity"), F.lit("error"))
     return (
         config.join(metrics, "test_unique_id", "left")
-        .join(F.broadcast(table_counts), F.col("table_name") == F.col("__table"), "left")
         .select(
             "test_unique_id",
             "table_name",
