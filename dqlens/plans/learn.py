@@ -109,7 +109,8 @@ def rows_failed_anomalies(
     seasonality) when the check has at least ``min_support`` executions at that hour, else
     the check's overall median. The spread is the check's median absolute deviation, scaled
     to a standard deviation and floored at ``min_scale``. An execution is flagged when its
-    robust z-score exceeds ``threshold`` in either direction. Medians come from mergeable
+    robust z-score exceeds ``threshold`` in either direction. Medians are lower medians (an
+    actual value of the group) taken from mergeable
     quantile sketches, so a hot check is summarised without being gathered on one task.
     """
     rows = one_per_key(log, columns=["test_unique_id", "check_timestamp", "no_of_records_failed"]).where(_failed().isNotNull())
