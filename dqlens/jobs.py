@@ -501,3 +501,28 @@ def issues_dashboard(spark, tables_dir):
     from dqlens.plans.dashboards import issues_dashboard as feed
 
     return feed(_log(spark, tables_dir))
+
+
+# ---- further reports ----------------------------------------------------------------------
+
+
+def failure_forecast_backtest(spark, tables_dir, cutoff="2024-03-15 00:00:00"):
+    """Held-out accuracy of the failure forecast: Brier score and log loss against the base rate."""
+    from dqlens.plans.learn import forecast_backtest
+
+    return forecast_backtest(_log(spark, tables_dir), cutoff)
+
+
+def score_trend_by_dimension(spark, tables_dir, as_of=REPORT_AS_OF, days=7):
+    """Daily quality score per dimension over the report window."""
+    return R.score_trend_by_dimension(_log(spark, tables_dir), as_of, days)
+
+
+def coverage_by_table(spark, tables_dir):
+    """Latest-day stored coverage per table with its change."""
+    return R.coverage_by_table(_t(spark, tables_dir, "test_coverage"))
+
+
+def payment_reconciliation(spark, tables_dir):
+    """Paid dollars split into attributed to customers, on orders without customer and on unknown orders."""
+    return M.payment_reconciliation(stg_orders(spark, tables_dir), stg_payments(spark, tables_dir), stg_customers(spark, tables_dir))

@@ -30,20 +30,23 @@ def failure_forecast(log: DataFrame, checks: DataFrame | None = None, prior_stre
     with many executions follows its own history.
     """
     rows = one_per_key(log, columns=["test_unique_id", "check_kind", "check_timestamp", "no_of_records_failed"])
-    fail = is_failing(_failed())
-    per_check = state_changes(rows, "test_unique_id", "check_timestamp", "log_id", fail)
-    kinds = rows.groupBy("test_unique_id").agg(
-        F.max("check_kind").alias("check_kind"), F.count_if(fail).alias("failures")
+    per_check = state_changes(
+        rows, "test_unique_id", "check_timestamp", "log_id", is_failing(_failed()), carry=("check_kind",)
     )
-    per_check = per_check.join(kinds, "test_unique_id")
-    pooled = per_check.groupBy("check_kind").agg(
-        F.try_divide(F.sum("pass_fail"), F.sum(F.col("pass_fail") + F.col("pass_pass"))).alias("kind_after_pass"),
-        F.try_divide(F.sum("fail_fail"), F.sum(F.col("fail_fail") + F.col("fail_pass"))).alias("kind_after_fail"),
-        F.try_divide(F.sum("failures"), F.sum("executions")).alias("kind_rate"),
+    # Pooled rates per kind, and over all checks for a kind with no transitions; the pooled
+    # table has one row per kind, so the all-checks window over it is tiny.
+    sums = ["pass_fail", "pass_pass", "fail_fail", "fail_pass", "failures", "executions"]
+    pooled = per_check.groupBy("check_kind").agg(*[F.sum(c).alias(f"k_{c}") for c in sums])
+    everyone = Window.partitionBy()
+    pooled = pooled.select(
+        "check_kind",
+        F.try_divide(F.col("k_pass_fail"), F.col("k_pass_fail") + F.col("k_pass_pass")).alias("kind_after_pass"),
+        F.try_divide(F.col("k_fail_fail"), F.col("k_fail_fail") + F.col("k_fail_pass")).alias("kind_after_fail"),
+        F.try_divide(F.col("k_failures"), F.col("k_executions")).alias("kind_rate"),
+        F.try_divide(F.sum("k_failures").over(everyone), F.sum("k_executions").over(everyone)).alias("all_rate"),
     )
-    overall = per_check.agg(F.try_divide(F.sum("failures"), F.sum("executions")).alias("r")).scalar()
-    m = per_check.join(pooled, "check_kind", "left")
-    base = F.coalesce(F.col("kind_rate"), overall, F.lit(0.0))
+    m = per_check.join(pooled, per_check["check_kind"].eqNullSafe(pooled["check_kind"]), "left").drop(pooled["check_kind"])
+    base = F.coalesce(F.col("kind_rate"), F.col("all_rate"), F.lit(0.0))
     after_pass = _beta(
         F.col("pass_fail"), F.col("pass_fail") + F.col("pass_pass"), F.coalesce(F.col("kind_after_pass"), base), prior_strength
     )
@@ -54,11 +57,12 @@ def failure_forecast(log: DataFrame, checks: DataFrame | None = None, prior_stre
         "test_unique_id",
         "check_kind",
         "executions",
-        F.col("failures").cast("long").alias("failures"),
+        "failures",
         F.col("newest_failing").alias("last_failed"),
         after_pass.alias("p_fail_after_pass"),
         after_fail.alias("p_fail_after_fail"),
         F.when(F.col("newest_failing"), after_fail).otherwise(after_pass).alias("fail_probability"),
+        F.col("all_rate").alias("base_rate"),
     )
     if checks is not None:
         out = out.join(checks.select("test_unique_id", "severity"), "test_unique_id", "left")
@@ -70,7 +74,7 @@ def forecast_backtest(log: DataFrame, cutoff: str, prior_strength: float = 4.0)
     each check's first execution at or after it.
 
     Returns one row: scored checks, the model's Brier score and log loss, and the Brier
-    score of always predicting the training failure rate.
+    score of always predicting the training failure rate (base_rate).
     """
     rows = one_per_key(log, columns=["test_unique_id", "check_kind", "check_timestamp", "no_of_records_failed"])
     cut = ts_literal(cutoff)
@@ -82,14 +86,13 @@ def forecast_backtest(log: DataFrame, cutoff: str, prior_strength: float = 4.0)
         .agg(F.min(F.struct("check_timestamp", "log_id", "no_of_records_failed")).alias("__first"))
         .select("test_unique_id", is_failing(F.col("__first.no_of_records_failed")).cast("double").alias("y"))
     )
-    rate = train.agg(F.avg(is_failing(_failed()).cast("double"))).scalar()
     p = F.least(F.greatest(F.col("fail_probability"), F.lit(1e-6)), F.lit(1 - 1e-6))
     scored = first_after.join(model, "test_unique_id")
     return scored.agg(
         F.count(F.lit(1)).alias("scored_checks"),
         F.avg((F.col("fail_probability") - F.col("y")) ** 2).alias("brier"),
         F.avg(-(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))).alias("log_loss"),
-        F.avg((rate - F.col("y")) ** 2).alias("baseline_brier"),
+        F.avg((F.col("base_rate") - F.col("y")) ** 2).alias("baseline_brier"),
     )
 
 

@@ -159,3 +159,35 @@ def filter_with_default(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly, plus every row where it is NULL."""
     c = df[column]
     return df.where((c == F.lit(value)) | c.isNull())
+
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where the money goes: one row splitting all paid dollars by how far they link.
+
+    total_paid = attributed_to_customers + on_orders_without_customer + on_unknown_orders.
+    This is the ledger view: each payment counts once, even when its order is stored twice
+    (the lifetime value follows every order row instead). An order id stored with several
+    customers belongs to the greatest of them. Payments without an amount are counted in
+    payments_without_amount. The parts show how much money the customers mart cannot see
+    and why.
+    """
+    order_owner = (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max("customer_id").alias("customer_id"))
+        .withColumn("__order", F.lit(True))
+    )
+    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("__known", F.lit(True))
+    rows = payments.join(order_owner, "order_id", "left").join(known, "customer_id", "left")
+    amount, zero = F.col("amount"), F.lit(0).cast(MONEY)
+
+    def paid(cond):
+        return F.coalesce(F.sum(F.when(cond, amount)), zero).cast(MONEY)
+
+    return rows.agg(
+        paid(F.lit(True)).alias("total_paid"),
+        paid(F.col("__known").isNotNull()).alias("attributed_to_customers"),
+        paid(F.col("__order").isNotNull() & F.col("__known").isNull()).alias("on_orders_without_customer"),
+        paid(F.col("__order").isNull()).alias("on_unknown_orders"),
+        F.count_if(amount.isNull()).alias("payments_without_amount"),
+    )

@@ -154,6 +154,56 @@ def score_trend(log: DataFrame, as_of, days: int = 7, target: float = 90.0) -> D
     )
 
 
+def score_trend_by_dimension(log: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """(run_time, dq_kpi, score) per report-window date and dimension seen in the window,
+    0 on dates without data for the dimension, newest first.
+
+    The dimensions come from the window's own rows, so the spine-by-dimension grid stays as
+    small as the window.
+    """
+    spark = log.sparkSession
+    lo, hi = _window_dates(as_of, days)
+    rows = log.where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
+    rows = one_per_key(rows, columns=["run_date", "kpi_category", "no_of_records", "no_of_records_failed"])
+    daily = rows.groupBy("run_date", "kpi_category").agg(_score().alias("score"))
+    dims = daily.select(F.col("kpi_category").alias("dq_kpi")).distinct()
+    grid = date_spine(spark, log, as_of, days).crossJoin(dims)
+    # Null-safe on the dimension: a NULL dimension is a row of its own.
+    on = (grid["run_date"] == daily["run_date"]) & grid["dq_kpi"].eqNullSafe(daily["kpi_category"])
+    return (
+        grid.join(daily, on, "left")
+        .select(
+            grid["run_date"].alias("run_time"),
+            F.col("dq_kpi"),
+            F.coalesce(F.col("score"), F.lit(0.0)).alias("score"),
+        )
+        .orderBy(F.desc("run_time"), F.col("dq_kpi").asc_nulls_last())
+    )
+
+
+def coverage_by_table(coverage: DataFrame) -> DataFrame:
+    """Latest-day mean coverage per table with its change from the previous day with data.
+
+    Exact repeated rows count once; a table without rows on the previous day has delta 0.
+    """
+    rows = coverage.distinct()
+    day = F.to_date("check_timestamp")
+    latest, previous = day_pair(rows, day)
+    is_t, is_p = day == latest, day == previous
+    m = rows.where(day.isin(latest, previous)).groupBy("table_name").agg(
+        F.count_if(is_t).alias("t_rows"),
+        F.avg(_on(is_t, F.col("coverage_pct"))).alias("t_cov"),
+        F.avg(_on(is_p, F.col("coverage_pct"))).alias("p_cov"),
+        F.avg(_on(is_t, F.col("test_to_column_ratio"))).alias("t_ratio"),
+    )
+    return m.where(F.col("t_rows") > 0).select(
+        "table_name",
+        F.col("t_cov").alias("test_coverage"),
+        _delta(F.col("t_cov"), F.col("p_cov")).cast("double").alias("test_coverage_delta"),
+        F.col("t_ratio").alias("test_to_column"),
+    )
+
+
 def coverage_overview(coverage: DataFrame) -> DataFrame:
     """One row: the latest day's mean test_coverage and test_to_column, each with its _delta.
 
