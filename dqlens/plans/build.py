@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dqlens.plans import models as M
 from dqlens.plans.suite import SUITE_COLUMNS, STAMP_COLUMNS, check_suite, issue_log_rows
-from dqlens.sources.history import append_new_rows, read_history
+from dqlens.sources.history import append_new_rows, read_history, result_log_append
 from dqlens.sources.tables import SHOP_SCHEMAS, publish_view, require_schema, store_table
 
 LOG_ROW_COLUMNS = SUITE_COLUMNS + STAMP_COLUMNS
@@ -82,8 +82,7 @@ def build_and_log(
     marts = shop_build(raw, out_dir, as_of, methods)
     tables = {**raw, **marts}
     rows = issue_log_rows(check_suite(tables, checks, as_of), run_id, as_of)
-    if logging_enabled:
-        append_new_rows(rows, history_path, key="log_id", partition_col="run_date")
+    result_log_append(rows, history_path, logging_enabled)
     spark = checks.sparkSession
     stored = read_history(spark, history_path)
     if stored is None:

@@ -158,16 +158,19 @@ def score_trend_by_dimension(log: DataFrame, as_of, days: int = 7) -> DataFrame:
     """(run_time, dq_kpi, score) per report-window date and dimension seen in the window,
     0 on dates without data for the dimension, newest first.
 
-    The dimensions come from the window's own rows, so the spine-by-dimension grid stays as
+    The dimensions come from the window's own rows, so the date-by-dimension grid stays as
     small as the window.
     """
-    spark = log.sparkSession
     lo, hi = _window_dates(as_of, days)
     rows = log.where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
     rows = one_per_key(rows, columns=["run_date", "kpi_category", "no_of_records", "no_of_records_failed"])
     daily = rows.groupBy("run_date", "kpi_category").agg(_score().alias("score"))
-    dims = daily.select(F.col("kpi_category").alias("dq_kpi")).distinct()
-    grid = date_spine(spark, log, as_of, days).crossJoin(dims)
+    # Each dimension gets the window's dates, cut at the newest day with data, by exploding
+    # a date sequence (a generator, not a join).
+    newest = log.agg(F.max(F.to_date("check_timestamp"))).scalar()
+    last = F.least(F.lit(hi), newest)
+    dates = F.when(last >= F.lit(lo), F.sequence(F.lit(lo), last)).otherwise(F.array().cast("array<date>"))
+    grid = daily.select(F.col("kpi_category").alias("dq_kpi")).distinct().select("dq_kpi", F.explode(dates).alias("run_date"))
     # Null-safe on the dimension: a NULL dimension is a row of its own.
     on = (grid["run_date"] == daily["run_date"]) & grid["dq_kpi"].eqNullSafe(daily["kpi_category"])
     return (

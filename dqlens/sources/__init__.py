@@ -1,6 +1,6 @@
 """Reading and storing tables: seeds, raw exports, stored marts and the check history."""
 
-from dqlens.sources.history import append_new_rows, read_history
+from dqlens.sources.history import append_new_rows, read_history, result_log_append
 from dqlens.sources.tables import (
     SHOP_SCHEMAS,
     SchemaMismatch,
@@ -10,6 +10,7 @@ from dqlens.sources.tables import (
     require_schema,
     storage_root,
     store_table,
+    table_scan,
 )
 
 __all__ = [
@@ -20,7 +21,9 @@ __all__ = [
     "publish_view",
     "read_history",
     "read_table",
+    "result_log_append",
     "require_schema",
     "storage_root",
     "store_table",
+    "table_scan",
 ]

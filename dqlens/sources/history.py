@@ -53,3 +53,14 @@ def append_new_rows(
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def result_log_append(log_rows: DataFrame, target: str, enabled: bool = True) -> bool:
+    """Add a run's stamped check results to the history at ``target`` when logging is on.
+
+    Returns whether anything was attempted; with ``enabled`` false nothing is written.
+    """
+    if not enabled:
+        return False
+    append_new_rows(log_rows, target, key="log_id", partition_col="run_date")
+    return True

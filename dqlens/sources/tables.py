@@ -47,6 +47,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A catalogue table (``name`` or ``schema.name``) or a stored Parquet table (a path).
+
+    A string with a path separator or a URI scheme is a path; anything else is looked up in
+    the session catalogue, so views published by a build resolve too.
+    """
+    if "/" in name_or_path or "://" in name_or_path:
+        return spark.read.parquet(name_or_path)
+    return spark.table(name_or_path)
+
+
 def require_schema(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
     """Check that ``df`` has every declared column with the declared type.
 
