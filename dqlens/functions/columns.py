@@ -81,3 +81,15 @@ def pass_ratio(records: Column, failed: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, as a double (works for zone-free timestamps)."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+
+
+def order_key(ts: Column, tiebreak: Column) -> Column:
+    """One DECIMAL(38,0) that orders rows by (ts, tiebreak), both ascending.
+
+    Zone-free microseconds since 1970 times 10^20, plus the 64-bit tiebreak shifted to be
+    non-negative (< 2^64 < 10^20). A decimal is a fixed-width aggregation buffer, so max and
+    max_by over it stay in Spark's hash aggregate, where a struct would force a sort.
+    """
+    micros = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), ts).cast("decimal(38,0)")
+    shifted = tiebreak.cast("decimal(38,0)") + F.lit(Decimal(2**63))
+    return (micros * F.lit(Decimal(10**20)) + shifted).cast("decimal(38,0)")

@@ -19,12 +19,15 @@ from dqlens.functions.columns import ts_literal
 def one_per_key(df: DataFrame, key: str = "log_id", columns: list[str] | None = None) -> DataFrame:
     """Keep one row per ``key``; rows sharing a key are copies (retried appends).
 
-    Pass ``columns`` to prune before the shuffle: only those columns (and the key) travel.
+    Because copies are identical, this is a DISTINCT over the key and the wanted columns: a
+    hash aggregate that drops local copies map-side, where a per-key ``first()`` of text
+    columns would make Spark sort every row. Pass ``columns`` to prune before the shuffle:
+    only those columns (and the key) travel.
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def last_two_days(df: DataFrame, day: Column) -> Column:
@@ -44,18 +47,25 @@ def day_pair(df: DataFrame, day: Column) -> tuple[Column, Column]:
     return F.get(days, 0), F.get(days, 1)
 
 
-def latest_two_days(log: DataFrame, ts: str = "check_timestamp", day_col: str = "run_date") -> DataFrame:
+def latest_two_days(
+    log: DataFrame,
+    ts: str = "check_timestamp",
+    day_col: str = "run_date",
+    key: str | None = None,
+) -> DataFrame:
     """Label the rows of the latest day with data 'latest' and of the previous one 'previous'.
 
-    ``log`` should already hold one row per execution. The day is ``day_col`` when the log
-    stores it (a partition column, so the filter prunes), else the date of ``ts``.
+    The day is ``day_col`` when the log stores it (a partition column, so the filter prunes),
+    else the date of ``ts``. With ``key``, rows are reduced to one per key after the day
+    filter and before labelling, so only the two days' rows are shuffled.
     """
     day = F.col(day_col) if day_col in log.columns else F.to_date(F.col(ts))
     latest, previous = day_pair(log, day)
-    return (
-        log.where(day.isin(latest, previous))
-        .withColumn("__day", day)
-        .withColumn("day_label", F.when(F.col("__day") == latest, F.lit("latest")).otherwise(F.lit("previous")))
+    rows = log.where(day.isin(latest, previous))
+    if key is not None:
+        rows = one_per_key(rows, key)
+    return rows.withColumn("__day", day).withColumn(
+        "day_label", F.when(F.col("__day") == latest, F.lit("latest")).otherwise(F.lit("previous"))
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqlens.functions.columns import ts_literal
+from dqlens.functions.columns import order_key, ts_literal
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -59,15 +59,14 @@ def current_streaks(df: DataFrame, key: str, ts: str, tiebreak: str, failing: Co
     and last_run_at. The newest passing row per key is a map-side-combined aggregate; the
     streak is every row after it.
     """
-    rows = df.select(key, ts, tiebreak, failing.alias("__fail"))
-    order = F.struct(F.col(ts), F.col(tiebreak))
+    rows = df.select(key, ts, order_key(F.col(ts), F.col(tiebreak)).alias("__order"), failing.alias("__fail"))
     per_key = rows.groupBy(key).agg(
-        F.max(F.when(~F.col("__fail"), order)).alias("__last_pass"),
+        F.max(F.when(~F.col("__fail"), F.col("__order"))).alias("__last_pass"),
         F.max(ts).alias("last_run_at"),
     )
     tail = (
         rows.join(per_key.select(key, "__last_pass"), key)
-        .where(F.col("__last_pass").isNull() | (order > F.col("__last_pass")))
+        .where(F.col("__last_pass").isNull() | (F.col("__order") > F.col("__last_pass")))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("streak_length"), F.min(ts).alias("streak_started_at"))
     )
@@ -101,13 +100,11 @@ def state_changes(
         key, ts, tiebreak, *carry, state.cast("int").alias("__s"), time_bucket(F.col(ts), unit).alias("__b")
     )
     w = Window.partitionBy(key, "__b").orderBy(ts, tiebreak)
-    prev = F.lag("__s").over(w)
-    inner = b.withColumn("__p", prev)
+    inner = b.withColumn("__p", F.lag("__s").over(w)).withColumn("__nx", F.lead("__s").over(w))
 
     def pair(a: int, z: int) -> Column:
         return F.count_if((F.col("__p") == a) & (F.col("__s") == z))
 
-    order = F.struct(F.col(ts), F.col(tiebreak), F.col("__s"))
     per_bucket = inner.groupBy(key, "__b").agg(
         F.count(F.lit(1)).alias("__n"),
         F.sum("__s").alias("__fails"),
@@ -116,8 +113,9 @@ def state_changes(
         pair(0, 1).alias("__pf"),
         pair(1, 0).alias("__fp"),
         pair(1, 1).alias("__ff"),
-        F.min(order)["__s"].alias("__first"),
-        F.max(order)["__s"].alias("__last"),
+        # The bucket's first row has no predecessor and its last no successor.
+        F.max(F.when(F.col("__p").isNull(), F.col("__s"))).alias("__first"),
+        F.max(F.when(F.col("__nx").isNull(), F.col("__s"))).alias("__last"),
     )
     before = F.lag("__last").over(Window.partitionBy(key).orderBy("__b"))
     edges = per_bucket.withColumn("__before", before)
@@ -133,7 +131,7 @@ def state_changes(
         F.sum(F.col("__pf") + edge(0, 1)).alias("pass_fail"),
         F.sum(F.col("__fp") + edge(1, 0)).alias("fail_pass"),
         F.sum(F.col("__ff") + edge(1, 1)).alias("fail_fail"),
-        F.max(F.struct("__b", "__last"))["__last"].alias("__newest_state"),
+        F.max_by("__last", "__b").alias("__newest_state"),
     )
     return totals.select(
         key,

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from dqlens.functions.columns import is_failing, pass_ratio, seconds_between, ts_literal
 from dqlens.operators.checks import outcome
-from dqlens.operators.days import day_pair, latest_two_days, one_per_key
+from dqlens.operators.days import day_pair, one_per_key
 from dqlens.operators.graph import reachable_pairs
 from dqlens.operators.sequences import current_streaks, state_changes
-from dqlens.plans.reports import coverage_overview
+from dqlens.plans.reports import coverage_overview, last_two_days_rows
 
 def _failed() -> Column:
     """The execution's failed-record count."""
@@ -114,7 +114,9 @@ def unchecked_columns(catalog: DataFrame, checks: DataFrame) -> DataFrame:
         _norm("table_name").alias("table_name"), _norm("column_name").alias("column_name")
     )
     return (
-        current.join(checked, ["table_name", "column_name"], "left_anti")
+        current.select("table_name", "column_name", "data_type")
+        .distinct()
+        .join(checked, ["table_name", "column_name"], "left_anti")
         .groupBy("table_name", "column_name")
         .agg(F.min("data_type").alias("data_type"))
     )
@@ -151,8 +153,7 @@ def daily_failures_by_kind(log: DataFrame) -> DataFrame:
 
 def score_by_table(log: DataFrame) -> DataFrame:
     """Latest-day score per checked table with its change from the previous day with data."""
-    rows = one_per_key(log, columns=["table_name", "run_date", "check_timestamp", "no_of_records", "no_of_records_failed"])
-    labeled = latest_two_days(rows)
+    labeled = last_two_days_rows(log, ["table_name", "no_of_records", "no_of_records_failed"])
     ratio = pass_ratio(F.col("no_of_records"), _failed())
     is_t, is_p = F.col("day_label") == "latest", F.col("day_label") == "previous"
     m = labeled.groupBy("table_name").agg(
@@ -171,8 +172,7 @@ def score_by_table(log: DataFrame) -> DataFrame:
 def issue_transitions(log: DataFrame) -> DataFrame:
     """Per check failing on either of the last two days: new, resolved, worsening, improving
     or unchanged, with the latest and previous mean failed counts."""
-    rows = one_per_key(log, columns=["test_unique_id", "run_date", "check_timestamp", "no_of_records_failed"])
-    labeled = latest_two_days(rows)
+    labeled = last_two_days_rows(log, ["test_unique_id", "no_of_records_failed"])
     is_t, is_p = F.col("day_label") == "latest", F.col("day_label") == "previous"
     fail = is_failing(_failed())
     m = labeled.groupBy("test_unique_id").agg(

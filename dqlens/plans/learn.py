@@ -30,9 +30,15 @@ def failure_forecast(log: DataFrame, checks: DataFrame | None = None, prior_stre
     with many executions follows its own history.
     """
     rows = one_per_key(log, columns=["test_unique_id", "check_kind", "check_timestamp", "no_of_records_failed"])
-    per_check = state_changes(
-        rows, "test_unique_id", "check_timestamp", "log_id", is_failing(_failed()), carry=("check_kind",)
+    changes = state_changes(rows, "test_unique_id", "check_timestamp", "log_id", is_failing(_failed()))
+    # A check's kind, from the (check, kind) pairs: a hash DISTINCT, then one pick per check.
+    kinds = (
+        rows.select("test_unique_id", "check_kind")
+        .distinct()
+        .groupBy("test_unique_id")
+        .agg(F.max("check_kind").alias("check_kind"))
     )
+    per_check = changes.join(kinds, "test_unique_id")
     # Pooled rates per kind, and over all checks for a kind with no transitions; the pooled
     # table has one row per kind, so the all-checks window over it is tiny.
     sums = ["pass_fail", "pass_pass", "fail_fail", "fail_pass", "failures", "executions"]

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqlens.functions.columns import is_failing, pass_ratio, round_to_long, ts_literal
+from dqlens.functions.columns import is_failing, order_key, pass_ratio, round_to_long, ts_literal
 from dqlens.operators.days import date_spine, day_pair, latest_two_days, one_per_key
 from dqlens.operators.sequences import number_newest_first
 
@@ -59,10 +59,19 @@ def _delta(t: Column, p: Column) -> Column:
     return F.coalesce(t - p, F.lit(0))
 
 
+def last_two_days_rows(log: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per execution of the latest and previous day with data, labelled in day_label.
+
+    The day filter runs before the reduction to one row per log_id: copies share their day,
+    so only two days of the log are shuffled, not the whole history.
+    """
+    keep = ["log_id", "run_date"] + [c for c in columns if c not in ("log_id", "run_date")]
+    return latest_two_days(log.select(*keep), key="log_id")
+
+
 def _two_day_measures(log: DataFrame, keys: list[str]) -> DataFrame:
     """Score, mean processed and mean failed per key, for the latest (t_) and previous (p_) day."""
-    rows = one_per_key(log, columns=keys + ["run_date", "check_timestamp", "no_of_records", "no_of_records_failed"])
-    labeled = latest_two_days(rows)
+    labeled = last_two_days_rows(log, keys + ["no_of_records", "no_of_records_failed"])
     is_t = F.col("day_label") == "latest"
     is_p = F.col("day_label") == "previous"
     return labeled.groupBy(*keys).agg(
@@ -289,26 +298,23 @@ def issue_runs(log: DataFrame) -> DataFrame:
 
 
 def _issue_daily_labeled(log: DataFrame) -> DataFrame:
-    rows = one_per_key(
-        log,
-        columns=["test_unique_id", "kpi_category", "dq_issue_type", "no_of_records_failed", "check_timestamp", "run_date"],
-    )
-    labeled = latest_two_days(rows).withColumn("status", status_of(_failed()))
+    labeled = last_two_days_rows(
+        log, ["test_unique_id", "kpi_category", "dq_issue_type", "no_of_records_failed", "check_timestamp"]
+    ).withColumn("status", status_of(_failed()))
     # A check's newest execution overall lies in the last two days whenever the check has
     # any row there, so rank 1 is the newest row among these rows. It is found per group
     # by aggregation and compared per check over the (small) grouped result.
-    newest = F.max(F.struct("check_timestamp", "log_id", "no_of_records_failed"))
+    order = order_key(F.col("check_timestamp"), F.col("log_id"))
     keys = ["test_unique_id", "kpi_category", "dq_issue_type", "status", "run_date"]
     groups = labeled.groupBy(*keys, "day_label").agg(
         F.avg(_failed()).alias("avg_rows_failed"),
-        newest.alias("__newest"),
+        F.max(order).alias("__newest"),
+        F.max_by(_failed(), order).alias("__newest_failed"),
         F.count(F.lit(1)).alias("__n"),
     )
-    check_newest = F.max(F.struct(F.col("__newest.check_timestamp"), F.col("__newest.log_id"))).over(
-        Window.partitionBy("test_unique_id")
-    )
-    holds_newest = F.struct(F.col("__newest.check_timestamp"), F.col("__newest.log_id")) == check_newest
-    newest_failed = F.col("__newest.no_of_records_failed")
+    check_newest = F.max("__newest").over(Window.partitionBy("test_unique_id"))
+    holds_newest = F.col("__newest") == check_newest
+    newest_failed = F.col("__newest_failed")
     last = (
         F.when(~holds_newest, F.lit(0))
         .when(newest_failed.isNotNull(), newest_failed)
@@ -391,7 +397,8 @@ def recent_logs(log: DataFrame, n: int = 100) -> DataFrame:
     ranked = log.where(_records() != 0).withColumn("__r", F.dense_rank().over(Window.orderBy(*order)))
     return (
         ranked.where(F.col("__r") <= n)
-        .dropDuplicates(["log_id"])
+        .drop("__r")
+        .distinct()
         .orderBy(*order)
         .select(*[c for c in log.columns if c != "__r"])
     )
@@ -399,5 +406,5 @@ def recent_logs(log: DataFrame, n: int = 100) -> DataFrame:
 
 def latest_two_days_report(log: DataFrame) -> DataFrame:
     """log_id, test_unique_id, run_date and day_label ('latest' / 'previous') of the last two days."""
-    rows = one_per_key(log, columns=["test_unique_id", "run_date", "check_timestamp"])
-    return latest_two_days(rows).select("log_id", "test_unique_id", F.col("__day").alias("run_date"), "day_label")
+    rows = last_two_days_rows(log, ["test_unique_id"])
+    return rows.select("log_id", "test_unique_id", F.col("__day").alias("run_date"), "day_label")

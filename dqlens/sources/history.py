@@ -32,15 +32,15 @@ def append_new_rows(
 ) -> None:
     """Append the rows of ``batch`` whose ``key`` the history at ``path`` does not hold yet.
 
-    Rows sharing a key are copies, so the batch is first reduced to one row per
-    (partition, key); a key never changes partition. The anti-join against stored rows
+    Rows sharing a key are copies, so the batch is first reduced to distinct rows (a hash
+    aggregate that drops local copies map-side); a key never changes partition. The anti-join against stored rows
     reads only the partitions present in the batch (a semi-join on the partition column,
     which Spark turns into partition pruning), and the rows are rebalanced by partition
     before writing so each day gets a few well-sized files instead of one per task.
     Replaying a batch after a stop therefore stores nothing twice.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([partition_col, key])
+    fresh = batch.distinct()
     stored = read_history(spark, path)
     if stored is not None:
         days = fresh.select(partition_col).distinct()

@@ -131,7 +131,8 @@ def close_open_days(spark: SparkSession, emitted_path: str, source: DataFrame, l
     if stored is not None:
         emitted = stored.select("run_date", "kpi_category", "executions", "failing", "rows_failed")
         rows = rows.join(emitted.select("run_date").distinct(), "run_date", "left_anti")
-    tail = _daily_counts(rows.dropDuplicates(["log_id"]), ["run_date", "kpi_category"])
+    rows = rows.select("log_id", "run_date", "kpi_category", "no_of_records_failed").distinct()
+    tail = _daily_counts(rows, ["run_date", "kpi_category"])
     return tail if stored is None else emitted.unionByName(tail)
 
 

@@ -59,3 +59,31 @@ def test_history_append_prunes_stored_partitions(spark, out_dir):
     stored = spark.read.parquet(f"{out_dir}/h")
     one_day = stored.where(F.col("run_date") == "2024-03-31").select("log_id")
     assert "PartitionFilters: [isnotnull(run_date" in plan_of(one_day)
+
+
+def test_history_append_reads_only_the_batch_days(spark, out_dir):
+    from pyspark.sql import functions as F
+
+    from dqlens.sources.history import read_history
+
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/dq_issue_log.parquet")
+    from dqlens.sources.history import append_new_rows
+
+    append_new_rows(log.where(F.col("run_date") < "2024-03-01"), f"{out_dir}/h")
+    batch = log.where(F.col("no_of_records_failed") > 100).dropDuplicates(["run_date", "log_id"])
+    stored = read_history(spark, f"{out_dir}/h")
+    existing = stored.select("run_date", "log_id").join(batch.select("run_date").distinct(), "run_date", "left_semi")
+    q = batch.join(existing, ["run_date", "log_id"], "left_anti")
+    q.collect()
+    assert "dynamicpruningexpression(run_date" in plan_of(q)
+
+
+def test_two_day_reports_filter_days_before_the_log_id_shuffle(spark):
+    plan = plan_of(jobs.score_overview(spark, data_dir("sf0.001")))
+    shuffle = plan.index("hashpartitioning(log_id")
+    # The tree prints parents first: the day filter sits below (after) the first exchange,
+    # right on the scan, so only two days of the log are shuffled.
+    below = plan[shuffle:]
+    assert "Filter run_date#" in below and " IN (Subquery subquery#" in below
+    assert "SortAggregate" not in plan
+
