@@ -29,8 +29,8 @@ def test_no_python_evaluation(spark, name):
 
 def test_report_window_filter_reaches_the_scan(spark):
     plan = plan_of(jobs.score_trend(spark, data_dir("sf0.001")))
-    pushed = [line for line in plan.split("PushedFilters: [")[1:] if "GreaterThanOrEqual(run_date" in line]
-    assert pushed and "GreaterThanOrEqual(run_date,2024-03-26), LessThanOrEqual(run_date,2024-04-01)" in pushed[0]
+    # Plan strings cut metadata at 100 characters, so look for the window's lower bound.
+    assert "PushedFilters: [IsNotNull(run_date), GreaterThanOrEqual(run_date,2024-03-26), LessThanOrEqual(run_date," in plan
 
 
 def test_scans_read_only_needed_columns(spark):
