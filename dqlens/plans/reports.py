@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqlens.functions.columns import is_failing, order_key, pass_ratio, round_to_long, ts_literal
+from dqlens.functions.columns import is_failing, order_key, pass_ratio, round_to_long
 from dqlens.operators.days import date_spine, day_pair, latest_two_days, one_per_key
 from dqlens.operators.sequences import number_newest_first
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dqlens.functions.columns import is_failing, pass_ratio
 from dqlens.sources.history import append_new_rows, read_history
-from dqlens.streaming.common import event_instant, run_available
+from dqlens.streaming.common import event_instant
 
 def _failed() -> Column:
     """The execution's failed-record count."""

@@ -5,7 +5,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from dqlens import jobs
 from dqlens.plans.learn import forecast_backtest, rows_failed_anomalies

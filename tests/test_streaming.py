@@ -4,7 +4,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from dqlens.streaming.common import file_stream, run_available
 from dqlens.streaming.log_jobs import (
