@@ -7,9 +7,12 @@ from dqlens.functions.columns import (
     default_dimension,
     default_issue_type,
     is_failing,
+    micros_since_epoch,
+    order_key,
     pass_ratio,
     round_to_long,
     seconds_between,
+    shift,
     ts_literal,
 )
 
@@ -20,8 +23,11 @@ __all__ = [
     "default_dimension",
     "default_issue_type",
     "is_failing",
+    "micros_since_epoch",
+    "order_key",
     "pass_ratio",
     "round_to_long",
     "seconds_between",
+    "shift",
     "ts_literal",
 ]

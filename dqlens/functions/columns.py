@@ -79,8 +79,36 @@ def pass_ratio(records: Column, failed: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """end - start in seconds, as a double (works for zone-free timestamps)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    """end - start of zone-free timestamps in wall-clock seconds, as a double.
+
+    Subtracting zone-free timestamps gives a day-time interval on the wall clock;
+    ``timestamp_diff`` would pass through the session time zone and lose or gain an hour
+    around daylight-saving changes.
+    """
+    return (end - start).cast("decimal(38,6)").cast("double")
+
+
+def micros_since_epoch(ts: Column) -> Column:
+    """Wall-clock microseconds of a zone-free timestamp since 1970-01-01 00:00, as a long."""
+    return ((ts - ts_literal("1970-01-01 00:00:00")).cast("decimal(38,6)") * 1_000_000).cast("long")
+
+
+_DAY_TIME_UNITS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1, "week": 7 * 86_400}
+_YEAR_MONTH_UNITS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def shift(ts: Column, datepart: str, amount: int) -> Column:
+    """``ts`` moved by ``amount`` ``datepart`` units on the wall clock (negative moves back).
+
+    Days and smaller units move by a day-time interval, months and years by a year-month
+    interval (so month ends clamp), both without the session time zone.
+    """
+    unit = datepart.lower()
+    if unit in _DAY_TIME_UNITS:
+        return ts + F.make_dt_interval(secs=F.lit(amount * _DAY_TIME_UNITS[unit]).cast("decimal(18,6)"))
+    if unit in _YEAR_MONTH_UNITS:
+        return ts + F.make_ym_interval(months=F.lit(amount * _YEAR_MONTH_UNITS[unit]))
+    raise ValueError(f"unsupported datepart {datepart!r}")
 
 
 def order_key(ts: Column, tiebreak: Column) -> Column:
@@ -90,6 +118,6 @@ def order_key(ts: Column, tiebreak: Column) -> Column:
     non-negative (< 2^64 < 10^20). A decimal is a fixed-width aggregation buffer, so max and
     max_by over it stay in Spark's hash aggregate, where a struct would force a sort.
     """
-    micros = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), ts).cast("decimal(38,0)")
+    micros = micros_since_epoch(ts).cast("decimal(38,0)")
     shifted = tiebreak.cast("decimal(38,0)") + F.lit(Decimal(2**63))
     return (micros * F.lit(Decimal(10**20)) + shifted).cast("decimal(38,0)")

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqlens.functions.columns import ts_literal
+from dqlens.functions.columns import shift, ts_literal
 
 
 def _col(df: DataFrame, column: str | Column) -> Column:
@@ -80,7 +80,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
 def recency_threshold(as_of: _dt.datetime | str, datepart: str, interval: int) -> Column:
     """``as_of`` minus ``interval`` ``datepart`` units, as a zone-free timestamp."""
-    return F.timestamp_add(datepart.upper(), F.lit(-int(interval)), ts_literal(as_of))
+    return shift(ts_literal(as_of), datepart, -int(interval))
 
 
 def check_recency(

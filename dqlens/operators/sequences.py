@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqlens.functions.columns import order_key, ts_literal
+from dqlens.functions.columns import micros_since_epoch, order_key
 
-_EPOCH = "1970-01-01 00:00:00"
+_UNIT_MICROS = {"MINUTE": 60_000_000, "HOUR": 3_600_000_000, "DAY": 86_400_000_000}
 
 
 def time_bucket(ts: Column, unit: str = "HOUR") -> Column:
-    """Whole ``unit``s since 1970 of a zone-free timestamp (monotone in ``ts``)."""
-    return F.timestamp_diff(unit, ts_literal(_EPOCH), ts)
+    """Whole ``unit``s (MINUTE, HOUR or DAY) since 1970 of a zone-free timestamp, monotone in ``ts``."""
+    return F.floor(micros_since_epoch(ts) / F.lit(_UNIT_MICROS[unit.upper()]))
 
 
 def number_newest_first(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqlens.functions.columns import is_failing, pass_ratio, seconds_between, ts_literal
+from dqlens.functions.columns import is_failing, pass_ratio, seconds_between, shift, ts_literal
 from dqlens.operators.checks import outcome
 from dqlens.operators.days import day_pair, one_per_key
 from dqlens.operators.graph import reachable_pairs
@@ -75,8 +75,8 @@ def late_log_rows(log: DataFrame, limit_hours: float = 24.0) -> DataFrame:
     The lateness filter runs before the one-row-per-log_id reduction (copies share both
     times), so only late rows are shuffled.
     """
-    limit_us = F.lit(int(round(float(limit_hours) * 3_600_000_000)))
-    late = log.where(F.col("ingested_at") > F.timestamp_add("MICROSECOND", limit_us, F.col("check_timestamp")))
+    limit = F.make_dt_interval(secs=F.lit(float(limit_hours) * 3600.0).cast("decimal(18,6)"))
+    late = log.where(F.col("ingested_at") - F.col("check_timestamp") > limit)
     rows = one_per_key(late, columns=["test_unique_id", "check_timestamp", "ingested_at"])
     return rows.select(
         "log_id",
@@ -214,7 +214,7 @@ def stale_monitored_tables(checks: DataFrame, log: DataFrame, as_of="2024-03-31
     """Checked tables whose newest execution is older than ``as_of`` minus 24 hours, or never ran."""
     tables = checks.select("table_name").distinct()
     last = log.groupBy("table_name").agg(F.max("check_timestamp").alias("last_checked_at"))
-    cutoff = F.timestamp_add("HOUR", F.lit(-24), ts_literal(as_of))
+    cutoff = shift(ts_literal(as_of), "hour", -24)
     return (
         tables.join(last, "table_name", "left")
         .where(F.col("last_checked_at").isNull() | (F.col("last_checked_at") < cutoff))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dqlens.functions.columns import ts_literal
+from dqlens.functions.columns import micros_since_epoch
 
 
 def file_stream(
@@ -31,7 +31,7 @@ def event_instant(ts: Column) -> Column:
     Watermarks need zoned timestamps; this keeps day windows on the stored wall-clock days
     whatever the session time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), ts))
+    return F.timestamp_micros(micros_since_epoch(ts))
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

@@ -76,8 +76,8 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 
 
 def _counted(log_rows: DataFrame, late_hours: int) -> DataFrame:
-    limit = F.lit(int(late_hours) * 3_600_000_000)
-    return log_rows.where(F.timestamp_diff("MICROSECOND", F.col("check_timestamp"), F.col("ingested_at")) <= limit)
+    limit = F.make_dt_interval(hours=F.lit(int(late_hours)))
+    return log_rows.where(F.col("ingested_at") - F.col("check_timestamp") <= limit)
 
 
 def _daily_counts(rows: DataFrame, keys: list) -> DataFrame:
