@@ -13,13 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqlens.functions.columns import is_failing
 from dqlens.operators import checks as C
+from dqlens.operators import days as DAYS
+from dqlens.operators.sketches import approx_distinct, heavy_hitters, key_distinct_report, quantiles
+from dqlens.plans import build as B
+from dqlens.plans import dashboards as D
 from dqlens.plans import history as H
+from dqlens.plans import learn as L
 from dqlens.plans import models as M
 from dqlens.plans import reports as R
 from dqlens.plans.suite import check_suite as _check_suite
 from dqlens.plans.suite import issue_log_rows as _issue_log_rows
-from dqlens.sources.tables import SHOP_SCHEMAS, read_table, require_schema
+from dqlens.sources.tables import SHOP_SCHEMAS, new_output_dir, read_table, require_schema
+from dqlens.streaming import log_jobs as LJ
+from dqlens.streaming.common import file_stream, run_available
+from dqlens.streaming.payment_checks import read_payment_checks, start_payment_checks
 
 SHOP_TABLES = ("raw_customers", "raw_orders", "raw_payments")
 # Default clocks of the shop build and of the history reports.
@@ -252,9 +261,7 @@ def latest_two_days(spark, tables_dir):
 
 def date_spine(spark, tables_dir, as_of=REPORT_AS_OF, days=7):
     """Report-window dates, cut at the latest day with data."""
-    from dqlens.operators.days import date_spine as spine
-
-    return spine(spark, _log(spark, tables_dir), as_of, days)
+    return DAYS.date_spine(spark, _log(spark, tables_dir), as_of, days)
 
 
 def score_overview(spark, tables_dir):
@@ -312,31 +319,25 @@ def recent_logs(spark, tables_dir, n=100):
 
 def seed_load(spark, tables_dir, out_dir=None):
     """Validate and store the three raw exports; rows stored per table."""
-    from dqlens.plans.build import seed_load as load
-    from dqlens.sources.tables import new_output_dir
 
     out_dir = out_dir or new_output_dir(spark, "seed_load")
-    return load({name: _t(spark, tables_dir, name) for name in SHOP_TABLES}, out_dir)
+    return B.seed_load({name: _t(spark, tables_dir, name) for name in SHOP_TABLES}, out_dir)
 
 
 def shop_build(spark, tables_dir, out_dir=None, as_of=BUILD_AS_OF, methods=M.DEFAULT_METHODS):
     """Build the staging views and store both marts; the stored customers mart read back."""
-    from dqlens.plans.build import shop_build as build
-    from dqlens.sources.tables import new_output_dir
 
     out_dir = out_dir or new_output_dir(spark, "shop_build")
     raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
-    return build(raw, out_dir, as_of, methods)["customers"]
+    return B.shop_build(raw, out_dir, as_of, methods)["customers"]
 
 
 def build_and_log(spark, tables_dir, out_dir=None, run_id="run-0001", as_of=BUILD_AS_OF, logging_enabled=True):
     """Models, shop checks (raw tables and marts) and an idempotent append to the issue history."""
-    from dqlens.plans.build import build_and_log as run
-    from dqlens.sources.tables import new_output_dir
 
     out_dir = out_dir or new_output_dir(spark, "build_and_log")
     raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
-    return run(
+    return B.build_and_log(
         raw, _t(spark, tables_dir, "dq_checks"), f"{out_dir}/marts", f"{out_dir}/dq_issue_log",
         run_id, as_of, logging_enabled,
     )
@@ -344,18 +345,15 @@ def build_and_log(spark, tables_dir, out_dir=None, run_id="run-0001", as_of=BUIL
 
 def issue_log_append(spark, tables_dir, out_dir=None):
     """Append the issue log, run by run, to a run_date-partitioned history; the history read back."""
-    from dqlens.plans.build import issue_log_append as append
-    from dqlens.sources.tables import new_output_dir
 
     out_dir = out_dir or new_output_dir(spark, "issue_log_append")
-    return append(_log(spark, tables_dir), f"{out_dir}/dq_issue_log")
+    return B.issue_log_append(_log(spark, tables_dir), f"{out_dir}/dq_issue_log")
 
 
 # ---- streams ------------------------------------------------------------------------------
 
 
 def _log_stream(spark, tables_dir, max_files_per_trigger=None):
-    from dqlens.streaming.common import file_stream
 
     schema = _log(spark, tables_dir).schema
     return file_stream(spark, tables_dir, schema, "dq_issue_log*.parquet", max_files_per_trigger)
@@ -363,55 +361,40 @@ def _log_stream(spark, tables_dir, max_files_per_trigger=None):
 
 def stream_log_ingest(spark, tables_dir, out_dir=None):
     """Ingest the issue log as a stream into the partitioned history; the history read back."""
-    from dqlens.sources.tables import new_output_dir
-    from dqlens.streaming.common import run_available
-    from dqlens.streaming.log_jobs import start_log_ingest
 
     out_dir = out_dir or new_output_dir(spark, "stream_log_ingest")
     history = f"{out_dir}/dq_issue_log"
-    run_available(start_log_ingest(_log_stream(spark, tables_dir), history, f"{out_dir}/_checkpoint"))
+    run_available(LJ.start_log_ingest(_log_stream(spark, tables_dir), history, f"{out_dir}/_checkpoint"))
     return spark.read.parquet(history).select(*R.LOG_COLUMNS)
 
 
 def stream_failure_alerts(spark, tables_dir, out_dir=None):
     """One alert per failing error-severity execution, delivered once; the alerts read back."""
-    from dqlens.sources.tables import new_output_dir
-    from dqlens.streaming.common import run_available
-    from dqlens.streaming.log_jobs import read_alerts, start_failure_alerts
 
     out_dir = out_dir or new_output_dir(spark, "stream_failure_alerts")
-    run_available(start_failure_alerts(_log_stream(spark, tables_dir), f"{out_dir}/alerts", f"{out_dir}/_checkpoint"))
-    return read_alerts(spark, f"{out_dir}/alerts")
+    run_available(LJ.start_failure_alerts(_log_stream(spark, tables_dir), f"{out_dir}/alerts", f"{out_dir}/_checkpoint"))
+    return LJ.read_alerts(spark, f"{out_dir}/alerts")
 
 
 def stream_issue_daily_counts(spark, tables_dir, out_dir=None, late_hours=48):
     """Streaming daily counts per dimension with a 48-hour lateness limit; final counts."""
-    from dqlens.sources.tables import new_output_dir
-    from dqlens.streaming.common import run_available
-    from dqlens.streaming.log_jobs import close_open_days, start_daily_counts
 
     out_dir = out_dir or new_output_dir(spark, "stream_issue_daily_counts")
     emitted = f"{out_dir}/daily_counts"
-    run_available(start_daily_counts(_log_stream(spark, tables_dir), emitted, f"{out_dir}/_checkpoint", late_hours))
-    return close_open_days(spark, emitted, _log(spark, tables_dir), late_hours)
+    run_available(LJ.start_daily_counts(_log_stream(spark, tables_dir), emitted, f"{out_dir}/_checkpoint", late_hours))
+    return LJ.close_open_days(spark, emitted, _log(spark, tables_dir), late_hours)
 
 
 def stream_score_by_day(spark, tables_dir, out_dir=None):
     """Streaming daily score per dimension, late rows included; the current scores."""
-    from dqlens.sources.tables import new_output_dir
-    from dqlens.streaming.common import run_available
-    from dqlens.streaming.log_jobs import read_score_by_day, start_score_by_day
 
     out_dir = out_dir or new_output_dir(spark, "stream_score_by_day")
-    run_available(start_score_by_day(_log_stream(spark, tables_dir), f"{out_dir}/partials", f"{out_dir}/_checkpoint"))
-    return read_score_by_day(spark, f"{out_dir}/partials")
+    run_available(LJ.start_score_by_day(_log_stream(spark, tables_dir), f"{out_dir}/partials", f"{out_dir}/_checkpoint"))
+    return LJ.read_score_by_day(spark, f"{out_dir}/partials")
 
 
 def stream_payment_checks(spark, tables_dir, out_dir=None):
     """Row-level payment checks over the payments export read as a stream; the rule report."""
-    from dqlens.sources.tables import new_output_dir
-    from dqlens.streaming.common import file_stream, run_available
-    from dqlens.streaming.payment_checks import read_payment_checks, start_payment_checks
 
     out_dir = out_dir or new_output_dir(spark, "stream_payment_checks")
     schema = _shop(spark, tables_dir, "raw_payments").schema
@@ -425,31 +408,23 @@ def stream_payment_checks(spark, tables_dir, out_dir=None):
 
 def approx_key_distinct(spark, tables_dir):
     """Estimated distinct ids against row counts for each raw shop table."""
-    from dqlens.operators.sketches import key_distinct_report
-
     return key_distinct_report({name: _shop(spark, tables_dir, name) for name in SHOP_TABLES})
 
 
 def approx_rows_failed_quantiles(spark, tables_dir):
     """Approximate median, 95th and 99th percentile of failed counts per quality dimension."""
-    from dqlens.operators.days import one_per_key
-    from dqlens.operators.sketches import quantiles
 
-    rows = one_per_key(_log(spark, tables_dir), columns=["kpi_category", "no_of_records_failed"])
+    rows = DAYS.one_per_key(_log(spark, tables_dir), columns=["kpi_category", "no_of_records_failed"])
     return quantiles(rows.where(F.col("no_of_records_failed").isNotNull()), ["kpi_category"], "no_of_records_failed")
 
 
 def approx_heavy_hitter_keys(spark, tables_dir, min_share=0.01):
     """Customer ids owning at least ``min_share`` of the orders, with their order counts."""
-    from dqlens.operators.sketches import heavy_hitters
-
     return heavy_hitters(_shop(spark, tables_dir, "raw_orders"), "user_id", min_share)
 
 
 def approx_failing_checks_per_day(spark, tables_dir):
     """Per day: exact distinct executions and the estimated number of distinct failing checks."""
-    from dqlens.functions.columns import is_failing
-    from dqlens.operators.sketches import approx_distinct
 
     log = _log(spark, tables_dir)
     # Two separate per-day aggregates: an exact distinct count next to a sketch in one
@@ -467,16 +442,12 @@ def approx_failing_checks_per_day(spark, tables_dir):
 
 def failure_forecast(spark, tables_dir):
     """Probability that each check fails on its next run, learned from its executions."""
-    from dqlens.plans.learn import failure_forecast as forecast
-
-    return forecast(_log(spark, tables_dir), _t(spark, tables_dir, "dq_checks"))
+    return L.failure_forecast(_log(spark, tables_dir), _t(spark, tables_dir, "dq_checks"))
 
 
 def rows_failed_anomalies(spark, tables_dir):
     """Executions whose failed count departs from the check's normal level at that hour."""
-    from dqlens.plans.learn import rows_failed_anomalies as anomalies
-
-    return anomalies(_log(spark, tables_dir))
+    return L.rows_failed_anomalies(_log(spark, tables_dir))
 
 
 # ---- dashboards ---------------------------------------------------------------------------
@@ -484,23 +455,17 @@ def rows_failed_anomalies(spark, tables_dir):
 
 def score_dashboard(spark, tables_dir, as_of=REPORT_AS_OF, dimension="Completeness"):
     """Panels of the quality-score app."""
-    from dqlens.plans.dashboards import score_dashboard as feed
-
-    return feed(_log(spark, tables_dir), as_of, dimension)
+    return D.score_dashboard(_log(spark, tables_dir), as_of, dimension)
 
 
 def coverage_dashboard(spark, tables_dir, as_of=REPORT_AS_OF):
     """Panels of the test-coverage app."""
-    from dqlens.plans.dashboards import coverage_dashboard as feed
-
-    return feed(_t(spark, tables_dir, "test_coverage"), _log(spark, tables_dir), as_of)
+    return D.coverage_dashboard(_t(spark, tables_dir, "test_coverage"), _log(spark, tables_dir), as_of)
 
 
 def issues_dashboard(spark, tables_dir):
     """Panels of the today's-issues app."""
-    from dqlens.plans.dashboards import issues_dashboard as feed
-
-    return feed(_log(spark, tables_dir))
+    return D.issues_dashboard(_log(spark, tables_dir))
 
 
 # ---- further reports ----------------------------------------------------------------------
@@ -508,9 +473,7 @@ def issues_dashboard(spark, tables_dir):
 
 def failure_forecast_backtest(spark, tables_dir, cutoff="2024-03-15 00:00:00"):
     """Held-out accuracy of the failure forecast: Brier score and log loss against the base rate."""
-    from dqlens.plans.learn import forecast_backtest
-
-    return forecast_backtest(_log(spark, tables_dir), cutoff)
+    return L.forecast_backtest(_log(spark, tables_dir), cutoff)
 
 
 def score_trend_by_dimension(spark, tables_dir, as_of=REPORT_AS_OF, days=7):
