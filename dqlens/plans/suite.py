@@ -3,8 +3,9 @@
 The configuration table is small and names expressions (columns, value lists, SQL
 predicates), so its rows for the tables at hand are read on the driver to build the plan.
 Table data never is: per table, every row-level check (not_null, accepted_values,
-expression, recency and the row count) is one fused aggregate over a single scan; each
-unique and relationships check adds one grouped or anti-joined pass.
+expression, recency and the row count) is one fused aggregate over a single scan, all
+unique checks share one grouping-sets pass, and each relationships check adds one joined
+pass.
 """
 
 from __future__ import annotations
@@ -98,22 +99,46 @@ def _row_level(df: DataFrame, checks: list, as_of) -> DataFrame | None:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def _unique_level(df: DataFrame, checks: list) -> DataFrame | None:
+    """All unique checks of a table in one scan: one grouping set per checked column.
+
+    Spark expands each row once per set and counts map-side, so the scan is shared while
+    every column still gets its own exact value counts. The NULL group of each set is kept,
+    so the same pass yields the table's row count.
+    """
+    if not checks:
+        return None
+    cols = list(dict.fromkeys(c["column_name"] for c in checks))
+    keys = [f"__k{i}" for i in range(len(cols))]
+    base = df.select(*[df[c].alias(k) for c, k in zip(cols, keys)])
+    count = F.count(F.lit(1)).alias("__n")
+    if len(cols) == 1:
+        groups = base.groupBy(keys[0]).agg(count, F.lit(0).alias("__gid"))
+    else:
+        groups = base.groupingSets([[k] for k in keys], *keys).agg(count, F.grouping_id().alias("__gid"))
+    every = (1 << len(cols)) - 1
+    rows = []
+    for chk in checks:
+        i = cols.index(chk["column_name"])
+        # grouping_id sets a bit for every column rolled up, the first column being the highest bit.
+        in_set = F.col("__gid") == (every ^ (1 << (len(cols) - 1 - i)))
+        dup = in_set & F.col(keys[i]).isNotNull() & (F.col("__n") > 1)
+        rows.append(
+            _metric_row(
+                chk["test_unique_id"],
+                F.count_if(dup),
+                F.coalesce(F.sum(F.when(dup, F.col("__n"))), F.lit(0)),
+                F.coalesce(F.sum(F.when(in_set, F.col("__n"))), F.lit(0)),
+            )
+        )
+    return groups.agg(*[r.alias(f"m{i}") for i, r in enumerate(rows)]).select(
+        F.inline(F.array(*[F.col(f"m{i}") for i in range(len(rows))]))
+    )
+
+
 def _set_level(chk, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Unique and relationships checks: one pass each (which also counts the table's rows),
-    a one-row result."""
+    """A relationships check: one pass (which also counts the table's rows), a one-row result."""
     kind, cid = chk["check_kind"], chk["test_unique_id"]
-    if kind == "unique":
-        c = df[chk["column_name"]]
-        # Grouping keeps the NULL group so the same pass yields the row count.
-        groups = df.groupBy(c.alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
-        dup = F.col("__value").isNotNull() & (F.col("__n") > 1)
-        row = _metric_row(
-            cid,
-            F.count_if(dup),
-            F.coalesce(F.sum(F.when(dup, F.col("__n"))), F.lit(0)),
-            F.coalesce(F.sum("__n"), F.lit(0)),
-        )
-        return groups.agg(row.alias("m")).select("m.*")
     if kind == "relationships":
         parent = tables.get(chk["parent_table"])
         if parent is None:
@@ -157,6 +182,9 @@ def check_suite(
         per_check = _row_level(df, row_checks, as_of)
         if per_check is not None:
             parts.append(per_check)
+        uniques = _unique_level(df, [c for c in table_checks if c["check_kind"] == "unique"])
+        if uniques is not None:
+            parts.append(uniques)
         for chk in table_checks:
             part = _set_level(chk, df, tables)
             if part is not None:

@@ -199,3 +199,28 @@ def test_suite_on_shop_exports_equals_standalone_checks(spark):
             want = (n, n)
         assert (got.violations, got.no_of_records_failed) == want, cid
         assert got.outcome == ("pass" if want[0] == 0 else ("warn" if c.severity == "warn" else "fail"))
+
+
+def test_unique_checks_of_a_table_share_one_scan(spark, out_dir):
+    df = spark.createDataFrame(
+        [(1, "a", 5), (1, "b", 5), (2, "b", None), (None, None, None), (None, "c", 7)], "id long, s string, n long"
+    )
+    df.write.parquet(f"{out_dir}/t")
+    stored = spark.read.parquet(f"{out_dir}/t")
+    checks = spark.createDataFrame(
+        [_check("u_id", "t", "id", "unique"), _check("u_s", "t", "s", "unique"), _check("u_n", "t", "n", "unique"),
+         _check("u_id2", "t", "id", "unique", severity="warn")],
+        CHECKS_SCHEMA,
+    )
+    result = check_suite({"t": stored}, checks, "2024-04-01 00:00:00")
+    # Count before running: a finished adaptive plan prints its initial form too.
+    scans = plan_count(result, f"{out_dir}/t]")
+    got = {r.test_unique_id: (r.violations, r.no_of_records_failed, r.no_of_records, r.outcome) for r in result.collect()}
+    assert got == {
+        "u_id": (1, 2, 5, "fail"), "u_id2": (1, 2, 5, "warn"), "u_s": (1, 2, 5, "fail"), "u_n": (1, 2, 5, "fail"),
+    }
+    assert scans == 1
+
+
+def plan_count(df, needle):
+    return df._jdf.queryExecution().executedPlan().toString().count(needle)
