@@ -9,6 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dqlens.functions.columns import micros_since_epoch
 
 
+# Default trigger: process what has landed, then stop. Pass e.g. {"processingTime": "1 minute"}
+# to keep a job running.
+DRAIN = {"availableNow": True}
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,
@@ -35,7 +40,7 @@ def event_instant(ts: Column) -> Column:
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
-    """Wait for a query started with ``trigger(availableNow=True)`` to drain its input."""
+    """Wait for a query started with the default trigger to drain what has landed, then stop."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

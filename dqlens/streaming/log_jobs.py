@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dqlens.functions.columns import is_failing, pass_ratio
 from dqlens.sources.history import append_new_rows, read_history
-from dqlens.streaming.common import event_instant
+from dqlens.streaming.common import DRAIN, event_instant
 
 def _failed() -> Column:
     """The execution's failed-record count."""
@@ -18,7 +18,7 @@ def _failed() -> Column:
 # ---- ingest -------------------------------------------------------------------------------
 
 
-def start_log_ingest(log_stream: DataFrame, history_path: str, checkpoint: str) -> StreamingQuery:
+def start_log_ingest(log_stream: DataFrame, history_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append arriving issue-log rows to the run_date-partitioned history.
 
     Every micro-batch goes through the idempotent append (one row per log_id, stored ids
@@ -28,7 +28,7 @@ def start_log_ingest(log_stream: DataFrame, history_path: str, checkpoint: str)
     return (
         log_stream.writeStream.foreachBatch(lambda batch, _id: append_new_rows(batch, history_path))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -46,7 +46,9 @@ def alerts_of(log_rows: DataFrame) -> DataFrame:
     )
 
 
-def start_failure_alerts(log_stream: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
+def start_failure_alerts(
+    log_stream: DataFrame, alerts_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Deliver one alert per failing error-severity execution, exactly once.
 
     Alerts are appended keyed by log_id, so repeated rows and replays after a restart add
@@ -58,7 +60,7 @@ def start_failure_alerts(log_stream: DataFrame, alerts_path: str, checkpoint: st
             lambda batch, _id: append_new_rows(batch, alerts_path, key="log_id", partition_col="alert_date")
         )
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -106,7 +108,9 @@ def daily_counts_stream(log_stream: DataFrame, late_hours: int = 48) -> DataFram
     return counts.select("run_date", "kpi_category", "executions", "failing", "rows_failed")
 
 
-def start_daily_counts(log_stream: DataFrame, out_path: str, checkpoint: str, late_hours: int = 48) -> StreamingQuery:
+def start_daily_counts(
+    log_stream: DataFrame, out_path: str, checkpoint: str, late_hours: int = 48, trigger: dict | None = None
+) -> StreamingQuery:
     """Run daily_counts_stream into Spark's exactly-once Parquet file sink."""
     return (
         daily_counts_stream(log_stream, late_hours)
@@ -114,7 +118,7 @@ def start_daily_counts(log_stream: DataFrame, out_path: str, checkpoint: str, la
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -148,7 +152,9 @@ def _score_partials(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_score_by_day(log_stream: DataFrame, out_path: str, checkpoint: str, dedup_minutes: int = 60) -> StreamingQuery:
+def start_score_by_day(
+    log_stream: DataFrame, out_path: str, checkpoint: str, dedup_minutes: int = 60, trigger: dict | None = None
+) -> StreamingQuery:
     """Maintain daily score partials per (run_date, kpi_category); late rows update old days.
 
     Copies of a row are retried appends that reach the log together, so duplicates are
@@ -165,7 +171,12 @@ def start_score_by_day(log_stream: DataFrame, out_path: str, checkpoint: str, de
     def write(batch: DataFrame, batch_id: int) -> None:
         _score_partials(batch).coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return (
+        rows.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DRAIN))
+        .start()
+    )
 
 
 def read_score_by_day(spark: SparkSession, out_path: str) -> DataFrame:

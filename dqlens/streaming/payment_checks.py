@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dqlens.operators.checks import outside_accepted
 from dqlens.plans.models import DEFAULT_METHODS
 from dqlens.sources.history import read_history
+from dqlens.streaming.common import DRAIN
 
 # Rule names, in report order.
 RULES = ("order_id_not_null", "amount_not_null", "method_accepted", "amount_not_negative", "id_unique")
@@ -25,7 +26,9 @@ def per_id_tallies(payments: DataFrame, methods=DEFAULT_METHODS) -> DataFrame:
     )
 
 
-def start_payment_checks(payments_stream: DataFrame, out_path: str, checkpoint: str, methods=DEFAULT_METHODS) -> StreamingQuery:
+def start_payment_checks(
+    payments_stream: DataFrame, out_path: str, checkpoint: str, methods=DEFAULT_METHODS, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep per-id running tallies in Spark's state store; write each batch's changed tallies.
 
     Update mode emits, per micro-batch, the new running totals of the ids that batch
@@ -42,7 +45,7 @@ def start_payment_checks(payments_stream: DataFrame, out_path: str, checkpoint:
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
