@@ -489,3 +489,8 @@ def coverage_by_table(spark, tables_dir):
 def payment_reconciliation(spark, tables_dir):
     """Paid dollars split into attributed to customers, on orders without customer and on unknown orders."""
     return M.payment_reconciliation(stg_orders(spark, tables_dir), stg_payments(spark, tables_dir), stg_customers(spark, tables_dir))
+
+
+def table_health(spark, tables_dir):
+    """Per checked table on the latest day: executions, failures, warnings and score."""
+    return H.table_health(_log(spark, tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dqlens.functions.columns import is_failing, pass_ratio, seconds_between, shift, ts_literal
 from dqlens.operators.checks import outcome
-from dqlens.operators.days import day_pair, one_per_key
+from dqlens.operators.days import day_pair, latest_two_days, one_per_key
 from dqlens.operators.graph import reachable_pairs
 from dqlens.operators.sequences import current_streaks, state_changes
 from dqlens.plans.reports import coverage_overview, last_two_days_rows
@@ -167,6 +167,27 @@ def score_by_table(log: DataFrame) -> DataFrame:
     )
 
 
+def table_health(log: DataFrame) -> DataFrame:
+    """Per checked table on the latest day with data: executions, failures, warnings, score.
+
+    An execution's outcome follows its violations and severity (pass / warn / fail, a NULL
+    violation count failing unless the severity is warn). The score is the latest day's
+    dq_score of score_by_table. Only the latest day's rows are read and reduced.
+    """
+    rows = latest_two_days(
+        log.select("log_id", "run_date", "table_name", "severity", "violations", "no_of_records", "no_of_records_failed"),
+        key="log_id",
+    ).where(F.col("day_label") == "latest")
+    result = outcome(F.col("violations"), F.col("severity"))
+    ratio = pass_ratio(F.col("no_of_records"), _failed())
+    return rows.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.count_if(result == "fail").alias("failures"),
+        F.count_if(result == "warn").alias("warnings"),
+        F.coalesce(F.avg(ratio) * 100, F.lit(0.0)).alias("dq_score"),
+    )
+
+
 def issue_transitions(log: DataFrame) -> DataFrame:
     """Per check failing on either of the last two days: new, resolved, worsening, improving
     or unchanged, with the latest and previous mean failed counts."""
