@@ -85,19 +85,17 @@ def state_changes(
     tiebreak: str,
     state: Column,
     unit: str = "HOUR",
-    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per key: rows, and counts of consecutive pairs (in ts, tiebreak order) by state change.
 
     ``state`` must be boolean. Returns key, executions, failures (rows with ``state`` true),
     flips (pairs whose states differ), the four transition counts pass_pass, pass_fail,
-    fail_pass, fail_fail (fail meaning ``state`` true), newest_failing, and the greatest
-    value of each ``carry`` column. Consecutive pairs inside a bucket come from a lag window
-    over the (key, bucket) partition; pairs across buckets from the first and last state of
-    neighbouring buckets.
+    fail_pass, fail_fail (fail meaning ``state`` true) and newest_failing. Consecutive pairs
+    inside a bucket come from a lag window over the (key, bucket) partition; pairs across
+    buckets from the first and last state of neighbouring buckets.
     """
     b = df.select(
-        key, ts, tiebreak, *carry, state.cast("int").alias("__s"), time_bucket(F.col(ts), unit).alias("__b")
+        key, ts, tiebreak, state.cast("int").alias("__s"), time_bucket(F.col(ts), unit).alias("__b")
     )
     w = Window.partitionBy(key, "__b").orderBy(ts, tiebreak)
     inner = b.withColumn("__p", F.lag("__s").over(w)).withColumn("__nx", F.lead("__s").over(w))
@@ -108,7 +106,6 @@ def state_changes(
     per_bucket = inner.groupBy(key, "__b").agg(
         F.count(F.lit(1)).alias("__n"),
         F.sum("__s").alias("__fails"),
-        *[F.max(c).alias(c) for c in carry],
         pair(0, 0).alias("__pp"),
         pair(0, 1).alias("__pf"),
         pair(1, 0).alias("__fp"),
@@ -126,7 +123,6 @@ def state_changes(
     totals = edges.groupBy(key).agg(
         F.sum("__n").alias("executions"),
         F.sum("__fails").alias("failures"),
-        *[F.max(c).alias(c) for c in carry],
         F.sum(F.col("__pp") + edge(0, 0)).alias("pass_pass"),
         F.sum(F.col("__pf") + edge(0, 1)).alias("pass_fail"),
         F.sum(F.col("__fp") + edge(1, 0)).alias("fail_pass"),
@@ -135,7 +131,6 @@ def state_changes(
     )
     return totals.select(
         key,
-        *carry,
         F.col("executions").cast("long"),
         F.col("failures").cast("long"),
         (F.col("pass_fail") + F.col("fail_pass")).cast("long").alias("flips"),
