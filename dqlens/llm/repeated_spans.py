@@ -267,7 +267,9 @@ def without_repeats(
     """
     work = Workspace(docs.sparkSession, "repeated_spans")
     row = [F.struct(*carry).alias("row")] if carry else []
-    documents = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row)
+    # Two joins below need the texts by id. Without a needless alias, Spark shuffles them once for both.
+    text = F.col(text_col) if text_col == "text" else F.col(text_col).alias("text")
+    documents = docs.select(F.col(id_col).alias("id"), text, *row)
     named = documents.select("id", "text").where("id IS NOT NULL")
     id_field = documents.schema["id"]
     places = [T.StructField(c, T.LongType()) for c in ("bucket", "ids", "first", "last")]
