@@ -181,7 +181,7 @@ def _roots(classes: DataFrame, trees: int) -> DataFrame:
     return members.join(shared, "node")
 
 
-def _leaves(members: DataFrame, classes: DataFrame, trees: int, node_size: int, depth: int, work: Workspace) -> DataFrame:
+def _leaves(members: DataFrame, trees: int, node_size: int, depth: int, work: Workspace) -> DataFrame:
     """``members`` with nodes of more than ``node_size`` classes branched again, ``depth`` times at most."""
     done = None
     for level in range(depth + 1):
@@ -197,8 +197,8 @@ def _leaves(members: DataFrame, classes: DataFrame, trees: int, node_size: int,
             F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(trees)).cast("int") for k in range(2)]),
             lambda k: F.xxhash64("node", k, F.get("tokens", k)),
         )
-        branched = large.join(classes.select("id", "tokens"), "id").withColumn("next", F.explode(F.array_distinct(chosen)))
-        members = branched.drop("node", "tokens").withColumnRenamed("next", "node")
+        branched = large.withColumn("next", F.explode(F.array_distinct(chosen)))
+        members = branched.drop("node").withColumnRenamed("next", "node")
 
 
 def near_duplicates(
@@ -285,7 +285,7 @@ def near_duplicates(
         nodes = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         return work.keep(rows.join(nodes.where("low < high").select("node"), "node"))
 
-    members = work.keep(_roots(classes, trees).join(classes.select("id", "size", F.col("id").alias("component"), *SKETCH), "id"))
+    members = work.keep(_roots(classes, trees).join(classes.select("id", "size", F.col("id").alias("component"), "tokens", *SKETCH), "id"))
     links = spark.createDataFrame([], T.StructType([T.StructField(c, id_field.dataType) for c in ("a", "b")]))
     components = links.toDF("node", "component")
     for number in range(PIVOTS):
@@ -299,7 +299,7 @@ def near_duplicates(
         members = apart(members, components)
 
     # Of the nodes that are left, only classes with a likely partner are compared, on their full sets.
-    leaves = _leaves(members, classes, trees, node_size, depth, work)
+    leaves = _leaves(members, trees, node_size, depth, work)
     partnered = leaves.alias("m").join(leaves.alias("p"), (F.col("m.node") == F.col("p.node")) & likely("m", "p"), "left_semi")
     partnered = work.keep(partnered.select("node", "id"))
     blocks_of = partnered.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
