@@ -25,7 +25,7 @@ from dqlens.plans import models as M
 from dqlens.plans import reports as R
 from dqlens.plans.suite import check_suite as _check_suite
 from dqlens.plans.suite import issue_log_rows as _issue_log_rows
-from dqlens.sources.tables import SHOP_SCHEMAS, new_output_dir, read_table, require_schema
+from dqlens.sources.tables import SHOP_SCHEMAS, new_output_dir, read_table, require_schema, table_output_dir
 from dqlens.streaming import log_jobs as LJ
 from dqlens.streaming.common import file_stream, run_available
 from dqlens.streaming.payment_checks import read_payment_checks, start_payment_checks
@@ -320,14 +320,14 @@ def recent_logs(spark, tables_dir, n=100):
 def seed_load(spark, tables_dir, out_dir=None):
     """Validate and store the three raw exports; rows stored per table."""
 
-    out_dir = out_dir or new_output_dir(spark, "seed_load")
+    out_dir = out_dir or table_output_dir(spark, "seed_load", tables_dir)
     return B.seed_load({name: _t(spark, tables_dir, name) for name in SHOP_TABLES}, out_dir)
 
 
 def shop_build(spark, tables_dir, out_dir=None, as_of=BUILD_AS_OF, methods=M.DEFAULT_METHODS):
     """Build the staging views and store both marts; the stored customers mart read back."""
 
-    out_dir = out_dir or new_output_dir(spark, "shop_build")
+    out_dir = out_dir or table_output_dir(spark, "shop_build", tables_dir)
     raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
     return B.shop_build(raw, out_dir, as_of, methods)["customers"]
 
@@ -343,8 +343,16 @@ def build_and_log(spark, tables_dir, out_dir=None, run_id="run-0001", as_of=BUIL
     )
 
 
+def gated_build(spark, tables_dir, out_dir=None, as_of=BUILD_AS_OF):
+    """Store each mart only if the raw tables behind it pass their error-severity checks; a row per mart."""
+
+    out_dir = out_dir or table_output_dir(spark, "gated_build", tables_dir)
+    raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
+    return B.gated_build(raw, _t(spark, tables_dir, "dq_checks"), out_dir, as_of)
+
+
 def issue_log_append(spark, tables_dir, out_dir=None):
-    """Append the issue log, run by run, to a run_date-partitioned history; the history read back."""
+    """Append the issue log in one batch to a run_date-partitioned history; the history read back."""
 
     out_dir = out_dir or new_output_dir(spark, "issue_log_append")
     return B.issue_log_append(_log(spark, tables_dir), f"{out_dir}/dq_issue_log")
@@ -356,7 +364,7 @@ def issue_log_append(spark, tables_dir, out_dir=None):
 def _log_stream(spark, tables_dir, max_files_per_trigger=None):
 
     schema = _log(spark, tables_dir).schema
-    return file_stream(spark, tables_dir, schema, "dq_issue_log*.parquet", max_files_per_trigger)
+    return file_stream(spark, f"{tables_dir.rstrip('/')}/dq_issue_log*.parquet", schema, max_files_per_trigger)
 
 
 def stream_log_ingest(spark, tables_dir, out_dir=None):
@@ -398,7 +406,7 @@ def stream_payment_checks(spark, tables_dir, out_dir=None):
 
     out_dir = out_dir or new_output_dir(spark, "stream_payment_checks")
     schema = _shop(spark, tables_dir, "raw_payments").schema
-    stream = require_schema(file_stream(spark, tables_dir, schema, "raw_payments*.parquet"), SHOP_SCHEMAS["raw_payments"])
+    stream = require_schema(file_stream(spark, f"{tables_dir.rstrip('/')}/raw_payments*.parquet", schema), SHOP_SCHEMAS["raw_payments"])
     run_available(start_payment_checks(stream, f"{out_dir}/tallies", f"{out_dir}/_checkpoint"))
     return read_payment_checks(spark, f"{out_dir}/tallies")
 

@@ -141,8 +141,3 @@ def outcome(violations: Column, severity: Column) -> Column:
 def check_severity(results: DataFrame, violations: str = "violations", severity: str = "severity") -> DataFrame:
     """Add ``outcome`` to check results that carry a violation count and a severity."""
     return results.withColumn("outcome", outcome(F.col(violations), F.col(severity)))
-
-
-def literal_union(spark, values: Sequence, name: str = "id", data_type: str = "long") -> DataFrame:
-    """A one-column relation of constants, NULLs and duplicates kept."""
-    return spark.createDataFrame([(v,) for v in values], f"{name} {data_type}")

@@ -52,29 +52,34 @@ def number_newest_first(
     )
 
 
-def current_streaks(df: DataFrame, key: str, ts: str, tiebreak: str, failing: Column) -> DataFrame:
+def current_streaks(df: DataFrame, key: str, ts: str, tiebreak: str, failing: Column, unit: str = "HOUR") -> DataFrame:
     """Per key: the run of consecutive failing rows that ends with the newest row.
 
     Returns key, streak_length (0 if the newest row passes), streak_started_at (NULL when 0)
-    and last_run_at. The newest passing row per key is a map-side-combined aggregate; the
-    streak is every row after it.
+    and last_run_at. Each (key, bucket) is reduced to its failures after its last passing row.
+    The streak is what these add up to from the newest bucket with a passing row on.
     """
-    rows = df.select(key, ts, order_key(F.col(ts), F.col(tiebreak)).alias("__order"), failing.alias("__fail"))
-    per_key = rows.groupBy(key).agg(
-        F.max(F.when(~F.col("__fail"), F.col("__order"))).alias("__last_pass"),
-        F.max(ts).alias("last_run_at"),
+    rows = df.select(
+        key,
+        ts,
+        order_key(F.col(ts), F.col(tiebreak)).alias("__order"),
+        failing.alias("__fail"),
+        time_bucket(F.col(ts), unit).alias("__b"),
     )
-    tail = (
-        rows.join(per_key.select(key, "__last_pass"), key)
-        .where(F.col("__last_pass").isNull() | (F.col("__order") > F.col("__last_pass")))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("streak_length"), F.min(ts).alias("streak_started_at"))
+    last_pass = F.max(F.when(~F.col("__fail"), F.col("__order"))).over(Window.partitionBy(key, "__b"))
+    tail = F.col("__last_pass").isNull() | (F.col("__order") > F.col("__last_pass"))
+    per_bucket = rows.withColumn("__last_pass", last_pass).groupBy(key, "__b").agg(
+        F.count_if(tail).alias("__n"),
+        F.min(F.when(tail, F.col(ts))).alias("__first"),
+        F.max(ts).alias("__newest"),
+        F.max(F.when(F.col("__last_pass").isNotNull(), F.col("__b"))).alias("__passed"),
     )
-    return per_key.join(tail, key, "left").select(
-        key,
-        F.coalesce(F.col("streak_length"), F.lit(0)).cast("long").alias("streak_length"),
-        "streak_started_at",
-        "last_run_at",
+    newest_pass = F.max("__passed").over(Window.partitionBy(key))
+    current = F.col("__newest_pass").isNull() | (F.col("__b") >= F.col("__newest_pass"))
+    return per_bucket.withColumn("__newest_pass", newest_pass).groupBy(key).agg(
+        F.coalesce(F.sum(F.when(current, F.col("__n"))), F.lit(0)).cast("long").alias("streak_length"),
+        F.min(F.when(current, F.col("__first"))).alias("streak_started_at"),
+        F.max("__newest").alias("last_run_at"),
     )
 
 

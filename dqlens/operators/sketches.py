@@ -1,6 +1,6 @@
 """Approximate statistics built on Spark's mergeable sketches.
 
-HyperLogLog++ (approx_count_distinct) and Greenwald-Khanna summaries (percentile_approx)
+HyperLogLog sketches, frequent-item sketches and Greenwald-Khanna summaries (percentile_approx)
 are combined map-side and merged after the shuffle, so a hot group never has to be held
 whole by one task, and only sketch states cross the network.
 """
@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5% error is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
+# 2^14 registers in a distinct-count sketch: the estimate is within 1% in two of three cases.
+DISTINCT_REGISTERS = 14
+# Keys that a frequent-item sketch tracks; a count is off by less than 0.1% of the rows.
+TRACKED_KEYS = 10_000
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(c: Column, rsd: float = DISTINCT_RSD) -> Column:
+def approx_distinct(c: Column) -> Column:
     """Estimated number of distinct non-NULL values of ``c``."""
-    return F.approx_count_distinct(c, rsd).cast("double")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_REGISTERS)), F.lit(0)).cast("double")
 
 
 def key_distinct_report(tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
@@ -49,13 +50,17 @@ def quantiles(df: DataFrame, group: list[str], value: str, probs=(0.5, 0.95, 0.9
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of the non-NULL rows, with their row counts.
+    """Keys holding at least ``min_share`` of the non-NULL rows, with their estimated row counts.
 
-    Counting is partial per task before the shuffle, so the shuffle carries one row per
-    key per task and the hot keys sought here are pre-summed where they live. The counts
-    are exact, which satisfies any error bound on them.
+    A frequent-item sketch keeps a bounded number of keys, so neither memory nor the shuffle grows
+    with the number of keys. The cut lies at three quarters of ``min_share``: no key that reaches the
+    share is missed, and none with less than half of it comes in.
     """
-    rows = df.where(F.col(key).isNotNull())
-    n = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__c"))
-    return counts.where(F.col("__c") >= n * F.lit(min_share)).select(key, F.col("__c").cast("double").alias("approx_orders"))
+    most = int(2 / min_share)
+    top = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{key}`, {most}, {TRACKED_KEYS})").alias("top")
+    )
+    rows = top.select("n", F.explode("top").alias("t"))
+    return rows.where(F.col("t.count") >= F.col("n") * F.lit(0.75 * min_share)).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("double").alias("approx_orders")
+    )

@@ -52,6 +52,43 @@ def shop_build(
     }
 
 
+# The raw tables that each mart is made from.
+MART_SOURCES = {
+    "customers": ("raw_customers", "raw_orders", "raw_payments"),
+    "orders": ("raw_orders", "raw_payments"),
+}
+
+
+def gated_build(
+    raw: dict[str, DataFrame],
+    checks: DataFrame,
+    out_dir: str,
+    as_of: _dt.datetime | str,
+    methods: Sequence[str] = M.DEFAULT_METHODS,
+) -> DataFrame:
+    """Store each mart only if no error-severity check fails on the raw tables behind it.
+
+    A mart held back keeps its earlier copy under ``out_dir``. One row per mart: mart, status
+    ('built' or 'held_back'), blocking_checks (ids in order) and rows_stored (NULL if held back).
+    """
+    results = check_suite(raw, checks, as_of).where(F.col("outcome") == "fail")
+    failed = results.select("table_name", "test_unique_id").collect()
+    customers, orders, payments = (
+        M.stg_customers(raw["raw_customers"]), M.stg_orders(raw["raw_orders"]), M.stg_payments(raw["raw_payments"])
+    )
+    marts = {
+        "customers": M.customers_mart(customers, orders, payments, as_of),
+        "orders": M.orders_mart(orders, payments, methods),
+    }
+    rows = []
+    for mart, df in marts.items():
+        blocking = sorted({r.test_unique_id for r in failed if r.table_name in MART_SOURCES[mart]})
+        stored = None if blocking else store_table(df, f"{out_dir}/{mart}").count()
+        rows.append((mart, "held_back" if blocking else "built", blocking, stored))
+    schema = "mart string, status string, blocking_checks array<string>, rows_stored bigint"
+    return checks.sparkSession.createDataFrame(rows, schema)
+
+
 def _empty_log(spark) -> DataFrame:
     schema = (
         "test_unique_id string, table_name string, column_name string, check_kind string, severity string, "

@@ -17,7 +17,7 @@ from dqlens.plans import reports as R
 
 
 def _panel(name: str, df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
     order = list(order) if order else [F.lit(1)]
     # A panel holds at most a few hundred rows, so numbering them in one window is cheap.
     position = F.row_number().over(Window.orderBy(*order))
@@ -68,6 +68,6 @@ def issues_dashboard(log: DataFrame, n: int = 100) -> DataFrame:
 
 def _issues_panel(issues: DataFrame) -> DataFrame:
     cols = [c for c in issues.columns if c != "priority"]
-    payload = F.to_json(F.struct(*[F.col(c) for c in cols]))
+    payload = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
     position = F.row_number().over(Window.orderBy("priority", "test_unique_id", "indicator"))
     return issues.select(F.lit("today_issues").alias("panel"), position.cast("long").alias("position"), payload.alias("content"))

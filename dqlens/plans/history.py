@@ -256,9 +256,9 @@ def downstream_impact(checks: DataFrame, log: DataFrame, max_hops: int | None =
         .select(F.col("parent_table").alias("src"), F.col("table_name").alias("dst"))
         .distinct()
     )
-    latest, _ = day_pair(log, F.to_date("check_timestamp"))
+    latest, _ = day_pair(log, F.col("run_date"))
     sources = (
-        log.where((F.to_date("check_timestamp") == latest) & is_failing(_failed()))
+        log.where((F.col("run_date") == latest) & is_failing(_failed()))
         .select(F.col("table_name").alias("source_table"))
         .distinct()
     )

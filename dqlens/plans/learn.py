@@ -125,18 +125,18 @@ def rows_failed_anomalies(
     rows = one_per_key(log, columns=["test_unique_id", "check_timestamp", "no_of_records_failed"]).where(_failed().isNotNull())
     rows = rows.withColumn("hour", F.hour("check_timestamp"))
     per_check = rows.groupBy("test_unique_id").agg(_median(_failed()).alias("check_median"))
+    per_hour = rows.groupBy("test_unique_id", "hour").agg(
+        _median(_failed()).alias("hour_median"), F.count(F.lit(1)).alias("hour_n")
+    )
+    # Executions are joined by check and hour, so that those of a busy check spread over tasks.
+    levels = per_hour.join(per_check, "test_unique_id")
     spread = (
-        rows.join(per_check, "test_unique_id")
+        rows.join(levels, ["test_unique_id", "hour"])
         .groupBy("test_unique_id")
         .agg(_median(F.abs(_failed() - F.col("check_median"))).alias("mad"))
     )
-    per_hour = rows.groupBy("test_unique_id", "hour").agg(
-        _median(_failed()).alias("hour_median"), F.count(F.lit(1)).alias("hour_n")
-    )
     scored = (
-        rows.join(per_check, "test_unique_id")
-        .join(spread, "test_unique_id")
-        .join(per_hour, ["test_unique_id", "hour"])
+        rows.join(levels.join(spread, "test_unique_id"), ["test_unique_id", "hour"])
         .withColumn(
             "expected_failed",
             F.when(F.col("hour_n") >= min_support, F.col("hour_median")).otherwise(F.col("check_median")).cast("double"),

@@ -178,7 +178,11 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame, customers: Da
         .withColumn("__order", F.lit(True))
     )
     known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("__known", F.lit(True))
-    rows = payments.join(order_owner, "order_id", "left").join(known, "customer_id", "left")
+    # Sums per order, and then per customer, keep busy and missing keys to one row in each join.
+    sums = [F.sum("amount").alias("amount"), F.sum("missing").alias("missing")]
+    per_order = payments.withColumn("missing", F.col("amount").isNull().cast("long")).groupBy("order_id").agg(*sums)
+    owned = per_order.join(order_owner, "order_id", "left").groupBy("customer_id", "__order").agg(*sums)
+    rows = owned.join(known, "customer_id", "left")
     amount, zero = F.col("amount"), F.lit(0).cast(MONEY)
 
     def paid(cond):
@@ -189,5 +193,5 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame, customers: Da
         paid(F.col("__known").isNotNull()).alias("attributed_to_customers"),
         paid(F.col("__order").isNotNull() & F.col("__known").isNull()).alias("on_orders_without_customer"),
         paid(F.col("__order").isNull()).alias("on_unknown_orders"),
-        F.count_if(amount.isNull()).alias("payments_without_amount"),
+        F.coalesce(F.sum("missing"), F.lit(0)).cast("long").alias("payments_without_amount"),
     )

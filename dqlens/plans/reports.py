@@ -389,19 +389,16 @@ def today_issues(log: DataFrame) -> DataFrame:
 def recent_logs(log: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest executions that checked a non-empty relation, newest first.
 
-    Ties in check_timestamp put the higher log_id first. dense_rank over (check_timestamp,
-    log_id) gives copies one rank, and Spark limits each partition to its top ``n`` ranks
-    before the single-partition step, so only O(n x partitions) rows move.
+    Ties in check_timestamp put the higher log_id first, and copies of a row count once. The
+    newest ``n`` pairs of time and log_id are found from narrow rows, each task passing on its own
+    newest ``n``; only then are the whole rows fetched.
     """
     order = [F.desc("check_timestamp"), F.desc("log_id")]
-    ranked = log.where(_records() != 0).withColumn("__r", F.dense_rank().over(Window.orderBy(*order)))
-    return (
-        ranked.where(F.col("__r") <= n)
-        .drop("__r")
-        .distinct()
-        .orderBy(*order)
-        .select(*[c for c in log.columns if c != "__r"])
-    )
+    rows = log.where(_records() != 0)
+    newest = rows.select(F.col("check_timestamp").alias("__t"), F.col("log_id").alias("__i")).distinct()
+    newest = newest.orderBy(F.desc("__t"), F.desc("__i")).limit(n)
+    same = F.col("check_timestamp").eqNullSafe(F.col("__t")) & F.col("log_id").eqNullSafe(F.col("__i"))
+    return rows.join(newest, same, "left_semi").distinct().orderBy(*order)
 
 
 def latest_two_days_report(log: DataFrame) -> DataFrame:

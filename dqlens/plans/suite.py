@@ -150,9 +150,12 @@ def _set_level(chk, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame |
             .where(F.col("__parent_key").isNotNull())
             .distinct()
         )
-        linked = df.select(c.alias("__child_key")).join(keys, F.col("__child_key") == F.col("__parent_key"), "left")
-        orphan = F.count_if(F.col("__child_key").isNotNull() & F.col("__parent_key").isNull())
-        return linked.agg(_metric_row(cid, orphan, orphan, F.count(F.lit(1))).alias("m")).select("m.*")
+        # One row per key goes into the join, however many children share the key or have none.
+        children = df.groupBy(c.alias("__child_key")).agg(F.count(F.lit(1)).alias("__n"))
+        linked = children.join(keys, F.col("__child_key") == F.col("__parent_key"), "left")
+        lost = F.col("__child_key").isNotNull() & F.col("__parent_key").isNull()
+        orphan, total = (F.coalesce(F.sum(x), F.lit(0)) for x in (F.when(lost, F.col("__n")), F.col("__n")))
+        return linked.agg(_metric_row(cid, orphan, orphan, total).alias("m")).select("m.*")
     return None
 
 

@@ -8,20 +8,25 @@ touches. There must be a single writer per history.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read a partitioned history, or None when nothing has been stored yet."""
+    """Read a partitioned history, or None when its path is missing or has no files yet.
+
+    Any other error, such as an unreadable file, stops the caller: taking it for an empty history
+    would store everything a second time.
+    """
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except (AnalysisException, Py4JJavaError):
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_new_rows(

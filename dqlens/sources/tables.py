@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,17 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables a job stores: the session's ``spark.checkpoint.dir``.
 
     Falls back to Spark's checkpoint directory on the context and then to the session's
-    warehouse directory, which is where Spark itself keeps managed tables.
+    warehouse directory, which is where Spark itself keeps managed tables. On a cluster, a
+    warehouse on the machine's own disk is refused: each executor would write to its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        own_disk = str(root).startswith("file:") or "://" not in str(root)
+        if own_disk and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return str(root).rstrip("/")
 
 
@@ -113,6 +118,12 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/dqlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def table_output_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder of the tables that a job stores from ``tables_dir``: the same for each run, so copies are replaced."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/dqlens/{purpose}-of-{source}"
+
+
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table at ``path``, replacing the earlier copy.
 

@@ -16,18 +16,18 @@ DRAIN = {"availableNow": True}
 
 def file_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (optionally only names matching a glob)."""
+    """Parquet files arriving under ``path`` as a stream.
+
+    ``path`` may hold wildcards. What it matches may be files or folders of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def event_instant(ts: Column) -> Column:

@@ -143,36 +143,18 @@ def close_open_days(spark: SparkSession, emitted_path: str, source: DataFrame, l
 # ---- daily scores, updated by late rows ---------------------------------------------------
 
 
-def _score_partials(rows: DataFrame) -> DataFrame:
-    ratio = pass_ratio(F.col("no_of_records"), _failed())
-    return rows.groupBy("run_date", "kpi_category").agg(
-        F.sum(ratio).alias("ratio_sum"),
-        F.count(ratio).alias("ratio_n"),
-        F.count(F.lit(1)).alias("executions"),
-    )
+SCORE_COLUMNS = ["log_id", "run_date", "kpi_category", "no_of_records", "no_of_records_failed"]
 
 
-def start_score_by_day(
-    log_stream: DataFrame, out_path: str, checkpoint: str, dedup_minutes: int = 60, trigger: dict | None = None
-) -> StreamingQuery:
-    """Maintain daily score partials per (run_date, kpi_category); late rows update old days.
+def start_score_by_day(log_stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep what the daily scores need of every execution, once per log_id, however late it arrives.
 
-    Copies of a row are retried appends that reach the log together, so duplicates are
-    dropped within a short watermark on arrival time (bounded state). Each micro-batch's
-    partial sums replace that batch's output folder, so a replayed batch is not counted
-    twice; the score is read by summing the partials.
+    Each micro-batch goes through the idempotent history append, so repeated rows and replayed
+    batches add nothing, and a late row changes the score of its own day.
     """
-    rows = (
-        log_stream.withColumn("__arrival", event_instant(F.col("ingested_at")))
-        .withWatermark("__arrival", f"{int(dedup_minutes)} minutes")
-        .dropDuplicatesWithinWatermark(["log_id"])
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _score_partials(batch).coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-
     return (
-        rows.writeStream.foreachBatch(write)
+        log_stream.select(*SCORE_COLUMNS)
+        .writeStream.foreachBatch(lambda batch, _id: append_new_rows(batch, out_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DRAIN))
         .start()
@@ -180,11 +162,11 @@ def start_score_by_day(
 
 
 def read_score_by_day(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current daily scores from the stream's partials: run_date, kpi_category, score, executions."""
-    parts = read_history(spark, out_path)
-    if parts is None:
+    """Current daily scores of the stored executions: run_date, kpi_category, score, executions."""
+    rows = read_history(spark, out_path)
+    if rows is None:
         return spark.createDataFrame([], "run_date date, kpi_category string, score double, executions bigint")
-    return parts.groupBy("run_date", "kpi_category").agg(
-        (F.try_divide(F.sum("ratio_sum"), F.sum("ratio_n")) * 100).alias("score"),
-        F.sum("executions").cast("long").alias("executions"),
+    ratio = pass_ratio(F.col("no_of_records"), _failed())
+    return rows.groupBy("run_date", "kpi_category").agg(
+        (F.avg(ratio) * 100).alias("score"), F.count(F.lit(1)).alias("executions")
     )

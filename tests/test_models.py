@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from dqlens import jobs
 from dqlens.plans import models as M
+from tests.conftest import data_dir
 
 
 @pytest.fixture
@@ -94,3 +96,26 @@ def test_filter_with_default_keeps_nulls(raw):
     _, orders, _ = raw
     got = sorted(r.order_id for r in M.filter_with_default(M.stg_orders(orders), "status", "completed").collect())
     assert got == [10, 13]
+
+
+def test_customers_mart_matches_a_plain_computation_on_odd_rows(spark):
+    raw = {n: spark.read.parquet(f"{data_dir('odd')}/{n}.parquet").collect() for n in ("raw_customers", "raw_orders", "raw_payments")}
+    cents = {}
+    for p in raw["raw_payments"]:
+        if p.order_id is not None and p.amount is not None:
+            cents.setdefault(p.order_id, []).append(p.amount)
+    dates, counts, paid = {}, {}, {}
+    for o in raw["raw_orders"]:
+        if o.user_id is None:
+            continue
+        counts[o.user_id] = counts.get(o.user_id, 0) + (o.id is not None)
+        if o.order_date is not None:
+            dates.setdefault(o.user_id, []).append(o.order_date)
+        paid.setdefault(o.user_id, []).extend(cents.get(o.id, []))
+    want = [
+        (c.id, c.first_name, c.last_name, min(dates.get(c.id, []), default=None), max(dates.get(c.id, []), default=None),
+         counts.get(c.id), Decimal(sum(paid[c.id])) / 100 if paid.get(c.id) else None)
+        for c in raw["raw_customers"]
+    ]
+    got = [tuple(r)[:-1] for r in jobs.customers_mart(spark, data_dir("odd")).collect()]
+    assert sorted(got, key=str) == sorted([(*w[:6], w[6].quantize(Decimal("0.01")) if w[6] is not None else None) for w in want], key=str)

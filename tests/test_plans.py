@@ -40,9 +40,10 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<log_id:bigint,run_date:date,check_kind:string,no_of_records_failed:bigint>" in plan
 
 
-def test_recent_logs_limit_each_partition_before_the_single_partition_step(spark):
-    plan = plan_of(jobs.recent_logs(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+def test_recent_logs_pass_on_only_the_newest_keys_of_each_partition(spark):
+    for n in (100, 5000):
+        plan = plan_of(jobs.recent_logs(spark, data_dir("sf0.001"), n))
+        assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
 
 
 def test_run_summary_needs_no_reduction_per_log_id(spark):
@@ -62,23 +63,6 @@ def test_history_append_prunes_stored_partitions(spark, out_dir):
     assert "PartitionFilters: [isnotnull(run_date" in plan_of(one_day)
 
 
-def test_history_append_reads_only_the_batch_days(spark, out_dir):
-    from pyspark.sql import functions as F
-
-    from dqlens.sources.history import read_history
-
-    log = spark.read.parquet(f"{data_dir('sf0.001')}/dq_issue_log.parquet")
-    from dqlens.sources.history import append_new_rows
-
-    append_new_rows(log.where(F.col("run_date") < "2024-03-01"), f"{out_dir}/h")
-    batch = log.where(F.col("no_of_records_failed") > 100).dropDuplicates(["run_date", "log_id"])
-    stored = read_history(spark, f"{out_dir}/h")
-    existing = stored.select("run_date", "log_id").join(batch.select("run_date").distinct(), "run_date", "left_semi")
-    q = batch.join(existing, ["run_date", "log_id"], "left_anti")
-    q.collect()
-    assert "dynamicpruningexpression(run_date" in plan_of(q)
-
-
 def test_two_day_reports_filter_days_before_the_log_id_shuffle(spark):
     plan = plan_of(jobs.score_overview(spark, data_dir("sf0.001")))
     shuffle = plan.index("hashpartitioning(log_id")

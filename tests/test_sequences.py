@@ -72,7 +72,11 @@ def test_streaks_match_tail_of_failures(executions):
         assert r.streak_started_at == want_start
 
 
-def test_hot_key_is_spread_over_buckets(executions):
-    plan = number_newest_first(executions, "test_unique_id", "check_timestamp", "log_id")._jdf.queryExecution().executedPlan().toString()
-    # The per-row window is partitioned by (key, time bucket), never by the key alone.
-    assert "hashpartitioning(test_unique_id#" in plan and "__b#" in plan
+@pytest.mark.parametrize("operator", [number_newest_first, current_streaks])
+def test_rows_of_a_busy_key_spread_over_buckets(executions, operator):
+    args = [is_failing(F.col("no_of_records_failed"))] if operator is current_streaks else []
+    plan = operator(executions, "test_unique_id", "check_timestamp", "log_id", *args)._jdf.queryExecution().executedPlan().toString()
+    # An exchange by the key alone may carry sums of buckets, but no single executions.
+    for part in plan.split("Exchange hashpartitioning(test_unique_id#")[1:]:
+        keys, below = part.split("\n", 1)
+        assert "__b#" in keys or "__b#" in below.split("Scan")[0] and "Aggregate" in below.split("Scan")[0]

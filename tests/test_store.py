@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dqlens import jobs
 from dqlens.plans import build as B
 from dqlens.sources.history import append_new_rows
-from dqlens.sources.tables import SHOP_SCHEMAS, SchemaMismatch, load_seed_csv
+from dqlens.sources.tables import SHOP_SCHEMAS, SchemaMismatch, load_seed_csv, storage_root
 from tests.conftest import data_dir
 
 
@@ -85,3 +85,45 @@ def test_build_and_log_replay_and_disabled_logging(spark, out_dir):
     assert len(compared) == len(raw_rows) > 0
     for r in compared:
         assert tuple(r) == tuple(raw_rows[r.test_unique_id])
+
+
+def test_an_unreadable_file_stops_the_append_and_changes_nothing(spark, out_dir):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/dq_issue_log.parquet").where(F.col("run_date") >= "2024-03-30")
+    history = f"{out_dir}/history"
+    append_new_rows(log, history)
+    day = next(p for p in sorted(os.listdir(history)) if p.startswith("run_date="))
+    damaged = os.path.join(history, day, "part-damaged.parquet")
+    # Made up for the test: a file that isn't Parquet.
+    with open(damaged, "w") as f:
+        f.write("not a table")
+    before = sorted(os.listdir(os.path.join(history, day)))
+    with pytest.raises(Exception):
+        append_new_rows(log, history)
+    assert sorted(os.listdir(os.path.join(history, day))) == before
+
+
+def test_default_runs_leave_one_copy(spark):
+    for _ in range(2):
+        jobs.seed_load(spark, data_dir("sf0.001"))
+    root = f"{storage_root(spark)}/dqlens"
+    folders = [p for p in os.listdir(root) if p.startswith("seed_load")]
+    assert len(folders) == 1 and len(os.listdir(f"{root}/{folders[0]}")) == 3
+
+
+def test_gated_build_keeps_the_earlier_copy_of_a_mart_that_is_held_back(spark, out_dir):
+    raw = {n: spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet") for n in SHOP_SCHEMAS}
+    checks = spark.read.parquet(f"{data_dir('sf0.001')}/dq_checks.parquet")
+    rule = {"check_kind": "expression", "severity": "error", "table_name": "raw_customers", "test_unique_id": "ids"}
+
+    def build(predicate):
+        row = {f.name: None for f in checks.schema} | rule | {"predicate": predicate}
+        return {r.mart: r for r in B.gated_build(raw, spark.createDataFrame([row], checks.schema), out_dir, "2024-04-01 00:00:00").collect()}
+
+    good = build("false")
+    assert {m: r.status for m, r in good.items()} == {"customers": "built", "orders": "built"}
+    assert good["customers"].rows_stored == raw["raw_customers"].count()
+    files = sorted(os.listdir(f"{out_dir}/customers"))
+    bad = build("true")
+    assert (bad["customers"].status, bad["customers"].blocking_checks, bad["customers"].rows_stored) == ("held_back", ["ids"], None)
+    assert bad["orders"].status == "built"
+    assert sorted(os.listdir(f"{out_dir}/customers")) == files

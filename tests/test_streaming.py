@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from dqlens import jobs
 from dqlens.streaming.common import file_stream, run_available
 from dqlens.streaming.log_jobs import (
     close_open_days,
@@ -52,7 +53,7 @@ def landing(out_dir):
 
 def _log_stream(spark, folder):
     schema = spark.read.parquet(f"{data_dir('sf0.01')}/dq_issue_log.parquet").schema
-    return file_stream(spark, folder, schema, "dq_issue_log*.parquet", max_files_per_trigger=1)
+    return file_stream(spark, f"{folder}/dq_issue_log*.parquet", schema, max_files_per_trigger=1)
 
 
 def _expect(spark, name, result):
@@ -114,6 +115,39 @@ def test_payment_checks_keep_running_totals(spark, out_dir):
     _split(f"{data_dir('sf0.01')}/raw_payments.parquet", staged, "raw_payments", 4)
     schema = spark.read.parquet(f"{data_dir('sf0.01')}/raw_payments.parquet").schema
     tallies, ckpt = f"{out_dir}/tallies", f"{out_dir}/ckpt"
-    stream = file_stream(spark, staged, schema, "raw_payments*.parquet", max_files_per_trigger=1)
+    stream = file_stream(spark, f"{staged}/raw_payments*.parquet", schema, max_files_per_trigger=1)
     run_available(start_payment_checks(stream, tallies, ckpt))
     _expect(spark, "stream_payment_checks", read_payment_checks(spark, tallies))
+
+
+def test_scores_count_every_execution_when_the_newest_arrive_first(spark, out_dir, landing):
+    folder, deliver = landing
+    rows, ckpt = f"{out_dir}/scores", f"{out_dir}/ckpt"
+    for part in reversed(range(PARTS)):
+        deliver(part, part + 1)
+        run_available(start_score_by_day(_log_stream(spark, folder), rows, ckpt))
+    _expect(spark, "stream_score_by_day", read_score_by_day(spark, rows))
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_log_ingest", "stream_failure_alerts", "stream_issue_daily_counts", "stream_score_by_day", "stream_payment_checks"]
+)
+def test_tables_stored_as_folders_give_the_same_result(spark, out_dir, job):
+    tables = os.path.join(out_dir, "tables")
+    for name in ("dq_issue_log", "raw_payments"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    stored_as = {kind: getattr(jobs, job)(spark, folder) for kind, folder in (("file", data_dir("sf0.001")), ("folder", tables))}
+    assert stored_as["file"].count() > 0
+    # Both ways, for repeated rows; scores are averages, whose last digits depend on the order.
+    rows = {
+        kind: sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect()) for kind, df in stored_as.items()
+    }
+    assert rows["file"] == rows["folder"]
+
+
+def test_daily_counts_stream_emits_days_of_a_folder(spark, out_dir):
+    table = f"{out_dir}/dq_issue_log.parquet"
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/dq_issue_log.parquet")
+    log.repartition(3).write.parquet(table)
+    run_available(start_daily_counts(file_stream(spark, f"{out_dir}/dq_issue_log*.parquet", log.schema), f"{out_dir}/days", f"{out_dir}/ckpt"))
+    assert spark.read.parquet(f"{out_dir}/days").select("run_date").distinct().count() > 80
