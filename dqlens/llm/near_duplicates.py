@@ -39,7 +39,7 @@ SKETCH = ("low_1", "high_1", "low_2", "high_2")
 # Up to so many ids are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 200_000
 # Larger nodes are compared in blocks of so many classes, each block with each.
-BLOCK_CLASSES = 1000
+BLOCK_CLASSES = 2000
 _RUNS_TOGETHER = 4096
 # Rounds in which every class is compared with one other of its node.
 PIVOTS = 3
@@ -208,7 +208,7 @@ def near_duplicates(
     width: int = 5,
     percent: int = 80,
     trees: int = 10,
-    node_size: int = 64,
+    node_size: int = 1000,
     depth: int = 3,
 ) -> DataFrame:
     """One row per document: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
