@@ -13,7 +13,7 @@ The links are found without comparing all pairs:
    In a node, classes are first compared with a pivot. Confirmed links join them into components,
    so a large group of copies costs a few comparisons a copy, not one a pair.
 4. Nodes whose classes are still in several components go on. One with too many classes branches
-   again, along several tokens at once, so that similar classes still meet on one of the paths.
+   again, on the next token. Similar classes that part there still meet in other trees.
    Then the full sets of a node's likely pairs meet in one task, which compares them all.
 
 A comparison counts the common runs of both full sets. Tokens only choose what is compared.
@@ -192,13 +192,9 @@ def _leaves(members: DataFrame, trees: int, node_size: int, depth: int, work: Wo
         large = shared.where(F.col("n") > node_size).drop("n")
         if level == depth or large.isEmpty():
             return done
-        # Each class follows two tokens that the node's path selects, so that similar ones meet again.
-        chosen = F.transform(
-            F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(trees)).cast("int") for k in range(2)]),
-            lambda k: F.xxhash64("node", k, F.get("tokens", k)),
-        )
-        branched = large.withColumn("next", F.explode(F.array_distinct(chosen)))
-        members = branched.drop("node").withColumnRenamed("next", "node")
+        # The node's path selects the token that its classes follow.
+        chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(trees)).cast("int")
+        members = large.withColumn("node", F.xxhash64("node", chosen, F.get("tokens", chosen)))
 
 
 def near_duplicates(
@@ -207,7 +203,7 @@ def near_duplicates(
     text_col: str = "text",
     width: int = 5,
     percent: int = 80,
-    trees: int = 10,
+    trees: int = 16,
     node_size: int = 64,
     depth: int = 3,
 ) -> DataFrame:
@@ -222,8 +218,8 @@ def near_duplicates(
     NULL id is never the smallest of its component, so it isn't kept unless it is alone; then its
     component is NULL. Other columns of ``docs`` are ignored.
 
-    A pair at a threshold of 80 percent meets at the root of a tree with a probability of 0.8, so
-    ten trees leave about one in 10^7 unseen.
+    A pair at a threshold of 80 percent shares a token with a probability of 0.8, so 16 trees leave one
+    in 10^11 unseen at their roots. Where all its nodes branch three times, they leave one in 5000.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
