@@ -22,10 +22,11 @@ from dqlens.plans import dashboards as D
 from dqlens.plans import history as H
 from dqlens.plans import learn as L
 from dqlens.plans import models as M
+from dqlens.plans import operations as O
 from dqlens.plans import reports as R
 from dqlens.plans.suite import check_suite as _check_suite
 from dqlens.plans.suite import issue_log_rows as _issue_log_rows
-from dqlens.sources.tables import SHOP_SCHEMAS, new_output_dir, read_table, require_schema, table_output_dir
+from dqlens.sources.tables import SHOP_SCHEMAS, new_output_dir, read_table, require_schema, store_table, table_output_dir
 from dqlens.streaming import log_jobs as LJ
 from dqlens.streaming.common import file_stream, run_available
 from dqlens.streaming.payment_checks import read_payment_checks, start_payment_checks
@@ -351,6 +352,14 @@ def gated_build(spark, tables_dir, out_dir=None, as_of=BUILD_AS_OF):
     return B.gated_build(raw, _t(spark, tables_dir, "dq_checks"), out_dir, as_of)
 
 
+def quarantine_build(spark, tables_dir, out_dir=None, as_of=BUILD_AS_OF):
+    """Set aside raw rows that break error-severity checks, and build the marts from the others; the bad rows."""
+
+    out_dir = out_dir or table_output_dir(spark, "quarantine_build", tables_dir)
+    raw = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
+    return B.quarantine_build(raw, _t(spark, tables_dir, "dq_checks"), out_dir, as_of)
+
+
 def issue_log_append(spark, tables_dir, out_dir=None):
     """Append the issue log in one batch to a run_date-partitioned history; the history read back."""
 
@@ -502,3 +511,47 @@ def payment_reconciliation(spark, tables_dir):
 def table_health(spark, tables_dir):
     """Per checked table on the latest day: executions, failures, warnings and score."""
     return H.table_health(_log(spark, tables_dir))
+
+
+def check_error_report(spark, tables_dir):
+    """Errors that broke off check executions, grouped by kind of message."""
+    return O.check_error_report(_log(spark, tables_dir), _t(spark, tables_dir, "dq_check_timings"))
+
+
+def check_runtime_report(spark, tables_dir):
+    """Run time of every check and run per day, ranked."""
+    return O.check_runtime_report(_log(spark, tables_dir), _t(spark, tables_dir, "dq_check_timings"))
+
+
+def column_profile(spark, tables_dir):
+    """Profile of every raw shop column, beside the kinds of checks that it has."""
+    return O.column_profile({name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}, _t(spark, tables_dir, "dq_checks"))
+
+
+def schema_changes(spark, tables_dir):
+    """Columns added, removed or retyped between catalogue snapshots, and new tables."""
+    return O.schema_changes(_t(spark, tables_dir, "dq_column_catalog"))
+
+
+def owner_report(spark, tables_dir, out_dir=None):
+    """Executions, alerts and score per day and owning team; the alerts are stored, partitioned by team."""
+
+    out_dir = out_dir or table_output_dir(spark, "owner_report", tables_dir)
+    log, owners = _log(spark, tables_dir), _t(spark, tables_dir, "dq_check_owners")
+    store_table(O.team_alerts(log, owners), f"{out_dir}/alerts", partition_by=["team"])
+    return O.owner_report(log, owners)
+
+
+def duplicate_impact(spark, tables_dir):
+    """Customers whose figures are inflated by repeated export rows."""
+    return M.duplicate_impact(_shop(spark, tables_dir, "raw_orders"), _shop(spark, tables_dir, "raw_payments"))
+
+
+def issue_incidents(spark, tables_dir):
+    """Tables failing on the latest day, grouped into incidents along their references."""
+    return H.issue_incidents(_t(spark, tables_dir, "dq_checks"), _log(spark, tables_dir))
+
+
+def score_change_drivers(spark, tables_dir):
+    """Points that each check added to the latest overall score or took away."""
+    return H.score_change_drivers(_log(spark, tables_dir))

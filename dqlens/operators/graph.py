@@ -49,3 +49,23 @@ def reachable_pairs(sources: DataFrame, edges: DataFrame, max_hops: int | None =
         frontier = _cut(step)
         reached = _cut(reached.unionByName(frontier))
     return reached.select("source_table", "table_name", F.col("hops").cast("int"))
+
+
+def smallest_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the least node that it is connected with, itself included.
+
+    ``nodes`` has column node; ``edges`` has src and dst, followed both ways. In each step, nodes take
+    the least label around them, so there are as many steps as the longest way between two nodes has.
+    """
+    both = _cut(edges.select("src", "dst").union(edges.select("dst", "src")).where("src <> dst").distinct())
+    labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
+    while True:
+        near = both.join(labels, F.col("dst") == F.col("node")).groupBy("src").agg(F.min("component").alias("near"))
+        stepped = _cut(
+            labels.join(near, F.col("node") == F.col("src"), "left").select(
+                "node", F.least("component", "near").alias("component"), F.col("component").alias("old")
+            )
+        )
+        labels = stepped.select("node", "component")
+        if stepped.where("component <> old").isEmpty():
+            return labels

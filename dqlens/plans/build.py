@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqlens.plans import models as M
-from dqlens.plans.suite import SUITE_COLUMNS, STAMP_COLUMNS, check_suite, issue_log_rows
+from dqlens.plans.suite import SUITE_COLUMNS, STAMP_COLUMNS, check_suite, issue_log_rows, with_failed_checks
 from dqlens.sources.history import append_new_rows, read_history, result_log_append
 from dqlens.sources.tables import SHOP_SCHEMAS, publish_view, require_schema, store_table
 
@@ -89,6 +90,33 @@ def gated_build(
     return checks.sparkSession.createDataFrame(rows, schema)
 
 
+def quarantine_build(
+    raw: dict[str, DataFrame],
+    checks: DataFrame,
+    out_dir: str,
+    as_of: _dt.datetime | str,
+    methods: Sequence[str] = M.DEFAULT_METHODS,
+) -> DataFrame:
+    """Set aside the raw rows that break error-severity checks, and build the marts from the others.
+
+    Under ``out_dir``, ``quarantine/<table>`` holds the bad rows with their ``failed_checks``,
+    ``clean/<table>`` all others, and ``marts`` both marts; a rerun replaces them all. Checks judge the
+    complete raw tables. Returns table_name, id and failed_checks of each bad row.
+    """
+    blocking = (F.coalesce("severity", F.lit("error")) != "warn") & (F.col("check_kind") != "recency")
+    config = [row.asDict() for row in checks.where(F.col("table_name").isin(list(raw)) & blocking).collect()]
+    clean, bad = {}, []
+    for name in raw:
+        judged = with_failed_checks(name, raw, [c for c in config if c["table_name"] == name]).persist()
+        passed = F.size("failed_checks") == 0
+        clean[name] = store_table(judged.where(passed).drop("failed_checks"), f"{out_dir}/clean/{name}")
+        set_aside = store_table(judged.where(~passed), f"{out_dir}/quarantine/{name}")
+        judged.unpersist()
+        bad.append(set_aside.select(F.lit(name).alias("table_name"), "id", "failed_checks"))
+    shop_build(clean, f"{out_dir}/marts", as_of, methods)
+    return reduce(DataFrame.unionByName, bad)
+
+
 def _empty_log(spark) -> DataFrame:
     schema = (
         "test_unique_id string, table_name string, column_name string, check_kind string, severity string, "

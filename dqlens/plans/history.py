@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dqlens.functions.columns import is_failing, pass_ratio, seconds_between, shift, ts_literal
 from dqlens.operators.checks import outcome
 from dqlens.operators.days import day_pair, latest_two_days, one_per_key
-from dqlens.operators.graph import reachable_pairs
+from dqlens.operators.graph import reachable_pairs, smallest_connected
 from dqlens.operators.sequences import current_streaks, state_changes
 from dqlens.plans.reports import coverage_overview, last_two_days_rows
 
@@ -263,3 +263,55 @@ def downstream_impact(checks: DataFrame, log: DataFrame, max_hops: int | None =
         .distinct()
     )
     return reachable_pairs(sources, edges, max_hops=max_hops)
+
+
+def issue_incidents(checks: DataFrame, log: DataFrame) -> DataFrame:
+    """Tables that fail checks on the latest day, grouped along the references between them.
+
+    ``possible_source`` marks a table that refers to no other failing table.
+    """
+    latest, _ = day_pair(log, F.col("run_date"))
+    failing = log.where((F.col("run_date") == latest) & is_failing(_failed())).select(F.col("table_name").alias("node")).distinct()
+    links = (
+        checks.where(F.col("check_kind") == "relationships")
+        .select(F.col("table_name").alias("src"), F.col("parent_table").alias("dst"))
+        .where("src <> dst")
+        .distinct()
+        .join(failing.withColumnRenamed("node", "src"), "src", "left_semi")
+        .join(failing.withColumnRenamed("node", "dst"), "dst", "left_semi")
+    )
+    incidents = smallest_connected(failing, links)
+    sizes = incidents.groupBy("component").agg(F.count("*").alias("tables_in_incident"))
+    children = links.select(F.col("src").alias("node"), F.lit(False).alias("possible_source")).distinct()
+    return incidents.join(sizes, "component").join(children, "node", "left").select(
+        F.col("node").alias("table_name"),
+        F.col("component").alias("incident"),
+        "tables_in_incident",
+        F.coalesce("possible_source", F.lit(True)).alias("possible_source"),
+    )
+
+
+def score_change_drivers(log: DataFrame) -> DataFrame:
+    """Points that each check added to the overall score, or took away, from the previous to the latest day.
+
+    The contributions add up to the change of the score. Empty if either day has no scored execution.
+    """
+    rows = last_two_days_rows(log, ["test_unique_id", "no_of_records", "no_of_records_failed"])
+    loss = F.when(F.col("no_of_records") != 0, 100 * _failed() / F.col("no_of_records"))
+    is_t, is_p = F.col("day_label") == "latest", F.col("day_label") == "previous"
+    per_check = (
+        rows.withColumn("loss", loss)
+        .where("loss IS NOT NULL")
+        .groupBy("test_unique_id")
+        .agg(
+            F.coalesce(F.sum(F.when(is_t, F.col("loss"))), F.lit(0.0)).alias("latest"),
+            F.coalesce(F.sum(F.when(is_p, F.col("loss"))), F.lit(0.0)).alias("previous"),
+            F.count_if(is_t).alias("n_latest"),
+            F.count_if(is_p).alias("n_previous"),
+        )
+    )
+    scored = per_check.agg(F.struct(F.sum("n_latest").alias("latest"), F.sum("n_previous").alias("previous")).alias("n")).scalar()
+    lost = [F.col(day) / scored[day] for day in ("latest", "previous")]
+    return per_check.where((scored["latest"] > 0) & (scored["previous"] > 0)).select(
+        "test_unique_id", lost[0].alias("lost_latest"), lost[1].alias("lost_previous"), (lost[1] - lost[0]).alias("contribution")
+    )

@@ -195,3 +195,26 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame, customers: Da
         paid(F.col("__order").isNull()).alias("on_unknown_orders"),
         F.coalesce(F.sum("missing"), F.lit(0)).cast("long").alias("payments_without_amount"),
     )
+
+
+def duplicate_impact(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Customers whose order count or paid total changes when repeated export rows count once.
+
+    Orders are repeated if id and customer are equal, since a re-sent order may carry another status;
+    payments if all columns are.
+    """
+
+    def figures(raw_orders: DataFrame, raw_payments: DataFrame, suffix: str) -> DataFrame:
+        orders = stg_orders(raw_orders)
+        totals = customer_payments(stg_payments(raw_payments), orders)
+        counts = customer_orders(orders).where("customer_id IS NOT NULL")
+        return counts.join(totals, "customer_id", "left").select(
+            "customer_id", F.col("number_of_orders").alias(f"orders_{suffix}"), F.col("total_amount").alias(f"amount_{suffix}")
+        )
+
+    counted = figures(raw_orders, raw_payments, "counted")
+    once = figures(raw_orders.dropDuplicates(["id", "user_id"]), raw_payments.distinct(), "once")
+    same = (F.col("orders_counted") == F.col("orders_once")) & F.col("amount_counted").eqNullSafe(F.col("amount_once"))
+    return counted.join(once, "customer_id").where(~same).select(
+        "customer_id", "orders_counted", "orders_once", "amount_counted", "amount_once"
+    )

@@ -217,6 +217,37 @@ def check_suite(
     )
 
 
+def with_failed_checks(table: str, tables: dict[str, DataFrame], checks: list[dict]) -> DataFrame:
+    """Rows of ``table`` with ``failed_checks``: the ids, in order, of the given checks that count the row as failed.
+
+    Every row stays, with all its columns. Recency checks judge a table, not rows, so they mark none.
+    """
+    df = tables[table]
+    columns = df.columns
+    marks = []
+    for i, chk in enumerate(sorted(checks, key=lambda c: c["test_unique_id"])):
+        kind, column, mark = chk["check_kind"], chk["column_name"], f"__mark{i}"
+        if kind == "not_null":
+            df = df.withColumn(mark, F.col(column).isNull())
+        elif kind == "expression":
+            df = df.withColumn(mark, F.expr(chk["predicate"]))
+        elif kind == "accepted_values":
+            df = df.withColumn(mark, outside_accepted(F.col(column), chk["accepted_values"] or []))
+        elif kind == "unique":
+            counts = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(F.count("*").alias("__n"))
+            repeated = counts.where("__n > 1").select("__key", F.lit(True).alias(mark))
+            df = df.join(repeated, F.col(column) == F.col("__key"), "left").drop("__key")
+        elif kind == "relationships" and chk["parent_table"] in tables:
+            parents = tables[chk["parent_table"]].select(F.col(chk["parent_column"]).alias("__key")).distinct()
+            df = df.join(parents, F.col(column) == F.col("__key"), "left")
+            df = df.withColumn(mark, F.col(column).isNotNull() & F.col("__key").isNull()).drop("__key")
+        else:
+            continue
+        marks.append(F.when(F.col(mark), F.lit(chk["test_unique_id"])))
+    failed = F.array_compact(F.array(*marks)) if marks else F.array()
+    return df.select(*columns, failed.cast("array<string>").alias("failed_checks"))
+
+
 def log_id_for(run_id: Column, check_id: Column) -> Column:
     """Stable text id of one check execution: the same run and check always give the same id."""
     return F.sha2(F.concat_ws("\u001f", run_id, check_id), 256)
