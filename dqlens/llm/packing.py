@@ -96,5 +96,6 @@ def packed_sequences(
         rows["sequence"] = [int(key[0]) << 32 | b for b in bins]
         return rows[["id", *[f for f, _ in fields]]]
 
-    group = F.pmod(F.xxhash64("id", "start"), F.lit(groups))
-    return pieces.groupBy(group.alias("group")).applyInPandas(pack, schema)
+    # As many partitions as groups: left to itself, Spark would merge such small rows into one task.
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("id", "start"), F.lit(groups))).repartition(groups, "group")
+    return dealt.groupBy("group").applyInPandas(pack, schema)
