@@ -13,7 +13,8 @@ The links are found without comparing all pairs:
    In a node, classes are first compared with a pivot. Confirmed links join them into components,
    so a large group of copies costs a few comparisons a copy, not one a pair.
 4. Nodes whose classes are still in several components go on. One with too many classes branches
-   again, on the next token. Similar classes that part there still meet in other trees.
+   again, in two ways, each with tokens that nothing else uses. Similar classes that part in one
+   still meet in the other or in other trees.
    Then the full sets of a node's likely pairs meet in one task, which compares them all.
 
 A comparison counts the common runs of both full sets. Tokens only choose what is compared.
@@ -33,6 +34,8 @@ from dqlens.llm.components import connected_components
 from dqlens.llm.storage import Workspace
 from dqlens.llm.text import blocks, mixed, text_bytes, word_runs, words
 
+# A node that is too large branches in so many ways.
+WAYS = 2
 # So many hash functions leave two bits each of their smallest value, in pairs of columns.
 SKETCHES = 128
 SKETCH = ("low_1", "high_1", "low_2", "high_2")
@@ -43,7 +46,6 @@ BLOCK_CLASSES = 1000
 _RUNS_TOGETHER = 4096
 # Rounds in which every class is compared with one other of its node.
 PIVOTS = 3
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def distinct_runs(runs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +54,10 @@ def distinct_runs(runs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
 
 
-def _set_batches(width: int, trees: int):
-    """Per text: the size of its set, two hashes that name the set, tokens and a sketch."""
+def _set_batches(width: int, count: int):
+    """Per text: the size of its set, two hashes that name the set, ``count`` tokens and a sketch."""
+    factors = np.random.default_rng(11).integers(0, 1 << 63, max(SKETCHES, count), dtype=np.uint64)
+    factors = factors * np.uint64(2) + np.uint64(1)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,19 +70,20 @@ def _set_batches(width: int, trees: int):
                 full = np.flatnonzero(sizes)
                 at = bounds[:-1][full]
                 names = np.zeros((2, last - first), np.uint64)
-                tokens = np.zeros((last - first, trees), np.int32)
+                tokens = np.zeros((last - first, count), np.int32)
                 bits = np.zeros((2, last - first, SKETCHES), np.uint8)
                 if len(full):
                     names[0, full] = np.add.reduceat(mixed(runs), at)
                     names[1, full] = np.add.reduceat(mixed(runs + np.uint64(1)), at)
                     scaled = np.empty_like(runs)
-                    for k, factor in enumerate(_FACTORS):
+                    for k, factor in enumerate(factors):
                         np.multiply(runs, factor, out=scaled)
                         least = np.minimum.reduceat(scaled, at)
                         least = mixed(least)
-                        bits[0, full, k] = least & np.uint64(1)
-                        bits[1, full, k] = (least >> np.uint64(1)) & np.uint64(1)
-                        if k < trees:
+                        if k < SKETCHES:
+                            bits[0, full, k] = least & np.uint64(1)
+                            bits[1, full, k] = (least >> np.uint64(1)) & np.uint64(1)
+                        if k < count:
                             tokens[full, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 sketch = np.packbits(bits, axis=2).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -88,7 +93,7 @@ def _set_batches(width: int, trees: int):
                         pa.array(names[0].view(np.int64)),
                         pa.array(names[1].view(np.int64)),
                         pa.ListArray.from_arrays(
-                            pa.array(np.arange(0, tokens.size + 1, trees, dtype=np.int32)), pa.array(tokens.ravel())
+                            pa.array(np.arange(0, tokens.size + 1, count, dtype=np.int32)), pa.array(tokens.ravel())
                         ),
                         *[pa.array(sketch[k, :, half].copy()) for half in range(2) for k in range(2)],
                     ],
@@ -176,13 +181,16 @@ def _link_batches(percent: int):
 def _roots(classes: DataFrame, trees: int) -> DataFrame:
     """The first node of each tree for each class, where two or more meet."""
     paths = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda k: F.xxhash64(k, F.get("tokens", k)))
-    members = classes.select("id", F.explode(paths).alias("node"))
+    members = classes.select("id", F.posexplode(paths).alias("tree", "node"))
     shared = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
     return members.join(shared, "node")
 
 
-def _leaves(members: DataFrame, trees: int, node_size: int, depth: int, work: Workspace) -> DataFrame:
-    """``members`` with nodes of more than ``node_size`` classes branched again, ``depth`` times at most."""
+def _leaves(members: DataFrame, node_size: int, depth: int, work: Workspace) -> DataFrame:
+    """``members`` with nodes of more than ``node_size`` classes branched again, ``depth`` times at most.
+
+    ``path`` holds the tokens that a class follows in its tree, ``depth`` for each way.
+    """
     done = None
     for level in range(depth + 1):
         sizes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
@@ -192,9 +200,10 @@ def _leaves(members: DataFrame, trees: int, node_size: int, depth: int, work: Wo
         large = shared.where(F.col("n") > node_size).drop("n")
         if level == depth or large.isEmpty():
             return done
-        # The node's path selects the token that its classes follow.
-        chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(trees)).cast("int")
-        members = large.withColumn("node", F.xxhash64("node", chosen, F.get("tokens", chosen)))
+        if level == 0:
+            ways = [F.slice("path", 1 + way * depth, depth) for way in range(WAYS)]
+            large = large.withColumn("path", F.explode(F.array(*ways)))
+        members = large.withColumn("node", F.xxhash64("node", F.get("path", F.lit(level))))
 
 
 def near_duplicates(
@@ -219,16 +228,18 @@ def near_duplicates(
     component is NULL. Other columns of ``docs`` are ignored.
 
     A pair at a threshold of 80 percent shares a token with a probability of 0.8, so 16 trees leave one
-    in 10^11 unseen at their roots. Where all its nodes branch three times, they leave one in 5000.
+    in 10^11 unseen at their roots. Where all its nodes branch three times, they leave one in 3 million.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
+    # A root for each tree, then the tokens of all its ways.
+    branches = WAYS * depth
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_field = T.StructField("id", texts.schema["id"].dataType)
     long, ints = T.LongType(), T.ArrayType(T.IntegerType())
     fields = [("size", long), ("name_1", long), ("name_2", long), ("tokens", ints), *[(c, long) for c in SKETCH]]
     sets = work.keep(
-        texts.mapInArrow(_set_batches(width, trees), T.StructType([id_field, *[T.StructField(*f) for f in fields]]))
+        texts.mapInArrow(_set_batches(width, trees * (1 + branches)), T.StructType([id_field, *[T.StructField(*f) for f in fields]]))
     )
     classes = work.keep(
         sets.where("size > 0 AND id IS NOT NULL")
@@ -281,7 +292,9 @@ def near_duplicates(
         nodes = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         return work.keep(rows.join(nodes.where("low < high").select("node"), "node"))
 
-    members = work.keep(_roots(classes, trees).join(classes.select("id", "size", F.col("id").alias("component"), "tokens", *SKETCH), "id"))
+    path = F.slice("tokens", trees + 1 + F.col("tree") * branches, branches).alias("path")
+    members = _roots(classes, trees).join(classes.select("id", "size", F.col("id").alias("component"), "tokens", *SKETCH), "id")
+    members = work.keep(members.select("id", "node", "size", "component", path, *SKETCH))
     links = spark.createDataFrame([], T.StructType([T.StructField(c, id_field.dataType) for c in ("a", "b")]))
     components = links.toDF("node", "component")
     for number in range(PIVOTS):
@@ -295,7 +308,7 @@ def near_duplicates(
         members = apart(members, components)
 
     # Of the nodes that are left, only classes with a likely partner are compared, on their full sets.
-    leaves = _leaves(members, trees, node_size, depth, work)
+    leaves = _leaves(members, node_size, depth, work)
     partnered = leaves.alias("m").join(leaves.alias("p"), (F.col("m.node") == F.col("p.node")) & likely("m", "p"), "left_semi")
     partnered = work.keep(partnered.select("node", "id"))
     blocks_of = partnered.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))

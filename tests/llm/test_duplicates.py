@@ -64,6 +64,17 @@ def test_components_match_all_pairs(docs, texts, monkeypatch, block):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_links_in_large_groups_are_found(spark, monkeypatch):
+    # All texts share 80 words, and each pair one more: pairs are 0.802 alike, other texts 0.784.
+    monkeypatch.setattr(N, "PIVOTS", 0)
+    sets = [{*range(80), f"p{i // 2}", *(f"o{i}.{k}" for k in range(10))} for i in range(1000)]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert all((alike(a, b) >= 0.8) == (a // 2 == b // 2) for a in range(1000) for b in range(a))
+    docs = spark.createDataFrame([(i, " ".join(map(str, s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    got = N.near_duplicates(docs, width=1, node_size=2).collect()
+    assert [r.id for r in got if r.component_id != r.id // 2 * 2] == []
+
+
 def test_near_duplicates_of_odd_tables(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, None)]
     got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
