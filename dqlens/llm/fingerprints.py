@@ -5,9 +5,11 @@ occurs. A fingerprint holds many samples. Each sample picks one term and a level
 two documents pick the same with a probability equal to their generalised Jaccard similarity: the
 sum of the smaller weights over the sum of the larger ones.
 
-For one sample, every term has two gamma variates r and c and a uniform one b. With weight w, its
-level is t = floor(ln w / r + b), and the term with the smallest c * exp(-r * (t - b + 1)) wins. The
-variates come from a table, at a place that term and sample decide, so every task draws the same.
+For one sample, every term has exponential variates e, f and h, drawn from a hash of term and
+sample, so every task draws the same. With weight w, its level is t = floor((ln w + h) / (g + h)),
+where g = ln(1 + f / e), and the term with the smallest e * exp(-(g + h) * t) wins. This is the usual
+sampling by two gamma variates and a uniform one: e + f and g + h are the gamma variates, and
+h / (g + h) is the uniform one. A term that occurs once has level 0, so its hash alone decides.
 """
 
 from __future__ import annotations
@@ -21,22 +23,21 @@ from dqlens.llm.text import blocks, mixed, text_bytes, word_runs, words
 
 SAMPLES = 128
 TERM_WORDS = 2
-_TABLE_BITS = 16
-_rng = np.random.default_rng(5)
-_R, _C = _rng.gamma(2.0, 1.0, (2, 1 << _TABLE_BITS))
-_B = _rng.random(1 << _TABLE_BITS)
-_FACTORS = _rng.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A value is a probability in the upper 48 bits and the sample's name in the lower 16.
+_NAME = np.uint64(0xFFFF)
 
 
-def _ordered(values: np.ndarray) -> np.ndarray:
-    """Floats as integers of 32 bits in the same order, in the upper half of 64."""
-    bits = values.astype(np.float32).view(np.uint32)
-    bits = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
-    return bits.astype(np.uint64) << np.uint64(32)
-
-
-# ln(c) - r * (t - b + 1) where w = 1, so t = 0: most terms occur once.
-_ONCE = _ordered(np.log(_C) - _R * (1 - _B))
+def _leveled(drawn: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level and value of terms by their hashes; at level 0, the value is the hash itself."""
+    more = mixed(drawn)
+    e = -np.log1p(-((drawn >> np.uint64(16)) + 0.5) * 2.0**-48)
+    f = -np.log(((more >> np.uint64(32)) + 0.5) * 2.0**-32)
+    h = -np.log(((more & np.uint64(0xFFFFFFFF)) + 0.5) * 2.0**-32)
+    r = np.log(1 + f / e) + h
+    level = np.floor((log_weight + h) / r)
+    value = (-np.expm1(-e * np.exp(-r * level)) * 2.0**48).astype(np.uint64) << np.uint64(16)
+    return level.astype(np.int64), np.where(level == 0, drawn, value)
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,17 +56,16 @@ def sampled(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     out = np.full((len(offsets) - 1, SAMPLES), 0xFFFF, np.uint16)
     if not len(full):
         return out
-    names = mixed(terms) >> np.uint64(32)
+    names = mixed(terms) >> np.uint64(48)
     often = np.flatnonzero(weights > 1)
     log_weight = np.log(weights[often])
     for k, factor in enumerate(_FACTORS):
-        place = ((terms * factor) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-        value = _ONCE[place] | names
-        r, b = _R[place[often]], _B[place[often]]
-        level = np.floor(log_weight / r + b)
-        name = mixed(names[often] * np.uint64(31) + level.astype(np.int64).view(np.uint64)) >> np.uint64(32)
-        name = np.where(level == 0, names[often], name)
-        value[often] = _ordered(np.log(_C[place[often]]) - r * (level - b + 1)) | name
+        value = terms * factor
+        level, value[often] = _leveled(value[often], log_weight)
+        value &= ~_NAME
+        value |= names
+        name = mixed(names[often] * np.uint64(31) + level.view(np.uint64)) >> np.uint64(48)
+        value[often] = np.where(level == 0, value[often], value[often] & ~_NAME | name)
         out[full, k] = np.minimum.reduceat(value, bounds[:-1][full]).astype(np.uint16)
     return out
 
