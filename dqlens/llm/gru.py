@@ -84,7 +84,8 @@ class Adam:
         self.count += 1
         length = float(np.sqrt(sum(float((s**2).sum()) for s in slopes.values())))
         clip = min(1.0, 1.0 / max(length, 1e-9))
-        rate = self.rate * scale * np.sqrt(1 - 0.999**self.count) / (1 - 0.9**self.count)
+        # A plain float, so that arrays of 32 bits stay so.
+        rate = float(self.rate * scale * (1 - 0.999**self.count) ** 0.5 / (1 - 0.9**self.count))
         for k, slope in slopes.items():
             self.mean[k] += 0.1 * (clip * slope - self.mean[k])
             self.square[k] += 0.001 * ((clip * slope) ** 2 - self.square[k])

@@ -5,6 +5,10 @@ class of the next word, then the word within its class. Training cuts documents
 for backpropagation and carries the state from one to the next. Scoring carries it through the
 whole document.
 
+Every training document is read to its end. In each of several rounds, learners in tasks of their
+own go on from the same model, each with its own share of the texts, and the mean of their models
+starts the next round. A small corpus has one learner, which reads it several times.
+
 The model names the most frequent words. For all others it predicts "another word", and the word's
 share among these comes from its count in the corpus. Counts cover every training document. The
 counts of common words are few and go to all tasks; those of rare words, nearly all of the
@@ -14,6 +18,7 @@ vocabulary, are joined to the documents' rare words by a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,7 @@ from pyspark.sql import types as T
 
 from dqlens.llm.gru import Adam, Runner, backward, forward, summed_rows
 from dqlens.llm.storage import Workspace
-from dqlens.llm.text import blocks, text_bytes, words
+from dqlens.llm.text import blocks, mixed, text_bytes, words
 
 STATE = 32
 CLASSES = 64
@@ -34,6 +39,16 @@ END_HASH = np.uint64(0xE4D)
 SMOOTHING = 0.1
 # Counts of at most so many words are sent to all executors, 16 bytes each.
 COMMON_WORDS = 200_000
+# A learner takes at least so many steps, each over a window of so many symbols in all streams.
+STEPS, STREAMS, WINDOW = 1200, 64, 24
+# Where there are several learners, their models are averaged so often.
+ROUNDS = 10
+# Symbols that a learner reads in a round grow with the root of the corpus, as the learners do.
+SHARE = 250_000
+# Longer texts are dealt to learners in pieces of so many symbols.
+PIECE = 16_384
+# A model is averaged in so many parts.
+PARTS = 32
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +92,10 @@ class CommonWords:
         return np.where(there, self.symbols[at], OTHER), np.where(there, self.counts[at], 0)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
 
 def _segments(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -107,16 +123,12 @@ def log_likelihoods(model: dict[str, np.ndarray], states: np.ndarray, targets: n
     return out
 
 
-def train(symbols: np.ndarray, steps: int = 1200, streams: int = 64, window: int = 24, seed: int = 2) -> dict[str, np.ndarray]:
-    """The model's arrays, learned from one long run of documents.
-
-    The run is cut into ``streams`` parts that are read side by side, ``window`` symbols at a time.
-    Slopes don't go back beyond a window, but the state goes on into the next.
-    """
+def untrained(counts: np.ndarray, seed: int = 2) -> Adam:
+    """A model that knows how often each symbol occurs, and its optimiser."""
     rng = np.random.default_rng(seed)
     size = CLASSES * PER_CLASS
     small = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
-    counts = np.bincount(symbols, minlength=size).reshape(CLASSES, PER_CLASS) + 0.1
+    counts = counts.reshape(CLASSES, PER_CLASS) + 0.1
     model = {
         "in": small(size, 3 * STATE),
         "own": small(STATE, 3 * STATE),
@@ -125,39 +137,133 @@ def train(symbols: np.ndarray, steps: int = 1200, streams: int = 64, window: int
         "word": small(CLASSES, STATE, PER_CLASS),
         "word_bias": np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
     }
-    length = (len(symbols) - 1) // streams
-    if length < 2:
+    return Adam(model, 0.005)
+
+
+def train(symbols: np.ndarray, steps: int = STEPS, adam: Adam | None = None, done: float = 0.0, part: float = 1.0) -> dict[str, np.ndarray]:
+    """The model's arrays, learned from one long run of documents.
+
+    The run is cut into streams that are read side by side, a window at a time. Slopes don't go back
+    beyond a window, but the state goes on into the next. ``adam`` holds a model to go on from, of
+    whose training a share ``done`` is over and a ``part`` comes now.
+    """
+    size = CLASSES * PER_CLASS
+    adam = adam or untrained(np.bincount(symbols, minlength=size))
+    model = adam.model
+    if len(symbols) < 2:
         return model
-    reads = symbols[: streams * length].reshape(streams, length).T
-    expected = symbols[1 : streams * length + 1].reshape(streams, length).T
-    window = min(window, length)
-    adam, at, state = Adam(model, 0.005), 0, np.zeros((streams, STATE), np.float32)
+    # The last stream is filled up from the start of the run.
+    length = -(-(len(symbols) - 1) // STREAMS)
+    symbols = np.resize(symbols, STREAMS * length + 1)
+    reads, expected = symbols[:-1].reshape(STREAMS, length).T, symbols[1:].reshape(STREAMS, length).T
+    at, state = 0, np.zeros((STREAMS, STATE), np.float32)
     for i in range(steps):
-        if at + window > length:
+        if at >= length:
             at, state = 0, np.zeros_like(state)
-        x, y = reads[at : at + window], expected[at : at + window].ravel()
-        at += window
+        x, y = reads[at : at + WINDOW], expected[at : at + WINDOW].ravel()
+        at += WINDOW
         states, seen = forward(model["in"][x], state, model["own"])
         state, flat = states[-1], states.reshape(-1, STATE)
         groups, places = y // PER_CLASS, y % PER_CLASS
-        p = np.exp(_log_softmax(flat @ model["class"] + model["class_bias"]))
+        p = _softmax(flat @ model["class"] + model["class_bias"])
         p[np.arange(len(y)), groups] -= 1
         p /= len(y)
         back = p @ model["class"].T
         slopes = {"class": flat.T @ p, "class_bias": p.sum(axis=0)}
         slopes |= {k: np.zeros_like(model[k]) for k in ("word", "word_bias")}
         for group, own in _segments(groups):
-            q = np.exp(_log_softmax(flat[own] @ model["word"][group] + model["word_bias"][group]))
+            q = _softmax(flat[own] @ model["word"][group] + model["word_bias"][group])
             q[np.arange(len(own)), places[own]] -= 1
             q /= len(y)
             slopes["word"][group], slopes["word_bias"][group] = flat[own].T @ q, q.sum(axis=0)
             back[own] += q @ model["word"][group].T
         by_input, slopes["own"] = backward(back.reshape(states.shape), seen, model["own"])
         slopes["in"] = summed_rows(by_input.reshape(-1, 3 * STATE), x.ravel(), size)
-        adam.update(slopes, scale=1 - 0.9 * i / steps)
+        adam.update(slopes, scale=1 - 0.9 * (done + part * i / steps))
     return model
 
 
+def _piece_batches(common: CommonWords, learners: int, rounds: int):
+    """The symbols of all texts in pieces, each with the round and the learner that read it."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, offsets = _tokens(batch.column(1))
+            symbols = common.look_up(tokens)[0].astype(np.int16)
+            pieces = -(-np.diff(offsets) // PIECE)
+            number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts = np.repeat(offsets[:-1], pieces) + number * PIECE
+            key = mixed(np.repeat(batch.column(0).to_numpy().view(np.uint64), pieces) + number.astype(np.uint64))
+            place = (key % np.uint64(learners * rounds)).astype(np.int32)
+            texts = [part.tobytes() for part in np.split(symbols, starts[1:])] if len(starts) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place // learners), pa.array(place % learners), pa.array(key.view(np.int64)), pa.array(texts, pa.binary())],
+                names=["round", "learner", "key", "symbols"],
+            )
+
+    return convert
+
+
+def _arrays(adam: Adam) -> list[np.ndarray]:
+    return [array for group in (adam.model, adam.mean, adam.square) for array in group.values()]
+
+
+def _learner(adam: Adam, number: int, rounds: int):
+    """Trains a copy of the model on one learner's texts of a round; returns it in parts."""
+
+    def learn(rows: pa.Table) -> pa.Table:
+        own = deepcopy(adam)
+        texts = rows.sort_by([("key", "ascending"), ("symbols", "ascending")])["symbols"].to_pylist()
+        symbols = np.frombuffer(b"".join([np.int16(END).tobytes(), *texts]), np.int16).astype(np.int32)
+        steps = max(STEPS // rounds, -(-len(symbols) // (STREAMS * WINDOW)))
+        train(symbols, steps, own, number / rounds, 1 / rounds)
+        parts = np.array_split(np.concatenate([a.ravel() for a in _arrays(own)]).astype(np.float32), PARTS)
+        return pa.table(
+            {
+                "part": pa.array(range(PARTS), pa.int32()),
+                "n": pa.array([len(symbols)] * PARTS, pa.int64()),
+                "steps": pa.array([own.count] * PARTS, pa.int64()),
+                "data": pa.array([p.tobytes() for p in parts], pa.binary()),
+            }
+        )
+
+    return learn
+
+
+def _mean_part(rows: pa.Table) -> pa.Table:
+    """The mean of one part of all learners' models, by the symbols that they read."""
+    total, n = 0.0, rows["n"].to_numpy()
+    for data, share in zip(rows["data"], n / n.sum()):
+        total = total + share * np.frombuffer(data.as_py(), np.float32)
+    mean = pa.array([total.astype(np.float32).tobytes()], pa.binary())
+    return pa.table({"part": rows["part"][:1], "steps": pa.array([max(rows["steps"].to_pylist())], pa.int64()), "data": mean})
+
+
+def trained(texts: DataFrame, common: CommonWords, total: int, work: Workspace) -> dict[str, np.ndarray]:
+    """The model's arrays, learned from all ``texts``, which have ``total`` tokens."""
+    learners = max(1, int(min(total / (STEPS * STREAMS * WINDOW), (total / SHARE) ** 0.5)))
+    rounds = 1 if learners == 1 else ROUNDS
+    counts = np.bincount(common.symbols, common.counts, minlength=CLASSES * PER_CLASS)
+    counts[OTHER] += total - common.counts.sum()
+    adam = untrained(counts)
+    pieces = texts.select(F.xxhash64("id", "text").alias("key"), "text").mapInArrow(
+        _piece_batches(common, learners, rounds), "round int, learner int, key long, symbols binary"
+    )
+    pieces = work.keep(pieces.sortWithinPartitions("round"))
+    for number in range(rounds):
+        # As many partitions as learners: left to itself, Spark would merge them into one task.
+        dealt = pieces.where(F.col("round") == number).repartition(learners, "learner")
+        models = dealt.groupBy("learner").applyInArrow(_learner(adam, number, rounds), "part int, n long, steps long, data binary")
+        rows = models.groupBy("part").applyInArrow(_mean_part, "part int, steps long, data binary").toArrow().sort_by("part")
+        if len(rows):
+            flat, at = np.frombuffer(b"".join(rows["data"].to_pylist()), np.float32), 0
+            for array in _arrays(adam):
+                array[...] = flat[at : at + array.size].reshape(array.shape)
+                at += array.size
+            adam.count = max(rows["steps"].to_pylist())
+    return adam.model
+
+
 def document_scores(model: dict[str, np.ndarray], symbols: np.ndarray, offsets: np.ndarray, together: int = 1 << 15) -> np.ndarray:
     """Natural log-likelihood of each document: all are read side by side, each to its end."""
     lengths = np.diff(offsets)
@@ -233,8 +339,6 @@ def scored_texts(
     training: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    model_documents: int = 2000,
-    model_characters: int = 20_000,
 ) -> DataFrame:
     """Per document: ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -243,8 +347,7 @@ def scored_texts(
     count c, all N tokens and V distinct ones of the training rows. ``score`` is the model's log10
     probability of the whole text. ``n_known`` counts tokens with c > 0.
 
-    The network itself learns from a bounded sample: about ``model_documents`` training rows, up to
-    ``model_characters`` of each. A NULL or empty text is an end alone. If rows share an id, each gets
+    The network learns from all of these rows too. A NULL or empty text is an end alone. If rows share an id, each gets
     the mean of what their rare words add; for repeated rows that is their own. Other columns are
     ignored.
     """
@@ -267,12 +370,7 @@ def scored_texts(
     rows = counts.where(power >= lowest).toArrow()
     common = CommonWords(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy())
 
-    share = F.pmod(F.xxhash64("id", F.lit("model")), F.lit(1_000_000))
-    documents = int(counts.where(F.col("word") == int(END_HASH)).agg(F.sum("n")).first()[0] or 0)
-    sample = learned.where(share < int(1_000_000 * model_documents / max(1, documents)) + 1)
-    sample = sample.select("id", F.substring("text", 1, model_characters).alias("text")).toArrow().sort_by("id")
-    tokens = _tokens(sample["text"].combine_chunks())[0]
-    model = train(common.look_up(np.append(END_HASH, tokens))[0])
+    model = trained(learned, common, int(total), work)
 
     fields = [("n_tokens", "long"), ("n_common", "long"), ("n_other", "long")]
     fields += [(c, "double") for c in ("log_common", "log_other", "log_model")]

@@ -80,6 +80,17 @@ def test_model_beats_word_counts_on_held_out_documents(spark):
     assert np.mean([r.score > r.base_score for r in held_out]) > 0.9
 
 
+def test_model_learns_from_the_ends_of_long_texts(spark, monkeypatch):
+    # Two learners in two rounds; only the ends of the texts, which are made up, alternate two words.
+    for name, value in {"STEPS": 100, "ROUNDS": 2, "SHARE": 40_000, "PIECE": 1000}.items():
+        monkeypatch.setattr(L, name, value)
+    rng = random.Random(3)
+    start = lambda: " ".join(rng.choices(["left", "right"], k=5000))
+    rows = [(i, start() + " left right" * 5000) for i in range(24)] + [(99, "left right " * 200)]
+    got = L.scored_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 99).where("id = 99").first()
+    assert got.score > 0.8 * got.base_score
+
+
 def test_scores_do_not_depend_on_company():
     rng = np.random.default_rng(2)
     symbols = rng.integers(0, 500, 400).astype(np.int32)
