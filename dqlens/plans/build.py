@@ -99,20 +99,20 @@ def quarantine_build(
 ) -> DataFrame:
     """Set aside the raw rows that break error-severity checks, and build the marts from the others.
 
-    Under ``out_dir``, ``quarantine/<table>`` holds the bad rows with their ``failed_checks``,
-    ``clean/<table>`` all others, and ``marts`` both marts; a rerun replaces them all. Checks judge the
-    complete raw tables. Returns table_name, id and failed_checks of each bad row.
+    Under ``out_dir``, ``raw/<table>`` holds every raw row with its ``failed_checks``, partitioned by
+    whether it is ``quarantined``, and ``marts`` both marts, built from the rows that aren't; a rerun
+    replaces them all. Checks judge the complete raw tables. Returns table_name, id and failed_checks
+    of each bad row.
     """
     blocking = (F.coalesce("severity", F.lit("error")) != "warn") & (F.col("check_kind") != "recency")
     config = [row.asDict() for row in checks.where(F.col("table_name").isin(list(raw)) & blocking).collect()]
     clean, bad = {}, []
     for name in raw:
-        judged = with_failed_checks(name, raw, [c for c in config if c["table_name"] == name]).persist()
-        passed = F.size("failed_checks") == 0
-        clean[name] = store_table(judged.where(passed).drop("failed_checks"), f"{out_dir}/clean/{name}")
-        set_aside = store_table(judged.where(~passed), f"{out_dir}/quarantine/{name}")
-        judged.unpersist()
-        bad.append(set_aside.select(F.lit(name).alias("table_name"), "id", "failed_checks"))
+        judged = with_failed_checks(name, raw, [c for c in config if c["table_name"] == name])
+        judged = judged.withColumn("quarantined", F.size("failed_checks") > 0)
+        stored = store_table(judged, f"{out_dir}/raw/{name}", partition_by=["quarantined"])
+        clean[name] = stored.where(~F.col("quarantined")).select(*raw[name].columns)
+        bad.append(stored.where("quarantined").select(F.lit(name).alias("table_name"), "id", "failed_checks"))
     shop_build(clean, f"{out_dir}/marts", as_of, methods)
     return reduce(DataFrame.unionByName, bad)
 
@@ -121,7 +121,7 @@ def _empty_log(spark) -> DataFrame:
     schema = (
         "test_unique_id string, table_name string, column_name string, check_kind string, severity string, "
         "kpi_category string, dq_issue_type string, violations bigint, no_of_records bigint, "
-        "no_of_records_failed bigint, outcome string, log_id string, run_id string, run_date date, "
+        "no_of_records_failed bigint, outcome string, log_id bigint, run_id string, run_date date, "
         "check_timestamp timestamp_ntz"
     )
     return spark.createDataFrame([], schema)

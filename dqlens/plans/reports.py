@@ -386,15 +386,29 @@ def today_issues(log: DataFrame) -> DataFrame:
     )
 
 
+def _first_day_of_newest(rows: DataFrame, n: int) -> Column:
+    """Scalar subquery: a day from which on ``rows`` hold at least ``n`` log_ids; a day before all rows if they hold fewer.
+
+    Ids are dealt into numbered slots. The slots that a day fills are at most as many as its ids, however
+    often a row is repeated. So only a bounded number of slots for each day travels, and no ids.
+    """
+    slots = rows.select("run_date", F.pmod("log_id", F.lit(max(1024, 4 * n))).alias("__slot")).distinct()
+    by_day = slots.groupBy("run_date").agg(F.count("*").alias("__ids"))
+    newer = Window.orderBy(F.desc("run_date"))
+    enough = by_day.withColumn("__ids", F.sum("__ids").over(newer)).where(F.col("__ids") >= n)
+    return enough.agg(F.coalesce(F.max("run_date"), F.lit("0001-01-01").cast("date"))).scalar()
+
+
 def recent_logs(log: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest executions that checked a non-empty relation, newest first.
 
-    Ties in check_timestamp put the higher log_id first, and copies of a row count once. The
-    newest ``n`` pairs of time and log_id are found from narrow rows, each task passing on its own
-    newest ``n``; only then are the whole rows fetched.
+    Ties in check_timestamp put the higher log_id first, and copies of a row count once. Only the newest
+    days that hold ``n`` executions are read. There, the newest ``n`` pairs of time and log_id are found
+    from narrow rows, each task passing on its own newest ``n``; only then are the whole rows fetched.
     """
     order = [F.desc("check_timestamp"), F.desc("log_id")]
     rows = log.where(_records() != 0)
+    rows = rows.where(F.col("run_date") >= _first_day_of_newest(rows, n))
     newest = rows.select(F.col("check_timestamp").alias("__t"), F.col("log_id").alias("__i")).distinct()
     newest = newest.orderBy(F.desc("__t"), F.desc("__i")).limit(n)
     same = F.col("check_timestamp").eqNullSafe(F.col("__t")) & F.col("log_id").eqNullSafe(F.col("__i"))

@@ -217,6 +217,16 @@ def check_suite(
     )
 
 
+def _marked(df: DataFrame, column: str, bad_keys: DataFrame, mark: str) -> DataFrame:
+    """``df`` with ``mark``, true where ``column`` holds one of the distinct ``bad_keys``.
+
+    The keys are found from key columns alone and are mostly few, so that Spark can broadcast them
+    to the rows instead of shuffling whole rows by a key that may be hot or missing.
+    """
+    keys = bad_keys.select("__key", F.lit(True).alias(mark))
+    return df.join(keys, F.col(column) == F.col("__key"), "left").drop("__key")
+
+
 def with_failed_checks(table: str, tables: dict[str, DataFrame], checks: list[dict]) -> DataFrame:
     """Rows of ``table`` with ``failed_checks``: the ids, in order, of the given checks that count the row as failed.
 
@@ -235,12 +245,11 @@ def with_failed_checks(table: str, tables: dict[str, DataFrame], checks: list[di
             df = df.withColumn(mark, outside_accepted(F.col(column), chk["accepted_values"] or []))
         elif kind == "unique":
             counts = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(F.count("*").alias("__n"))
-            repeated = counts.where("__n > 1").select("__key", F.lit(True).alias(mark))
-            df = df.join(repeated, F.col(column) == F.col("__key"), "left").drop("__key")
+            df = _marked(df, column, counts.where("__n > 1").select("__key"), mark)
         elif kind == "relationships" and chk["parent_table"] in tables:
-            parents = tables[chk["parent_table"]].select(F.col(chk["parent_column"]).alias("__key")).distinct()
-            df = df.join(parents, F.col(column) == F.col("__key"), "left")
-            df = df.withColumn(mark, F.col(column).isNotNull() & F.col("__key").isNull()).drop("__key")
+            parents = tables[chk["parent_table"]].select(F.col(chk["parent_column"]).alias("__key"))
+            children = tables[table].select(F.col(column).alias("__key")).where("__key IS NOT NULL").distinct()
+            df = _marked(df, column, children.join(parents, "__key", "left_anti"), mark)
         else:
             continue
         marks.append(F.when(F.col(mark), F.lit(chk["test_unique_id"])))
@@ -248,9 +257,18 @@ def with_failed_checks(table: str, tables: dict[str, DataFrame], checks: list[di
     return df.select(*columns, failed.cast("array<string>").alias("failed_checks"))
 
 
-def log_id_for(run_id: Column, check_id: Column) -> Column:
-    """Stable text id of one check execution: the same run and check always give the same id."""
-    return F.sha2(F.concat_ws("\u001f", run_id, check_id), 256)
+# An execution's log_id holds its day above so many bits, and below them a hash of its run and check.
+_HASH_BITS = 46
+
+
+def log_id_for(run_date: Column, run_id: Column, check_id: Column) -> Column:
+    """Stable 64-bit id of one check execution: the same day, run and check always give the same id.
+
+    Executions of different days never share an id. Two of the same day do with a probability of
+    1 in 2^46; appending to the history refuses such a pair (see ``append_new_rows``).
+    """
+    day = F.shiftleft(F.unix_date(run_date).cast("long"), _HASH_BITS)
+    return day.bitwiseOR(F.xxhash64(run_id, check_id).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
 
 
 def issue_log_rows(results: DataFrame, run_id: str, as_of: _dt.datetime | str) -> DataFrame:
@@ -258,7 +276,7 @@ def issue_log_rows(results: DataFrame, run_id: str, as_of: _dt.datetime | str) -
     ts = ts_literal(as_of)
     return results.select(
         *SUITE_COLUMNS,
-        log_id_for(F.lit(run_id), F.col("test_unique_id")).alias("log_id"),
+        log_id_for(F.to_date(ts), F.lit(run_id), F.col("test_unique_id")).alias("log_id"),
         F.lit(run_id).alias("run_id"),
         F.to_date(ts).alias("run_date"),
         ts.alias("check_timestamp"),

@@ -9,7 +9,8 @@ touches. There must be a single writer per history.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -34,6 +35,7 @@ def append_new_rows(
     path: str,
     key: str = "log_id",
     partition_col: str = "run_date",
+    stands_for: tuple[str, ...] = (),
 ) -> None:
     """Append the rows of ``batch`` whose ``key`` the history at ``path`` does not hold yet.
 
@@ -43,14 +45,27 @@ def append_new_rows(
     which Spark turns into partition pruning), and the rows are rebalanced by partition
     before writing so each day gets a few well-sized files instead of one per task.
     Replaying a batch after a stop therefore stores nothing twice.
+
+    Where keys are hashes, ``stands_for`` names the columns that a key was made from. A key that then
+    turns up for two different things fails the job instead of losing a row.
     """
     spark = batch.sparkSession
     fresh = batch.distinct()
+    clash = F.raise_error(F.concat(F.lit(f"{key} stands for two different rows: "), F.col(key).cast("string"))).cast("boolean")
+    if stands_for:
+        rows_of_key = F.count("*").over(Window.partitionBy(partition_col, key))
+        fresh = fresh.withColumn("__rows", rows_of_key).where(F.when(F.col("__rows") > 1, clash).otherwise(True)).drop("__rows")
     stored = read_history(spark, path)
     if stored is not None:
         days = fresh.select(partition_col).distinct()
-        existing = stored.select(partition_col, key).join(days, partition_col, "left_semi")
-        fresh = fresh.join(existing, [partition_col, key], "left_anti")
+        existing = stored.select(partition_col, key, *stands_for).join(days, partition_col, "left_semi")
+        if stands_for:
+            existing = existing.select(partition_col, key, F.struct(*stands_for).alias("__stored"))
+            known = F.col("__stored").eqNullSafe(F.struct(*stands_for))
+            unseen = F.when(F.col("__stored").isNull(), True).when(known, False).otherwise(clash)
+            fresh = fresh.join(existing, [partition_col, key], "left").where(unseen)
+        else:
+            fresh = fresh.join(existing, [partition_col, key], "left_anti")
     (
         fresh.select(*batch.columns)
         .hint("rebalance", partition_col)
@@ -67,5 +82,5 @@ def result_log_append(log_rows: DataFrame, target: str, enabled: bool = True) ->
     """
     if not enabled:
         return False
-    append_new_rows(log_rows, target, key="log_id", partition_col="run_date")
+    append_new_rows(log_rows, target, stands_for=("run_id", "test_unique_id"))
     return True

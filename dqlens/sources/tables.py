@@ -130,11 +130,12 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Returns the stored table read back, so later stages read the written files instead of
     recomputing the lineage.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    # Folder names don't tell the type of a partition column, and an empty table has no folders.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

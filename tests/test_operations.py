@@ -129,8 +129,10 @@ def test_quarantine_holds_the_rows_that_the_suite_counts(spark, out_dir):
     assert marked == Counter({r.test_unique_id: r.no_of_records_failed for r in suite.collect() if r.no_of_records_failed})
     for name in jobs.SHOP_TABLES:
         given = spark.read.parquet(f"{folder}/{name}.parquet")
-        kept = spark.read.parquet(f"{out_dir}/clean/{name}").union(spark.read.parquet(f"{out_dir}/quarantine/{name}").select(given.columns))
+        stored = spark.read.parquet(f"{out_dir}/raw/{name}")
+        kept = stored.select(given.columns)
         assert given.exceptAll(kept).isEmpty() and kept.exceptAll(given).isEmpty()
+        assert stored.where("CAST(quarantined AS BOOLEAN) <> (size(failed_checks) > 0)").isEmpty()
     for row in bad:
         assert row.failed_checks == sorted(row.failed_checks) and row.failed_checks
-    assert spark.read.parquet(f"{out_dir}/marts/customers").count() == spark.read.parquet(f"{out_dir}/clean/raw_customers").count()
+    assert spark.read.parquet(f"{out_dir}/marts/customers").count() == spark.read.parquet(f"{out_dir}/raw/raw_customers").where("quarantined = 'false'").count()

@@ -43,7 +43,20 @@ def test_scans_read_only_needed_columns(spark):
 def test_recent_logs_pass_on_only_the_newest_keys_of_each_partition(spark):
     for n in (100, 5000):
         plan = plan_of(jobs.recent_logs(spark, data_dir("sf0.001"), n))
-        assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
+        # The subquery that finds the first day works on one row for each day.
+        rows = "\n".join(line for line in plan.splitlines() if not line.lstrip(" :").startswith("+- Subquery"))
+        assert "TakeOrderedAndProject" in rows
+
+
+def test_recent_logs_read_only_the_newest_days(spark):
+    plan = jobs.recent_logs(spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    rows, days = plan.split("===== Subqueries =====")
+    assert rows.count("GreaterThanOrEqual(run_date,ScalarSubquery") == rows.count("ReadSchema") == 2
+    assert "SinglePartition" not in rows
+    # The history's own scan for these days moves slots of ids, not ids.
+    assert "hashpartitioning(log_id" not in days and "SortAggregate" not in days
 
 
 def test_run_summary_needs_no_reduction_per_log_id(spark):

@@ -1,5 +1,6 @@
 """Stored tables and the partitioned history: validation, replacement and idempotent appends."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dqlens import jobs
 from dqlens.plans import build as B
-from dqlens.sources.history import append_new_rows
+from dqlens.sources.history import append_new_rows, result_log_append
 from dqlens.sources.tables import SHOP_SCHEMAS, SchemaMismatch, load_seed_csv, storage_root
 from tests.conftest import data_dir
 
@@ -87,6 +88,34 @@ def test_build_and_log_replay_and_disabled_logging(spark, out_dir):
         assert tuple(r) == tuple(raw_rows[r.test_unique_id])
 
 
+def test_a_run_goes_into_a_copy_of_the_given_log(spark, out_dir):
+    log = spark.read.parquet(f"{data_dir('odd')}/dq_issue_log.parquet")
+    history = f"{out_dir}/history"
+    append_new_rows(log, history)
+    given = spark.read.parquet(history).count()
+    runs = []
+    for run_id in ("r1", "r2", "r1"):
+        rows = jobs.issue_log_rows(spark, data_dir("odd"), run_id)
+        runs.append({r.log_id for r in rows.collect()})
+        result_log_append(rows.withColumn("ingested_at", F.col("check_timestamp")).select(log.columns), history)
+    assert runs[0] == runs[2] and not runs[0] & runs[1]
+    stored = spark.read.parquet(history)
+    assert stored.schema["log_id"].dataType == log.schema["log_id"].dataType
+    assert stored.count() == stored.select("log_id").distinct().count() == given + len(runs[0]) + len(runs[1])
+
+
+def test_an_id_that_stands_for_two_executions_stops_the_append(spark, out_dir):
+    schema = "log_id long, run_id string, run_date date, test_unique_id string"
+    day = dt.date(2024, 3, 1)
+    one, other = (7, "r1", day, "a"), (7, "r1", day, "b")
+    with pytest.raises(Exception, match="7"):
+        result_log_append(spark.createDataFrame([one, other], schema), f"{out_dir}/history")
+    result_log_append(spark.createDataFrame([one], schema), f"{out_dir}/history")
+    with pytest.raises(Exception, match="7"):
+        result_log_append(spark.createDataFrame([other], schema), f"{out_dir}/history")
+    assert spark.read.parquet(f"{out_dir}/history").count() == 1
+
+
 def test_an_unreadable_file_stops_the_append_and_changes_nothing(spark, out_dir):
     log = spark.read.parquet(f"{data_dir('sf0.001')}/dq_issue_log.parquet").where(F.col("run_date") >= "2024-03-30")
     history = f"{out_dir}/history"
