@@ -26,46 +26,50 @@ from dqlens.llm.storage import Workspace
 from dqlens.llm.text import blocks, text_bytes
 from dqlens.llm.token_ids import byte_level_tokenizer, distinct_words, flat, picked
 
-BLOCK_TEXT = 1 << 23
+# Longer blocks repeat more of their words, and each distinct one is encoded and aligned once a block.
+BLOCK_TEXT = 1 << 24
 # Token ids take fewer bits.
 _ID_BITS = 24
 
 
-def aligned(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[int], list[int]]:
+def aligned(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
     """Groups and links of two ascending lists of token ends with the same last one.
 
-    Returns the first tokens of each group and the tokens at both ends of each link, as indexes.
+    Returns indexes in both lists: the first tokens of each group, then the two tokens of each link.
     """
-    groups: list[tuple[int, int]] = []
-    from_a: list[int] = []
-    to_b: list[int] = []
+    group_a: list[int] = []
+    group_b: list[int] = []
+    link_a: list[int] = []
+    link_b: list[int] = []
     i = j = 0
     while i < len(a):
+        # Ever longer runs while both lists are alike, then ever shorter ones up to where they part.
         first, other, step = i, j, 1
         while i < len(a) and a[i : i + step] == b[j : j + step]:
             i, j, step = min(i + step, len(a)), min(j + step, len(b)), 2 * step
-        while step > 1:
+        while step > 1 and i < len(a):
             step //= 2
-            if i < len(a) and a[i : i + step] == b[j : j + step]:
-                i, j = min(i + step, len(a)), min(j + step, len(b))
-        alike = range(first, i), range(other, j)
-        groups.extend(zip(*alike))
-        from_a.extend(alike[0])
-        to_b.extend(alike[1])
+            if a[i : i + step] == b[j : j + step]:
+                i, j = i + step, j + step
+        if i > first:
+            alike_a, alike_b = range(first, i), range(other, j)
+            group_a.extend(alike_a)
+            group_b.extend(alike_b)
+            link_a.extend(alike_a)
+            link_b.extend(alike_b)
         if i == len(a):
             break
-        groups.append((i, j))
-        while a[i] != b[j]:
-            from_a.append(i)
-            to_b.append(j)
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        from_a.append(i)
-        to_b.append(j)
-        i, j = i + 1, j + 1
-    return groups, from_a, to_b
+        group_a.append(i)
+        group_b.append(j)
+        while True:
+            link_a.append(i)
+            link_b.append(j)
+            end, other_end = a[i], b[j]
+            i += end <= other_end
+            j += other_end <= end
+            if end == other_end:
+                break
+    return group_a, group_b, link_a, link_b
 
 
 def byte_level_bytes(token: str) -> bytes:
@@ -101,19 +105,54 @@ class TwoTokenizers:
         self.a = byte_level_tokenizer(byte_level_path, special_as_text=True)
         self.b = SentencePieceProcessor(model_file=pieces_path)
         special = set(self.a.get_added_tokens_decoder())
-        self.bytes_a = [b"" if n in special else byte_level_bytes(self.a.id_to_token(n)) for n in range(self.a.get_vocab_size())]
-        self.bytes_b = [piece_bytes(self.b.id_to_piece(n)) for n in range(self.b.get_piece_size())]
-        self.lengths = [np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b)]
-
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for each word, which starts with a space; none where the tokens don't give back its bytes."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
-        for k, word in enumerate(words):
-            whole = word.encode()
-            if b"".join([self.bytes_a[t] for t in ids_a[k]]) != whole or b"".join([self.bytes_b[t] for t in ids_b[k]]) != whole:
-                ids_a[k], ids_b[k] = [], []
-        return ids_a, ids_b
+        tokens = [b"" if n in special else byte_level_bytes(self.a.id_to_token(n)) for n in range(self.a.get_vocab_size())]
+        pieces = [piece_bytes(self.b.id_to_piece(n)) for n in range(self.b.get_piece_size())]
+        # The bytes of all tokens end to end, and their offsets.
+        self.bytes_a, self.bytes_b = (
+            (np.frombuffer(b"".join(table), np.uint8), np.cumsum([0, *map(len, table)])) for table in (tokens, pieces)
+        )
+        # Each id in digits, followed by a comma, a bar or a semicolon.
+        shown = [f"{n}{mark}".encode() for n in range(max(len(tokens), len(pieces))) for mark in ",|;"]
+        self.digits = np.frombuffer(b"".join(shown), np.uint8), np.cumsum([0, *map(len, shown)])
+
+    def encode(self, words: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Ids of A and of B for each word, which starts with a space, end to end with their offsets.
+
+        A word that the tokens of either don't give back byte by byte has none.
+        """
+        given, bounds = text_bytes(words)
+        # As one text, the words have the same tokens of A, whose bytes tell where each word begins.
+        joined = np.array(self.a.encode_batch_fast([given.tobytes().decode()], add_special_tokens=False)[0].ids, np.int64)
+        ids_a = joined, np.searchsorted(np.cumsum(np.diff(self.bytes_a[1])[joined]), bounds, "right")
+        ids_b = flat(self.b.encode([w[1:] for w in words.to_pylist()], num_threads=1))
+        whole = np.ones(len(words), bool)
+        for (ids, ends), (table, starts) in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
+            # Words whose tokens have another length differ; the others are compared byte by byte.
+            whole &= _totals(np.diff(starts)[ids], ends) == np.diff(bounds)
+            same = np.flatnonzero(whole)
+            places, _ = picked(ends, same)
+            decoded = table[picked(starts, ids[places])[0]]
+            places, new = picked(bounds, same)
+            whole[same] = _totals(decoded != given[places], new) == 0
+        same = np.flatnonzero(whole)
+        found = []
+        for ids, ends in (ids_a, ids_b):
+            found.append((ids[picked(ends, same)[0]], np.concatenate([[0], np.cumsum(np.where(whole, np.diff(ends), 0))])))
+        return found[0], found[1]
+
+    def shown(self, ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, word_groups: np.ndarray) -> list[str]:
+        """The groups of each word, such as ``a1,a2|b1;a3|b2,b3``. Groups are given by their first tokens and one end more."""
+        # A group's tokens of B follow those of A. The last ones are followed by another mark than a comma.
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        for ids, own, before, mark in ((ids_a, group_a, group_b[:-1], 1), (ids_b, group_b, group_a[1:], 2)):
+            token = 3 * ids
+            token[own[1:] - 1] += mark
+            order[np.arange(len(ids)) + np.repeat(before, np.diff(own))] = token
+        digits, starts = self.digits
+        places, ends = picked(starts, order)
+        text = digits[places].tobytes().decode()
+        cuts = ends[(group_a + group_b)[word_groups]].tolist()
+        return [text[i : max(i, k - 1)] for i, k in zip(cuts, cuts[1:])]
 
 
 def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -131,12 +170,11 @@ def _aligned_texts(both: TwoTokenizers, data: np.ndarray, offsets: np.ndarray) -
     starts[:-1] &= (data[1:] > 0x20) & (data[1:] < 0x7F)
     starts[-1] = False
     words, index, bounds = distinct_words(data, offsets, starts)
-    (ids_a, ends_a), (ids_b, ends_b) = map(flat, both.encode(words.to_pylist()))
+    (ids_a, ends_a), (ids_b, ends_b) = both.encode(words)
     # Both tokenizers cut between words, so no group of the distinct words' tokens crosses from one to the next.
-    groups, from_a, to_b = aligned(*(np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(both.lengths, (ids_a, ids_b))))
-    link_a, link_b = np.array(from_a, np.int64), np.array(to_b, np.int64)
-    first_a, first_b = ([*column, len(ids)] for column, ids in zip(zip(*groups) if groups else ([], []), (ids_a, ids_b)))
-    group_ends, link_ends = np.searchsorted(first_a[:-1], ends_a), np.searchsorted(link_a, ends_a)
+    token_ends = (np.cumsum(np.diff(table[1])[ids]).tolist() for table, ids in ((both.bytes_a, ids_a), (both.bytes_b, ids_b)))
+    group_a, group_b, link_a, link_b = (np.array(column, np.int64) for column in aligned(*token_ends))
+    group_ends, link_ends = np.searchsorted(group_a, ends_a), np.searchsorted(link_a, ends_a)
 
     # A text with a word that its tokens don't give back has none.
     unknown = np.diff(ends_a) == 0
@@ -145,12 +183,7 @@ def _aligned_texts(both: TwoTokenizers, data: np.ndarray, offsets: np.ndarray) -
     bounds = np.concatenate([[0], np.cumsum(np.where(full, np.diff(bounds), 0))])
     counts = [_totals(np.diff(ends)[index], bounds) for ends in (ends_a, ends_b, group_ends, link_ends)]
 
-    text_a, text_b = ([*map(str, ids.tolist())] for ids in (ids_a, ids_b))
-    shown = [
-        f"{','.join(text_a[i:k])}|{','.join(text_b[j:m])}" for i, k, j, m in zip(first_a, first_a[1:], first_b, first_b[1:])
-    ]
-    cuts = group_ends.tolist()
-    by_word = [";".join(shown[i:k]) for i, k in zip(cuts, cuts[1:])]
+    by_word = both.shown(ids_a, ids_b, np.append(group_a, len(ids_a)), np.append(group_b, len(ids_b)), group_ends)
     places, ends = index.tolist(), bounds.tolist()
     as_text = [";".join([by_word[w] for w in places[i:k]]) for i, k in zip(ends, ends[1:])]
 
