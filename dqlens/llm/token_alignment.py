@@ -14,6 +14,7 @@ to its texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,8 @@ from pyspark.sql import types as T
 
 from dqlens.llm.storage import Workspace
 from dqlens.llm.text import blocks, text_bytes
-from dqlens.llm.token_ids import byte_level_tokenizer, distinct_words, flat, picked
+from dqlens.llm.token_ids import KnownWords, byte_level_tokenizer, column_lists, distinct_words, flat, list_column, picked
 
-# Longer blocks repeat more of their words, and each distinct one is encoded and aligned once a block.
-BLOCK_TEXT = 1 << 24
 # Token ids take fewer bits.
 _ID_BITS = 24
 
@@ -160,7 +159,33 @@ def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
-def _aligned_texts(both: TwoTokenizers, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+@lru_cache(maxsize=1)
+def _known_alignments(byte_level_path: str, pieces_path: str) -> KnownWords:
+    """Numbers of tokens and groups, links and groups as text of words, kept for all tasks of a worker."""
+    both = TwoTokenizers(byte_level_path, pieces_path)
+
+    def align(words: pa.Array) -> pa.Table:
+        (ids_a, ends_a), (ids_b, ends_b) = both.encode(words)
+        # Both tokenizers cut between words, so no group of the words' tokens crosses from one to the next.
+        token_ends = (np.cumsum(np.diff(table[1])[ids]).tolist() for table, ids in ((both.bytes_a, ids_a), (both.bytes_b, ids_b)))
+        group_a, group_b, link_a, link_b = (np.array(column, np.int64) for column in aligned(*token_ends))
+        groups = np.searchsorted(group_a, ends_a)
+        shown = both.shown(ids_a, ids_b, np.append(group_a, len(ids_a)), np.append(group_b, len(ids_b)), groups)
+        pairs = (ids_a[link_a] << _ID_BITS) | ids_b[link_b]
+        return pa.table(
+            {
+                "n_a": np.diff(ends_a),
+                "n_b": np.diff(ends_b),
+                "n_groups": np.diff(groups),
+                "shown": pa.array(shown, pa.large_string()),
+                "pairs": list_column(pairs, np.searchsorted(link_a, ends_a)),
+            }
+        )
+
+    return KnownWords(align, limit=1 << 19)
+
+
+def _aligned_texts(known: KnownWords, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     """Columns of ``token_groups`` from ``n_a`` on, for a block of texts."""
     full = np.diff(offsets) > 0
     data = np.insert(data, offsets[:-1], 0x20)
@@ -170,25 +195,23 @@ def _aligned_texts(both: TwoTokenizers, data: np.ndarray, offsets: np.ndarray) -
     starts[:-1] &= (data[1:] > 0x20) & (data[1:] < 0x7F)
     starts[-1] = False
     words, index, bounds = distinct_words(data, offsets, starts)
-    (ids_a, ends_a), (ids_b, ends_b) = both.encode(words)
-    # Both tokenizers cut between words, so no group of the distinct words' tokens crosses from one to the next.
-    token_ends = (np.cumsum(np.diff(table[1])[ids]).tolist() for table, ids in ((both.bytes_a, ids_a), (both.bytes_b, ids_b)))
-    group_a, group_b, link_a, link_b = (np.array(column, np.int64) for column in aligned(*token_ends))
-    group_ends, link_ends = np.searchsorted(group_a, ends_a), np.searchsorted(link_a, ends_a)
+    rows = known.rows(words)
+    of_word = known.table.take(pa.array(rows)).combine_chunks()
+    word_pairs, pair_ends = column_lists(of_word, "pairs")
+    totals = [of_word.column(c).to_numpy() for c in ("n_a", "n_b", "n_groups")] + [np.diff(pair_ends)]
 
     # A text with a word that its tokens don't give back has none.
-    unknown = np.diff(ends_a) == 0
-    full &= _totals(unknown[index], bounds) == 0
+    full &= _totals(totals[0][index] == 0, bounds) == 0
     index = index[np.repeat(full, np.diff(bounds))]
     bounds = np.concatenate([[0], np.cumsum(np.where(full, np.diff(bounds), 0))])
-    counts = [_totals(np.diff(ends)[index], bounds) for ends in (ends_a, ends_b, group_ends, link_ends)]
+    counts = [_totals(total[index], bounds) for total in totals]
 
-    by_word = both.shown(ids_a, ids_b, np.append(group_a, len(ids_a)), np.append(group_b, len(ids_b)), group_ends)
+    shown = of_word.column("shown").to_pylist()
     places, ends = index.tolist(), bounds.tolist()
-    as_text = [";".join([by_word[w] for w in places[i:k]]) for i, k in zip(ends, ends[1:])]
+    as_text = [";".join([shown[w] for w in places[i:k]]) for i, k in zip(ends, ends[1:])]
 
-    pairs, pair = np.unique((ids_a[link_a] << _ID_BITS) | ids_b[link_b], return_inverse=True)
-    order, link_bounds = picked(link_ends, index)
+    pairs, pair = np.unique(word_pairs, return_inverse=True)
+    order, link_bounds = picked(pair_ends, index)
     links = pair[order]
     times = np.bincount(links, minlength=len(pairs))
     # Frequent pairs get small numbers, which compress well.
@@ -197,12 +220,13 @@ def _aligned_texts(both: TwoTokenizers, data: np.ndarray, offsets: np.ndarray) -
     number[by_times] = np.arange(len(pairs))
     by_times = by_times[: np.count_nonzero(times)]
     block_pairs = pa.StructArray.from_arrays([pa.array(pairs[by_times]), pa.array(times[by_times])], ["pair", "times"])
-    pair_ends = pa.array([0, *[len(by_times)] * len(full)], pa.int32())
+    # The first text lists the pairs of all.
+    listed = pa.array([0, *[len(by_times)] * len(full)], pa.int32())
     return [
         *map(pa.array, counts),
         pa.array(as_text, pa.string()),
         pa.ListArray.from_arrays(pa.array(link_bounds[bounds], pa.int32()), pa.array(number[links], pa.int32())),
-        pa.ListArray.from_arrays(pair_ends, block_pairs),
+        pa.ListArray.from_arrays(listed, block_pairs),
     ]
 
 
@@ -228,12 +252,12 @@ def token_groups(
     )
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = TwoTokenizers(byte_level_path, pieces_path)
+        known = _known_alignments(byte_level_path, pieces_path)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for a, b in blocks(offsets, BLOCK_TEXT):
-                columns = _aligned_texts(both, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            for a, b in blocks(offsets):
+                columns = _aligned_texts(known, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(np.full(b - a, block)), *columns], names=schema.names
                 )

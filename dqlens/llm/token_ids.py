@@ -1,17 +1,19 @@
-"""Token ids of all texts of an Arrow batch, each distinct word encoded once.
+"""Token ids of all texts of an Arrow batch, each word encoded once.
 
 A tokenizer's ids of a text are those of its words, one after the other, wherever no token can
-reach across a word's start. Corpora repeat their words, so encoding the distinct ones of a block
-takes a fraction of the time.
+reach across a word's start. Corpora repeat their words, so looking up those met before takes a
+fraction of the time.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def byte_level_tokenizer(path: str, special_as_text: bool):
@@ -49,3 +51,43 @@ def picked(bounds: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarra
     lengths = np.diff(bounds)[order]
     new = np.concatenate([[0], np.cumsum(lengths)])
     return np.repeat(bounds[:-1][order] - new[:-1], lengths) + np.arange(new[-1]), new
+
+
+class KnownWords:
+    """What ``compute`` gives for each word: an Arrow table with a row for each.
+
+    Words met before are looked up. Once more than ``limit`` are known, all are forgotten, which
+    costs time but changes no result.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Table], limit: int = 1 << 20):
+        self.compute = compute
+        self.limit = limit
+        self.words = pa.array([], pa.large_string())
+        self.table = compute(self.words)
+
+    def rows(self, words: pa.Array) -> np.ndarray:
+        """The row of ``table`` for each of the distinct ``words``. Valid until the next call."""
+        if len(self.words) > self.limit:
+            self.words, self.table = self.words[:0], self.table[:0]
+        found = pc.index_in(words, value_set=self.words)
+        new = found.is_null()
+        unknown = words.filter(new)
+        rows = found.fill_null(0).to_numpy().astype(np.int64)
+        rows[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(unknown))
+        if len(unknown):
+            self.words = pa.concat_arrays([self.words, unknown])
+            self.table = pa.concat_tables([self.table, self.compute(unknown)]).combine_chunks()
+        return rows
+
+
+def column_lists(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column end to end, and their offsets."""
+    lists = table.column(name)
+    lists = lists.chunk(0) if lists.num_chunks else pa.array([], lists.type)
+    return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+
+
+def list_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A list column from its values end to end and their offsets."""
+    return pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), pa.array(values))
