@@ -27,6 +27,7 @@ from dqlens.llm.storage import Workspace
 from dqlens.llm.text import blocks, text_bytes
 from dqlens.llm.token_ids import KnownWords, byte_level_tokenizer, column_lists, distinct_words, flat, list_column, picked
 
+BLOCK_TEXT = 1 << 21
 # Token ids take fewer bits.
 _ID_BITS = 24
 
@@ -256,7 +257,7 @@ def token_groups(
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, BLOCK_TEXT):
                 columns = _aligned_texts(known, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(np.full(b - a, block)), *columns], names=schema.names

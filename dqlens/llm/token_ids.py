@@ -53,6 +53,9 @@ def picked(bounds: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(bounds[:-1][order] - new[:-1], lengths) + np.arange(new[-1]), new
 
 
+_PART_WORDS = 1 << 14
+
+
 class KnownWords:
     """What ``compute`` gives for each word: an Arrow table with a row for each.
 
@@ -77,7 +80,9 @@ class KnownWords:
         rows[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(unknown))
         if len(unknown):
             self.words = pa.concat_arrays([self.words, unknown])
-            self.table = pa.concat_tables([self.table, self.compute(unknown)]).combine_chunks()
+            # In small parts, so that what computing leaves behind for each stays small too.
+            parts = [self.compute(unknown[k : k + _PART_WORDS]) for k in range(0, len(unknown), _PART_WORDS)]
+            self.table = pa.concat_tables([self.table, *parts]).combine_chunks()
         return rows
 
 
