@@ -10,6 +10,8 @@ with defaults. Jobs that store tables write under the session's storage root (se
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ from dqlens.operators.sketches import approx_distinct, heavy_hitters, key_distin
 from dqlens.plans import build as B
 from dqlens.plans import dashboards as D
 from dqlens.plans import history as H
+from dqlens.plans import keys as K
 from dqlens.plans import learn as L
+from dqlens.plans import marts as MM
 from dqlens.plans import models as M
 from dqlens.plans import operations as O
+from dqlens.plans import patterns as P
 from dqlens.plans import reports as R
 from dqlens.plans.suite import check_suite as _check_suite
 from dqlens.plans.suite import issue_log_rows as _issue_log_rows
 from dqlens.sources.tables import SHOP_SCHEMAS, new_output_dir, read_table, require_schema, store_table, table_output_dir
 from dqlens.streaming import log_jobs as LJ
 from dqlens.streaming.common import file_stream, run_available
+from dqlens.streaming.missed_runs import read_missed_runs, start_missed_runs
 from dqlens.streaming.payment_checks import read_payment_checks, start_payment_checks
 
 SHOP_TABLES = ("raw_customers", "raw_orders", "raw_payments")
@@ -555,3 +561,54 @@ def issue_incidents(spark, tables_dir):
 def score_change_drivers(spark, tables_dir):
     """Points that each check added to the latest overall score or took away."""
     return H.score_change_drivers(_log(spark, tables_dir))
+
+
+# ---- keys, patterns and living marts ------------------------------------------------------
+
+
+def candidate_keys(spark, tables_dir, out_dir=None):
+    """The smallest sets of columns that identify a row of each raw and history table."""
+    names = (*SHOP_TABLES, "dq_column_catalog", "test_coverage")
+    return K.candidate_keys({n: _t(spark, tables_dir, n) for n in names}, out_dir or new_output_dir(spark, "candidate_keys"))
+
+
+def failure_rate_shifts(spark, tables_dir):
+    """Days from which on a check failed lastingly more or less often than before."""
+    return P.failure_rate_shifts(_log(spark, tables_dir))
+
+
+def failing_together(spark, tables_dir, out_dir=None, least_runs=5, least_lift=2.0):
+    """Pairs of checks that fail in the same runs more often than chance."""
+    return P.failing_together(_log(spark, tables_dir), out_dir or new_output_dir(spark, "failing_together"), least_runs, least_lift)
+
+
+def amount_drift(spark, tables_dir):
+    """Months whose payment amounts are distributed differently from the month before."""
+    return P.amount_drift(_shop(spark, tables_dir, "raw_orders"), _shop(spark, tables_dir, "raw_payments"))
+
+
+def customers_mart_update(spark, tables_dir, out_dir=None, since="2024-03-01", as_of=BUILD_AS_OF):
+    """Store the customers mart without the orders from ``since`` on, then bring it up to date; the mart read back."""
+
+    out_dir = out_dir or new_output_dir(spark, "customers_mart_update")
+    customers, orders, payments = stg_customers(spark, tables_dir), stg_orders(spark, tables_dir), stg_payments(spark, tables_dir)
+    earlier = orders.where((F.col("order_date") < F.lit(since).cast("date")) | F.col("order_date").isNull())
+    MM.store_customers_mart(M.customers_mart(customers, earlier, payments, f"{since} 00:00:00"), f"{out_dir}/customers")
+    mart = M.customers_mart(customers, orders, payments, as_of)
+    return MM.update_customers_mart(mart, f"{out_dir}/customers", f"{out_dir}/staging")
+
+
+def shareable_marts(spark, tables_dir, out_dir=None, secret=None, as_of=BUILD_AS_OF):
+    """Store copies of both marts without personal data; the customers copy. Without a ``secret``, the keys are new in each run."""
+
+    out_dir = out_dir or table_output_dir(spark, "shareable_marts", tables_dir)
+    customers, orders = customers_mart(spark, tables_dir, as_of), orders_mart(spark, tables_dir)
+    return MM.shareable_marts(customers, orders, secret or secrets.token_hex(32), out_dir)["customers"]
+
+
+def stream_missed_runs(spark, tables_dir, out_dir=None, max_silence_hours=24):
+    """Checks that didn't run for more than a day, alerted once each; the alerts read back."""
+
+    out_dir = out_dir or new_output_dir(spark, "stream_missed_runs")
+    run_available(start_missed_runs(_log_stream(spark, tables_dir), f"{out_dir}/alerts", f"{out_dir}/_checkpoint", max_silence_hours))
+    return read_missed_runs(spark, f"{out_dir}/alerts")

@@ -13,7 +13,8 @@ BATCH_JOBS = [
     if fn.__module__ == "dqlens.jobs"
     and not name.startswith("_")
     and "out_dir" not in inspect.signature(fn).parameters
-    and name not in ("downstream_impact",)
+    # The best periods of a series need its days together, which only Python can go through.
+    and name not in ("downstream_impact", "failure_rate_shifts")
 ]
 
 
