@@ -31,6 +31,8 @@ from dqlens.llm.storage import Workspace
 from dqlens.llm.text import blocks, mixed, text_bytes
 
 ANCHOR = 48
+# Each byte of a block takes dozens of bytes of memory while its strings are told apart.
+BLOCK_BYTES = 1 << 20
 _PLACE_BITS = 30
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_IDS = np.random.default_rng(3).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,44 +48,52 @@ def _joined(head: np.ndarray, tail: np.ndarray, by: int) -> np.ndarray:
     return out
 
 
-def string_ids(data: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
-    """For each length, the identifier of the string of so many bytes at every position."""
-    doubled = {1: _BYTE_IDS[data]}
-    while 2 * max(doubled) <= max(lengths):
-        k = max(doubled)
-        doubled[2 * k] = _joined(doubled[k], doubled[k], k)
-    ids = {}
-    for length in lengths:
-        done = 0
-        for k in sorted(doubled, reverse=True):
-            if length - done >= k:
-                ids[length] = doubled[k] if not done else _joined(ids[length], doubled[k], done)
-                done += k
-    return ids
+def string_ids(data: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
+    """For each length, the identifier of the string of so many bytes at every position.
+
+    A string is put together from parts of 1, 2, 4 and more bytes, the shortest first. Each doubling
+    replaces the one before, so that only the wanted lengths are held besides it.
+    """
+    found: list[np.ndarray | None] = [None] * len(lengths)
+    size, ids = 1, _BYTE_IDS[data]
+    while True:
+        for k, length in enumerate(lengths):
+            if length & size:
+                head = found[k]
+                found[k] = ids if head is None else _joined(head, ids, length & (size - 1))
+        if 2 * size > max(lengths):
+            return found
+        ids = _joined(ids, ids, size)
+        size *= 2
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """One row for each anchor: its document, the first and last string that it stands for, and identifiers."""
-    grams, strings = string_ids(data, [ANCHOR, length]).values()
+    grams, strings = string_ids(data, [ANCHOR, length])
     low = np.uint64((1 << _PLACE_BITS) - 1)
+    if len(data) > low:
+        raise ValueError(f"a text of {len(data)} bytes is too long; split texts of over {low} bytes")
     least = (mixed(grams) & ~low) | np.arange(len(data), dtype=np.uint64)
     width, done = length - ANCHOR + 1, 1
     while done < width:
         by = min(done, width - done)
         least = np.minimum(least[:-by], least[by:]) if len(least) > by else least[:0]
         done += by
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    start = np.flatnonzero(np.arange(len(data)) + length <= offsets[doc + 1])
+    # Strings start anywhere but in the last bytes of each text.
+    starts = np.maximum(np.diff(offsets) - length + 1, 0)
+    doc = np.repeat(np.arange(len(offsets) - 1), starts)
+    start = np.arange(len(doc)) + np.repeat(offsets[:-1] - np.cumsum(starts) + starts, starts)
     anchor = (least[start] & low).astype(np.int64)
     new = np.flatnonzero(np.diff(anchor, prepend=-1))
+    doc = doc[new]
     first, last, anchor = start[new], start[np.append(new[1:], len(start)) - 1] if len(new) else start, anchor[new]
     shape = ((last - first) * length + anchor - first).astype(np.uint64)
     return {
-        "doc": doc[first],
+        "doc": doc,
         "bucket": grams[anchor],
         "ids": mixed(strings[first] * _STEP + strings[last] + shape),
-        "first": first - offsets[doc[first]],
-        "last": last - offsets[doc[first]],
+        "first": first - offsets[doc],
+        "last": last - offsets[doc],
     }
 
 
@@ -128,7 +138,7 @@ def _anchor_batches(length: int):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             found = []
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, BLOCK_BYTES):
                 rows = _anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
                 found.append(rows | {"doc": rows["doc"] + a})
             if found:
@@ -149,13 +159,13 @@ def _string_batches(length: int):
             order = np.argsort(owner, kind="stable")
             owner, low, high, bucket = owner[order], low[order], high[order], bucket[order]
             found = []
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, BLOCK_BYTES):
                 own = slice(*np.searchsorted(owner, [a, b]))
                 count = high[own] - low[own] + 1
                 inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 first = np.repeat(low[own], count) + inner
                 doc = np.repeat(owner[own], count)
-                strings = string_ids(data[offsets[a] : offsets[b]], [length])[length]
+                strings = string_ids(data[offsets[a] : offsets[b]], [length])[0]
                 found.append(
                     {
                         "doc": doc,
