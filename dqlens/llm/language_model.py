@@ -7,7 +7,7 @@ whole document.
 
 Every training document is read to its end. In each of several rounds, learners in tasks of their
 own go on from the same model, each with its own share of the texts, and the mean of their models
-starts the next round. A small corpus has one learner, which reads it several times.
+starts the next round. Only models travel; each learner's optimiser starts anew. A small corpus has one learner, which reads it several times.
 
 The model names the most frequent words. For all others it predicts "another word", and the word's
 share among these comes from its count in the corpus. Counts cover every training document. The
@@ -40,7 +40,8 @@ SMOOTHING = 0.1
 # Counts of at most so many words are sent to all executors, 16 bytes each.
 COMMON_WORDS = 200_000
 # A learner takes at least so many steps, each over a window of so many symbols in all streams.
-STEPS, STREAMS, WINDOW = 1200, 64, 24
+STEPS, STREAMS, WINDOW = 300, 256, 24
+RATE = 0.01
 # Where there are several learners, their models are averaged so often.
 ROUNDS = 10
 # Symbols that a learner reads in a round grow with the root of the corpus, as the learners do.
@@ -137,7 +138,7 @@ def untrained(counts: np.ndarray, seed: int = 2) -> Adam:
         "word": small(CLASSES, STATE, PER_CLASS),
         "word_bias": np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
     }
-    return Adam(model, 0.005)
+    return Adam(model, RATE)
 
 
 def train(symbols: np.ndarray, steps: int = STEPS, adam: Adam | None = None, done: float = 0.0, part: float = 1.0) -> dict[str, np.ndarray]:
@@ -204,25 +205,19 @@ def _piece_batches(common: CommonWords, learners: int, rounds: int):
     return convert
 
 
-def _arrays(adam: Adam) -> list[np.ndarray]:
-    return [array for group in (adam.model, adam.mean, adam.square) for array in group.values()]
-
-
-def _learner(adam: Adam, number: int, rounds: int):
+def _learner(model: dict[str, np.ndarray], number: int, rounds: int):
     """Trains a copy of the model on one learner's texts of a round; returns it in parts."""
 
     def learn(rows: pa.Table) -> pa.Table:
-        own = deepcopy(adam)
         texts = rows.sort_by([("key", "ascending"), ("symbols", "ascending")])["symbols"].to_pylist()
         symbols = np.frombuffer(b"".join([np.int16(END).tobytes(), *texts]), np.int16).astype(np.int32)
         steps = max(STEPS // rounds, -(-len(symbols) // (STREAMS * WINDOW)))
-        train(symbols, steps, own, number / rounds, 1 / rounds)
-        parts = np.array_split(np.concatenate([a.ravel() for a in _arrays(own)]).astype(np.float32), PARTS)
+        own = train(symbols, steps, Adam(deepcopy(model), RATE), number / rounds, 1 / rounds)
+        parts = np.array_split(np.concatenate([a.ravel() for a in own.values()]).astype(np.float32), PARTS)
         return pa.table(
             {
                 "part": pa.array(range(PARTS), pa.int32()),
                 "n": pa.array([len(symbols)] * PARTS, pa.int64()),
-                "steps": pa.array([own.count] * PARTS, pa.int64()),
                 "data": pa.array([p.tobytes() for p in parts], pa.binary()),
             }
         )
@@ -236,7 +231,7 @@ def _mean_part(rows: pa.Table) -> pa.Table:
     for data, share in zip(rows["data"], n / n.sum()):
         total = total + share * np.frombuffer(data.as_py(), np.float32)
     mean = pa.array([total.astype(np.float32).tobytes()], pa.binary())
-    return pa.table({"part": rows["part"][:1], "steps": pa.array([max(rows["steps"].to_pylist())], pa.int64()), "data": mean})
+    return pa.table({"part": rows["part"][:1], "data": mean})
 
 
 def trained(texts: DataFrame, common: CommonWords, total: int, work: Workspace) -> dict[str, np.ndarray]:
@@ -245,7 +240,7 @@ def trained(texts: DataFrame, common: CommonWords, total: int, work: Workspace)
     rounds = 1 if learners == 1 else ROUNDS
     counts = np.bincount(common.symbols, common.counts, minlength=CLASSES * PER_CLASS)
     counts[OTHER] += total - common.counts.sum()
-    adam = untrained(counts)
+    model = untrained(counts).model
     pieces = texts.select(F.xxhash64("id", "text").alias("key"), "text").mapInArrow(
         _piece_batches(common, learners, rounds), "round int, learner int, key long, symbols binary"
     )
@@ -253,15 +248,14 @@ def trained(texts: DataFrame, common: CommonWords, total: int, work: Workspace)
     for number in range(rounds):
         # As many partitions as learners: left to itself, Spark would merge them into one task.
         dealt = pieces.where(F.col("round") == number).repartition(learners, "learner")
-        models = dealt.groupBy("learner").applyInArrow(_learner(adam, number, rounds), "part int, n long, steps long, data binary")
-        rows = models.groupBy("part").applyInArrow(_mean_part, "part int, steps long, data binary").toArrow().sort_by("part")
+        models = dealt.groupBy("learner").applyInArrow(_learner(model, number, rounds), "part int, n long, data binary")
+        rows = models.groupBy("part").applyInArrow(_mean_part, "part int, data binary").toArrow().sort_by("part")
         if len(rows):
             flat, at = np.frombuffer(b"".join(rows["data"].to_pylist()), np.float32), 0
-            for array in _arrays(adam):
+            for array in model.values():
                 array[...] = flat[at : at + array.size].reshape(array.shape)
                 at += array.size
-            adam.count = max(rows["steps"].to_pylist())
-    return adam.model
+    return model
 
 
 def document_scores(model: dict[str, np.ndarray], symbols: np.ndarray, offsets: np.ndarray, together: int = 1 << 15) -> np.ndarray:

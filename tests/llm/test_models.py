@@ -82,7 +82,7 @@ def test_model_beats_word_counts_on_held_out_documents(spark):
 
 def test_model_learns_from_the_ends_of_long_texts(spark, monkeypatch):
     # Two learners in two rounds; only the ends of the texts, which are made up, alternate two words.
-    for name, value in {"STEPS": 100, "ROUNDS": 2, "SHARE": 40_000, "PIECE": 1000}.items():
+    for name, value in {"STEPS": 25, "ROUNDS": 2, "SHARE": 40_000, "PIECE": 1000}.items():
         monkeypatch.setattr(L, name, value)
     rng = random.Random(3)
     start = lambda: " ".join(rng.choices(["left", "right"], k=5000))
