@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept. All but the last return them with the
-columns that they came with.
+columns that they came with. A document with a NULL id is judged like any other, except that repeated
+passages stay in it. NULL, empty and blank texts go with the first stage. Of rows that repeat an id
+and a text, one stays.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqlens.llm.decontamination import benchmark_hits
+from dqlens.llm.decontamination import benchmark_hits, normalised_words
 from dqlens.llm.language_id import UNDETERMINED, with_language
 from dqlens.llm.near_duplicates import near_duplicates
 from dqlens.llm.packing import packed_sequences
@@ -18,6 +20,7 @@ from dqlens.sources.tables import new_output_dir, read_table, store_table
 
 # Below this probability, a text resembles no language that the labels name.
 LEAST_SCORE = 0.4
+PASSAGE_WORDS = 10
 
 
 def _others(docs: DataFrame) -> tuple[str, ...]:
@@ -33,8 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates, and one of repeated rows."""
-    kept = near_duplicates(docs).where("kept").select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs).where("kept").select(F.col("id").alias("__kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,10 +48,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0")
-    hits = hits.select(F.col("id").alias("hit_id"))
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    """Drops documents that hold a passage of a benchmark item.
+
+    Items of fewer words than a passage are left out: a document that has one of them need not have
+    anything else in common with the benchmark.
+    """
+    benchmark = read_table(spark, tables_dir, "benchmark").where(F.size(normalised_words(F.col("text"))) >= PASSAGE_WORDS)
+    hits = benchmark_hits(docs, benchmark, size=PASSAGE_WORDS).where("n_hit > 0")
+    hits = hits.select(F.col("id").alias("__hit_id"))
+    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("__hit_id")), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
