@@ -277,10 +277,11 @@ def without_repeats(
     """
     work = Workspace(docs.sparkSession, "repeated_spans")
     row = [F.struct(*carry).alias("row")] if carry else []
-    # Two joins below need the texts by id. Without a needless alias, Spark shuffles them once for both.
+    carried = ["row"] if carry else []
+    # Two joins below need the texts by id. With the same columns and no needless alias, Spark shuffles them once for both.
     text = F.col(text_col) if text_col == "text" else F.col(text_col).alias("text")
     documents = docs.select(F.col(id_col).alias("id"), text, *row)
-    named = documents.select("id", "text").where("id IS NOT NULL")
+    named = documents.where("id IS NOT NULL")
     id_field = documents.schema["id"]
     places = [T.StructField(c, T.LongType()) for c in ("bucket", "ids", "first", "last")]
     string = T.StructType([id_field, *places, T.StructField("settled", T.BooleanType())])
@@ -290,21 +291,20 @@ def without_repeats(
         by_bucket = rows.repartition("bucket").sortWithinPartitions("bucket", "ids", "id", "first")
         return by_bucket.mapInArrow(_refined, found)
 
-    anchors = work.keep(refined(named.mapInArrow(_anchor_batches(length), string)))
+    anchors = work.keep(refined(named.select("id", "text").mapInArrow(_anchor_batches(length), string)))
     open_ranges = anchors.where("split").groupBy("id").agg(
         F.collect_list(F.struct("first", "last", "bucket")).alias("ranges")
     )
     strings = refined(
-        named.join(open_ranges, "id").select("id", "text", "ranges").mapInArrow(_string_batches(length), string)
+        named.join(open_ranges, "id").select("id", "text", "ranges", *carried).mapInArrow(_string_batches(length), string)
     )
     copies = anchors.where("NOT split").select("id", "first", "last").union(
         strings.where("NOT split").select("id", "first", "last")
     )
     spans = copies.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
-    carried = [f for f in documents.schema.fields if f.name == "row"]
-    cut = T.StructType([id_field, *counts, T.StructField("kept", T.BinaryType()), *carried])
-    columns = ["id", "text", "spans", *[f.name for f in carried]]
-    joined = documents.where("id IS NOT NULL").join(spans, "id", "left").select(columns)
+    cut = T.StructType([id_field, *counts, T.StructField("kept", T.BinaryType()), *(documents.schema[c] for c in carried)])
+    columns = ["id", "text", "spans", *carried]
+    joined = named.join(spans, "id", "left").select(columns)
     unnamed = documents.where("id IS NULL").withColumn("spans", F.lit(None).cast(joined.schema["spans"].dataType))
     return joined.union(unnamed.select(columns)).mapInArrow(_cut_batches(length, whole_characters), cut)
