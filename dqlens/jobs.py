@@ -22,6 +22,7 @@ from dqlens.operators.sketches import approx_distinct, heavy_hitters, key_distin
 from dqlens.plans import build as B
 from dqlens.plans import dashboards as D
 from dqlens.plans import history as H
+from dqlens.plans import incremental as I
 from dqlens.plans import keys as K
 from dqlens.plans import learn as L
 from dqlens.plans import marts as MM
@@ -612,3 +613,18 @@ def stream_missed_runs(spark, tables_dir, out_dir=None, max_silence_hours=24):
     out_dir = out_dir or new_output_dir(spark, "stream_missed_runs")
     run_available(start_missed_runs(_log_stream(spark, tables_dir), f"{out_dir}/alerts", f"{out_dir}/_checkpoint", max_silence_hours))
     return read_missed_runs(spark, f"{out_dir}/alerts")
+
+
+def incremental_suite(spark, tables_dir, out_dir=None, since="2024-03-01"):
+    """Per order date and check of raw_orders, the result over all orders up to that day.
+
+    Orders from ``since`` on are added to what is stored of the days before, whose rows aren't read again.
+    """
+
+    out_dir = out_dir or new_output_dir(spark, "incremental_suite")
+    tables = {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
+    checks = [row.asDict() for row in _t(spark, tables_dir, "dq_checks").where(F.col("table_name") == "raw_orders").collect()]
+    new = F.coalesce(F.col("order_date") >= F.lit(since).cast("date"), F.lit(False))
+    for delivery in (~new, new):
+        I.record_days(tables["raw_orders"].where(delivery), tables, checks, f"{out_dir}/days", "order_date")
+    return I.totals_by_day(spark, f"{out_dir}/days", tables, checks).withColumnRenamed("day", "order_date")
