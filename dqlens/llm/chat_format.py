@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 Turn = tuple[str, str]
 # A private-use character, which the marker rendering puts in place of a turn's text.
 _MARKER = "\ue000"
+# Earlier turns that marked_turns is rendered with. It writes each turn without regard to the others.
+_MARKED_CONTEXT = 16
 
 
 def escaped(text: str) -> str:
@@ -58,7 +60,7 @@ def located(template: Callable[[list[Turn]], str], before: list[Turn], turn: Tur
 def formatted_turns(
     conversations: DataFrame,
     template: Callable[[list[Turn]], str] = marked_turns,
-    context: int = 16,
+    context: int | None = None,
     loss_roles: tuple[str, ...] = ("assistant",),
 ) -> DataFrame:
     """Per turn: ``conv_id``, ``position``, ``role``, the ``piece`` that it adds to the conversation's
@@ -69,9 +71,12 @@ def formatted_turns(
     which the template changed what it had written before; pieces then don't add up.
 
     Turns are ordered by ``turn``, role and text, NULL first. NULL roles and texts are empty. All rows
-    count, repeated ones too. A turn is rendered after at most ``context`` earlier ones, so
-    conversations of any length pass through a task as a stream.
+    count, repeated ones too. A turn is rendered after all earlier ones of its conversation. For a
+    template that writes each turn without regard to those long before, ``context`` may name how many
+    are enough. :func:`marked_turns` is one, so conversations of any length pass through it as a stream.
     """
+    if context is None and template is marked_turns:
+        context = _MARKED_CONTEXT
     rows = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     schema = T.StructType([T.StructField("conv_id", rows.schema["conv_id"].dataType)])

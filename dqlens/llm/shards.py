@@ -7,7 +7,7 @@ the grid. Runs of rows along the curve become shards. Each then covers a small r
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from dqlens.llm.storage import Workspace
 
-# Rows of one cell are numbered in so many parts, so that a cell may hold any share of the rows.
-CELL_PARTS = 16
+# Rows of one cell are numbered in parts of about so many, as a cell may hold any share of the rows.
+PART_ROWS = 1_000_000
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
@@ -46,17 +46,32 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number that orders rows as the column does; texts by their first six bytes, NULL first."""
+def _comparable(df: DataFrame, column: str) -> Column:
+    """Texts as they are, other values as numbers in the same order; NULL comes first."""
     kind = df.schema[column].dataType
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        digits = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        value = F.conv(digits, 16, 10).cast("double")
-    elif isinstance(kind, (T.DateType, T.TimestampType, T.BooleanType)):
-        value = F.col(column).cast("timestamp" if isinstance(kind, T.DateType) else kind).cast("double")
-    else:
-        value = F.col(column).cast("double")
-    return F.coalesce(value, F.lit(float("-inf")))
+    if isinstance(kind, T.BinaryType):
+        return F.coalesce(F.hex(column), F.lit(""))
+    if isinstance(kind, T.StringType):
+        return F.coalesce(F.col(column), F.lit(""))
+    if isinstance(kind, T.DateType):
+        return F.coalesce(F.unix_date(column).cast("double"), F.lit(float("-inf")))
+    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+
+
+def _text_cuts(work: Workspace, rows: DataFrame, axis: str, ranges: int) -> list[str]:
+    """The greatest text of each range but the last, where ranges hold about as many rows each.
+
+    Distinct texts are sorted with their counts, so one that many rows share is a row like others.
+    """
+    ranged = rows.groupBy(axis).agg(F.count("*").alias("n")).repartitionByRange(axis)
+    counts = work.keep(ranged.withColumn("part", F.spark_partition_id()))
+    parts = counts.groupBy("part").agg(F.sum("n").alias("rows"))
+    starts = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("start"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    before = F.sum("n").over(Window.partitionBy("part").orderBy(axis)) - F.col("n")
+    placed = counts.withColumn("before", before).join(F.broadcast(starts), "part")
+    greatest = placed.groupBy(F.expr(f"(start + before) * {ranges} div total").alias("range")).agg(F.max(axis).alias("text"))
+    found = {r["range"]: r["text"] for r in greatest.collect()}
+    return list(accumulate((found.get(k) for k in range(ranges - 1)), lambda last, text: last if text is None else text)) if found else []
 
 
 def curve_shards(
@@ -69,45 +84,52 @@ def curve_shards(
 ) -> DataFrame:
     """Per row: ``id``, ``size``, ``text_crc32``, ``shard``, ``slot`` and its place on the ``curve``.
 
-    ``by`` names the columns of the grid; the size counts as a further one. Row counts of shards
+    ``by`` names the columns of the grid; the size counts as a further one. All columns together have 16
+    bits at most, so that the grid's cells can be counted on the driver. Row counts of shards
     differ by one at most. Slots count from 0 in each shard, along the curve. ``size`` is the text's
     UTF-8 bytes plus 16, and a NULL text has none. Repeated rows are rows like others. Ties on the
     curve are ordered by a hash of the id, then by id.
     """
+    if bits * (len(by) + 1) > 16:
+        raise ValueError(f"{bits} bits for each of {len(by) + 1} columns make a grid of too many cells")
     work = Workspace(docs.sparkSession, "curve_shards")
     rows = work.keep(
         docs.select(
             F.col(id_col).alias("id"),
             (F.coalesce(F.octet_length(text_col), F.lit(0)) + 16).cast("long").alias("size"),
             F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
-            *[_as_number(docs, c).alias(f"by_{i}") for i, c in enumerate(by)],
+            *[_comparable(docs, c).alias(f"by_{i}") for i, c in enumerate(by)],
         )
     )
     axes = [f"by_{i}" for i in range(len(by))] + ["size"]
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(a, shares).alias(a) for a in axes]).first()
+    ranges = 1 << bits
+    texts = [a for a in axes if isinstance(rows.schema[a].dataType, T.StringType)]
+    shares = [k / ranges for k in range(1, ranges)]
+    numbers = rows.agg(*[F.percentile_approx(a, shares).alias(a) for a in axes if a not in texts]).first()
+    cuts = {a: _text_cuts(work, rows, a, ranges) if a in texts else numbers[a] or [] for a in axes}
 
     def cuts_below(axis: str) -> Column:
-        all_cuts = F.lit([float(c) for c in cuts[axis] or []]).cast("array<double>")
+        all_cuts = F.lit(cuts[axis]).cast("array<string>" if axis in texts else "array<double>")
         return F.size(F.filter(all_cuts, lambda cut: cut < F.col(axis)))
 
     cell = sum((cuts_below(a) * (1 << bits * i) for i, a in enumerate(axes)), F.lit(0)).cast("int")
-    part = F.pmod(F.xxhash64("id"), F.lit(CELL_PARTS)).cast("int")
-    placed = rows.withColumns({"cell": cell, "part": part})
+    celled = work.keep(rows.select("id", "size", "text_crc32", cell.alias("cell")))
     curve = docs.sparkSession.createDataFrame(
         [
-            (sum(v << bits * i for i, v in enumerate(c)), hilbert_index(c, bits))
-            for c in product(range(1 << bits), repeat=len(axes))
+            (r["cell"], hilbert_index(tuple(r["cell"] >> bits * i & ranges - 1 for i in range(len(axes))), bits), r["n"] // PART_ROWS + 1)
+            for r in celled.groupBy("cell").agg(F.count("*").alias("n")).collect()
         ],
-        "cell int, curve long",
+        "cell int, curve long, parts long",
     )
-    # One row for each part of a cell at most: their number doesn't grow with the table.
+    part = F.pmod(F.xxhash64("id", "text_crc32", "size"), F.col("parts")).cast("int")
+    placed = celled.join(F.broadcast(curve), "cell").withColumn("part", part)
+    # One row for each part of a cell.
     before = Window.orderBy("curve", "part")
-    counts = placed.groupBy("cell", "part").agg(F.count("*").alias("n")).join(F.broadcast(curve), "cell")
+    counts = placed.groupBy("curve", "part").agg(F.count("*").alias("n"))
     starts = counts.withColumns({"start": F.sum("n").over(before) - F.col("n"), "total": F.sum("n").over(Window.partitionBy())})
-    within = Window.partitionBy("cell", "part").orderBy("id", "text_crc32", "size")
+    within = Window.partitionBy("curve", "part").orderBy("id", "text_crc32", "size")
     place = F.col("start") + F.row_number().over(within) - 1
-    numbered = placed.join(F.broadcast(starts.drop("n")), ["cell", "part"]).withColumn("place", place)
+    numbered = placed.join(F.broadcast(starts.drop("n")), ["curve", "part"]).withColumn("place", place)
     numbered = numbered.withColumn("shard", F.expr(f"cast(place * {shards} div total as int)"))
     return numbered.select(
         "id",

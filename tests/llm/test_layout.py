@@ -44,7 +44,9 @@ def test_hilbert_neighbours_touch():
     assert {sum(abs(x - y) for x, y in zip(a, b)) for a, b in zip(cells, cells[1:])} == {1}
 
 
-def test_shards_are_even_and_written_in_order(spark, docs, out_dir):
+def test_shards_are_even_and_written_in_order(spark, docs, out_dir, monkeypatch):
+    # Several parts for a cell, as in large tables.
+    monkeypatch.setattr("dqlens.llm.shards.PART_ROWS", 3)
     placed = curve_shards(docs, 7, by=("lang", "source"))
     shards = {}
     for r in placed.collect():
@@ -56,6 +58,15 @@ def test_shards_are_even_and_written_in_order(spark, docs, out_dir):
     assert curve_shards(docs.limit(0), 7, by=("lang",)).count() == 0
 
 
+def test_texts_with_a_long_common_start_get_shards_of_their_own(spark):
+    # Made-up addresses; every fifth row has the same one.
+    rows = [(i, "x", f"https://example.org/pages/{0 if i % 5 == 0 else i * 37 % 1000:04}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = curve_shards(docs, 8, by=("source",)).join(docs.withColumnRenamed("doc_id", "id"), "id")
+    ranges = sorted((r.low, r.high) for r in placed.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).collect())
+    assert len(ranges) == 8 and all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:]))
+
+
 def test_fingerprints_estimate_weighted_likeness(spark):
     rng = random.Random(6)
     words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
@@ -98,6 +109,14 @@ def test_templates_that_rewrite_history_are_found(spark):
     assert [r.rewrites for r in formatted_turns(chats, shorten).orderBy("position").collect()] == [False, True, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    chats = spark.createDataFrame([(1, k, "user", f"turn {k}") for k in range(30)], "conv_id long, turn long, role string, text string")
+    numbered = lambda turns: "".join(f"{k} of the talk: {text}\n" for k, (_, text) in enumerate(turns))
+    pieces = formatted_turns(chats, numbered).orderBy("position").collect()
+    assert "".join(r.piece for r in pieces) == numbered([("user", f"turn {k}") for k in range(30)])
+    assert not any(r.rewrites for r in pieces) and pieces[29].piece[pieces[29].text_start : pieces[29].text_end] == "turn 29"
+
+
 def test_tokens_add_up_over_sections(spark, out_dir):
     tokens = [bytes([b]) for b in range(256)] + [b"\n\n", b"ab"]
     ranks = f"{out_dir}/ranks"
