@@ -8,6 +8,8 @@ and a text, one stays.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from dqlens.sources.tables import new_output_dir, read_table, store_table
 # Below this probability, a text resembles no language that the labels name.
 LEAST_SCORE = 0.4
 PASSAGE_WORDS = 10
+# The id that ends a document in training sequences.
+END_ID = 1
 
 
 def _others(docs: DataFrame) -> tuple[str, ...]:
@@ -60,12 +64,13 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of training sequences, each with its text and its place."""
-    placed = packed_sequences(docs).withColumnRenamed("id", "doc_id")
-    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").alias("whole"))
-    pieces = placed.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id")))
-    text = F.substring("whole", F.col("start") + 1, F.col("length")).alias("text")
-    return pieces.select("sequence", "offset", "doc_id", "start", "length", text)
+    """The pieces of training sequences, each with its token ids and its place.
+
+    Tokens are those of the word vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    placed = packed_sequences(docs, vocabulary, END_ID).withColumnRenamed("id", "doc_id")
+    return placed.select("sequence", "offset", "doc_id", "start", "length", "ids")
 
 
 STAGES = [

@@ -52,9 +52,11 @@ def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None
     return section_tokens(read_table(spark, tables_dir, "documents"), ranks_path).withColumnRenamed("id", "doc_id")
 
 
-def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of equal length."""
-    return packed_sequences(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+def document_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    placed = packed_sequences(docs, _vocabulary("word_bpe_49k.json", tokenizer_path), END_ID)
+    return placed.withColumnRenamed("id", "doc_id").drop("ids")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

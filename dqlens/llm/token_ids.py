@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -96,3 +97,29 @@ def column_lists(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
 def list_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A list column from its values end to end and their offsets."""
     return pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), pa.array(values))
+
+
+@lru_cache(maxsize=1)
+def known_ids(tokenizer_path: str) -> KnownWords:
+    """The ids of words, kept for all tasks of a worker."""
+    tokenizer = byte_level_tokenizer(tokenizer_path, special_as_text=False)
+
+    def ids(words: pa.Array) -> pa.Table:
+        encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        values, bounds = flat([e.ids for e in encoded])
+        return pa.table({"ids": list_column(values.astype("<u4"), bounds)})
+
+    return KnownWords(ids, limit=1 << 21)
+
+
+def token_ids(known: KnownWords, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each text and ``end_id`` after them, end to end, and their offsets.
+
+    The tokenizer must drop white space, as word tokenizers do.
+    """
+    words, index, bounds = distinct_words(data, offsets, (data == 0x20) | (data == 0x0A))
+    rows = known.rows(words)
+    ids, starts = column_lists(known.table, "ids")
+    ids, starts = np.append(ids, np.uint32(end_id)), np.append(starts, len(ids) + 1)
+    places, new = picked(starts, np.insert(rows[index], bounds[1:], len(starts) - 2))
+    return ids[places], new[bounds + np.arange(len(bounds))]

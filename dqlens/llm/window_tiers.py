@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqlens.llm.text import blocks, text_bytes
-from dqlens.llm.token_ids import KnownWords, byte_level_tokenizer, column_lists, distinct_words, flat, list_column, picked
+from dqlens.llm.token_ids import known_ids, token_ids
 
 WINDOWS = (256, 512, 1024, 2048)
 Piece = tuple[int, int, int]
@@ -80,30 +79,6 @@ def balanced_steps(sizes: list[int], step_tokens: int) -> list[int]:
     return out
 
 
-@lru_cache(maxsize=1)
-def _known_ids(tokenizer_path: str) -> KnownWords:
-    """The ids of words, kept for all tasks of a worker."""
-    tokenizer = byte_level_tokenizer(tokenizer_path, special_as_text=False)
-
-    def ids(words: pa.Array) -> pa.Table:
-        encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        values, bounds = flat([e.ids for e in encoded])
-        return pa.table({"ids": list_column(values.astype("<u4"), bounds)})
-
-    return KnownWords(ids, limit=1 << 21)
-
-
-def _token_ids(known: KnownWords, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each text and ``end_id`` after them, end to end, and their offsets."""
-    # White space separates tokens and has none itself.
-    words, index, bounds = distinct_words(data, offsets, (data == 0x20) | (data == 0x0A))
-    rows = known.rows(words)
-    ids, starts = column_lists(known.table, "ids")
-    ids, starts = np.append(ids, np.uint32(end_id)), np.append(starts, len(ids) + 1)
-    places, new = picked(starts, np.insert(rows[index], bounds[1:], len(starts) - 2))
-    return ids[places], new[bounds + np.arange(len(bounds))]
-
-
 def tiered_sequences(
     docs: DataFrame,
     tokenizer_path: str,
@@ -129,12 +104,12 @@ def tiered_sequences(
     schema = T.StructType([texts.schema["id"], *[T.StructField(*f) for f in fields]])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_ids(tokenizer_path)
+        known = known_ids(tokenizer_path)
         next_sequence = next_step = TaskContext.get().partitionId() << 40
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for a, b in blocks(offsets):
-                ids, bounds = _token_ids(known, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], end_id)
+                ids, bounds = token_ids(known, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], end_id)
                 sequences = tiered(np.diff(bounds).tolist(), windows)
                 sizes = [sum(length for _, _, length in pieces) for pieces in sequences]
                 steps = np.array(balanced_steps(sizes, step_tokens))

@@ -1,14 +1,15 @@
 """Packing, shards, fingerprints, chat formatting and token counts on small made-up rows."""
 
 import base64
+import os
 import random
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dqlens.llm.chat_format import conversation_digests, formatted_turns, marked_turns, read_turns
 from dqlens.llm.fingerprints import fingerprint, likeness, sampled
@@ -30,13 +31,42 @@ def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert bins == [0, 1, 1, 0, 2] and offsets == [0, 0, 6, 7, 0]
 
 
-def test_sequences_hold_every_character_once_and_no_copies(docs):
-    rows = packed_sequences(docs, capacity=300).join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
-    rows = rows.withColumn("end", F.col("offset") + F.col("length"))
-    following = Window.partitionBy("sequence").orderBy("offset")
-    assert rows.withColumn("next", F.lead("offset").over(following)).where("next <> end OR end > 300").isEmpty()
-    assert rows.agg(F.sum("length")).first()[0] == docs.agg(F.sum(F.length("text"))).first()[0]
-    assert rows.groupBy("sequence", "text").count().where("count > 1").isEmpty()
+@pytest.fixture(scope="module")
+def vocabulary():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def test_sequences_hold_every_token_once(docs, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    want = {r.doc_id: [*tokenizer.encode(r.text, add_special_tokens=False).ids, 1] for r in docs.collect() if r.text}
+    pieces = packed_sequences(docs, vocabulary, 1, capacity=50).collect()
+    found, sequences = {}, {}
+    for r in sorted(pieces, key=lambda r: (r.id, r.start)):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length and r.start == len(found.setdefault(r.id, []))
+        found[r.id] += ids
+        sequences.setdefault(r.sequence, []).append((r.offset, r.length))
+    assert found == want
+    for places in map(sorted, sequences.values()):
+        ends = [offset + length for offset, length in places]
+        assert [offset for offset, _ in places] == [0, *ends[:-1]] and ends[-1] <= 50
+
+
+def test_near_copies_are_apart_and_rows_without_an_id_spread(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr("dqlens.llm.packing.GROUP_PIECES", 200)
+    rng = random.Random(8)
+    rows = []
+    for group in range(100):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for copy in range(8):
+            rows.append((None, " ".join(words[:-1] + [f"v{copy // 2}"]), f"s{rng.randrange(50)}", group))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, piece int")
+    placed = packed_sequences(docs, vocabulary, 1)
+    tokenizer = Tokenizer.from_file(vocabulary)
+    group_of = {tuple(tokenizer.encode(text).ids): group for _, text, _, group in rows}
+    seen = [(r.sequence, group_of[tuple(np.frombuffer(r.ids, "<u4").tolist()[:-1])]) for r in placed.collect()]
+    assert len(seen) == len(set(seen)) == 800 and len({sequence >> 32 for sequence, _ in seen}) == 5
+    assert packed_sequences(docs.limit(0), vocabulary, 1).isEmpty()
 
 
 def test_hilbert_neighbours_touch():

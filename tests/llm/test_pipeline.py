@@ -1,8 +1,12 @@
 """Each stage of the corpus pipeline on given documents and a few made-up ones."""
 
+import os
+
 import corpus_pipeline as pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
 
@@ -54,9 +58,9 @@ def test_benchmark_texts_go_and_clean_ones_stay(spark, given_docs, out_dir):
     assert kept.columns == docs.columns and set(_texts(kept)) == {2, 3, None}
 
 
-def test_sequences_hold_all_text(spark, given_docs):
-    pieces = pipeline.pack_sequences(spark, given_docs, "").collect()
+def test_sequences_hold_all_tokens(spark, given_docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     found = {}
-    for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)):
-        found[r.doc_id] = found.get(r.doc_id, "") + r.text
-    assert found == {i: t for i, t in _texts(given_docs).items() if t}
+    for r in pipeline.pack_sequences(spark, given_docs, "").orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in _texts(given_docs).items() if t}
