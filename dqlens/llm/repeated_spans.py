@@ -33,6 +33,8 @@ from dqlens.llm.text import blocks, mixed, text_bytes
 ANCHOR = 48
 # Each byte of a block takes dozens of bytes of memory while its strings are told apart.
 BLOCK_BYTES = 1 << 20
+# Strings of a batch are compared with each other in parts of about so many.
+PART_STRINGS = 1 << 19
 _PLACE_BITS = 30
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_IDS = np.random.default_rng(3).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,10 +100,10 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np
 
 
 def _rows(ids: pa.Array, found: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
-    """The found strings as rows; copies of strings that the batch has earlier are settled already.
+    """The found strings as rows; copies of strings found earlier among them are settled already.
 
-    Settling them here leaves one row a batch of a string that very many documents share. Settled
-    neighbours become one row.
+    Settling them here leaves one row of a string that very many documents share. Settled neighbours
+    become one row.
     """
     names = ("doc", "bucket", "ids", "first", "last")
     doc, bucket, same_ids, first, last = (np.concatenate([f[k] for f in found]) for k in names)
@@ -133,16 +135,30 @@ def _rows(ids: pa.Array, found: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
     )
 
 
+def _in_parts(ids: pa.Array, blocks_found: Iterator[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The rows of all blocks of a batch, a bounded number of strings at a time."""
+    found, strings = [], 0
+    for rows in blocks_found:
+        found.append(rows)
+        strings += len(rows["doc"])
+        if strings >= PART_STRINGS:
+            yield _rows(ids, found)
+            found, strings = [], 0
+    if found:
+        yield _rows(ids, found)
+
+
 def _anchor_batches(length: int):
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            found = []
-            for a, b in blocks(offsets, BLOCK_BYTES):
-                rows = _anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
-                found.append(rows | {"doc": rows["doc"] + a})
-            if found:
-                yield _rows(batch.column(0), found)
+
+            def block_anchors() -> Iterator[dict[str, np.ndarray]]:
+                for a, b in blocks(offsets, BLOCK_BYTES):
+                    rows = _anchors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+                    yield rows | {"doc": rows["doc"] + a}
+
+            yield from _in_parts(batch.column(0), block_anchors())
 
     return convert
 
@@ -158,25 +174,24 @@ def _string_batches(length: int):
             low, high, bucket = (ranges.field(k).to_numpy() for k in range(3))
             order = np.argsort(owner, kind="stable")
             owner, low, high, bucket = owner[order], low[order], high[order], bucket[order]
-            found = []
-            for a, b in blocks(offsets, BLOCK_BYTES):
-                own = slice(*np.searchsorted(owner, [a, b]))
-                count = high[own] - low[own] + 1
-                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                first = np.repeat(low[own], count) + inner
-                doc = np.repeat(owner[own], count)
-                strings = string_ids(data[offsets[a] : offsets[b]], [length])[0]
-                found.append(
-                    {
+
+            def block_strings() -> Iterator[dict[str, np.ndarray]]:
+                for a, b in blocks(offsets, BLOCK_BYTES):
+                    own = slice(*np.searchsorted(owner, [a, b]))
+                    count = high[own] - low[own] + 1
+                    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    first = np.repeat(low[own], count) + inner
+                    doc = np.repeat(owner[own], count)
+                    strings = string_ids(data[offsets[a] : offsets[b]], [length])[0]
+                    yield {
                         "doc": doc,
                         "bucket": strings[offsets[doc] - offsets[a] + first],
                         "ids": np.repeat(bucket[own], count).view(np.uint64),
                         "first": first,
                         "last": first,
                     }
-                )
-            if found:
-                yield _rows(batch.column(0), found)
+
+            yield from _in_parts(batch.column(0), block_strings())
 
     return convert
 
@@ -213,44 +228,43 @@ def _refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried, told = batch.slice(leads[-1], 1), last_told
 
 
-def _cut_batches(length: int, whole_characters: bool):
-    """Each text without the bytes that its strings cover."""
+def _cut(data: np.ndarray, offsets: np.ndarray, spans: pa.Array, length: int, whole_characters: bool) -> list[pa.Array]:
+    """Each text's bytes, removed bytes, removed runs, and what is left of it without the bytes that strings cover."""
+    doc = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    first, last = (spans.flatten().field(k).to_numpy() for k in range(2))
+    edges = np.zeros(len(data) + 1, np.int32)
+    np.add.at(edges, offsets[doc] + first, 1)
+    np.add.at(edges, offsets[doc] + last + length, -1)
+    gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
+    if whole_characters and len(data):
+        # A character goes only if all of its bytes do.
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        all_gone = np.logical_and.reduceat(gone, heads)
+        gone = np.repeat(all_gone, np.diff(np.append(heads, len(data))))
+    starts = gone.copy()
+    starts[1:] &= ~gone[:-1]
+    inner = offsets[:-1][offsets[:-1] < offsets[1:]]
+    starts[inner] = gone[inner]
+    total = np.concatenate([[0], np.cumsum(gone)])[offsets]
+    runs = np.concatenate([[0], np.cumsum(starts)])[offsets]
+    kept = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(spans), [None, pa.py_buffer(offsets - total), pa.py_buffer(data[~gone])]
+    )
+    return [*(pa.array(np.diff(counts)) for counts in (offsets, total, runs)), kept.cast(pa.binary())]
+
 
+def _cut_batches(length: int, whole_characters: bool):
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             spans = batch.column(2).fill_null(pa.scalar([], batch.column(2).type))
-            doc = np.repeat(np.arange(len(batch)), spans.value_lengths().to_numpy())
-            first, last = (spans.flatten().field(k).to_numpy() for k in range(2))
-            edges = np.zeros(len(data) + 1, np.int32)
-            np.add.at(edges, offsets[doc] + first, 1)
-            np.add.at(edges, offsets[doc] + last + length, -1)
-            gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
-            if whole_characters and len(data):
-                # A character goes only if all of its bytes do.
-                heads = np.flatnonzero((data & 0xC0) != 0x80)
-                all_gone = np.logical_and.reduceat(gone, heads)
-                gone = np.repeat(all_gone, np.diff(np.append(heads, len(data))))
-            starts = gone.copy()
-            starts[1:] &= ~gone[:-1]
-            inner = offsets[:-1][offsets[:-1] < offsets[1:]]
-            starts[inner] = gone[inner]
-            total = np.concatenate([[0], np.cumsum(gone)])[offsets]
-            runs = np.concatenate([[0], np.cumsum(starts)])[offsets]
-            kept = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(batch), [None, pa.py_buffer(offsets - total), pa.py_buffer(data[~gone])]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(np.diff(offsets)),
-                    pa.array(np.diff(total)),
-                    pa.array(np.diff(runs)),
-                    kept.cast(pa.binary()),
-                    *batch.columns[3:],
-                ],
-                names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]],
-            )
+            for a, b in blocks(offsets, BLOCK_BYTES):
+                own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], spans.slice(a, b - a)
+                others = [column.slice(a, b - a) for column in batch.columns]
+                yield pa.RecordBatch.from_arrays(
+                    [others[0], *_cut(*own, length, whole_characters), *others[3:]],
+                    names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]],
+                )
 
     return convert
 
