@@ -26,7 +26,7 @@ STATE = 12
 UNDETERMINED = "und"
 _LETTERS = byte_set((ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 # Windows scored together.
-_TOGETHER = 8192
+_TOGETHER = 4096
 
 
 def training_windows(
@@ -138,11 +138,10 @@ def _scored(model: dict[str, np.ndarray]):
                 np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             )
             ends = np.repeat(offsets[1:], counts)
-            padded = np.append(data, np.zeros(WINDOW, np.uint8))
             sums = np.zeros((len(starts) + 1, len(labels) + 1))
             for a in range(0, len(starts), _TOGETHER):
                 at = starts[a : a + _TOGETHER] + np.arange(WINDOW)[:, None]
-                x = np.where(at < ends[a : a + _TOGETHER], padded[at], 0).astype(np.uint8)
+                x = np.where(at < ends[a : a + _TOGETHER], data[np.minimum(at, len(data) - 1)], np.uint8(0))
                 sums[a : a + x.shape[1]] = _window_sums(model, x)
             bounds = np.concatenate([[0], np.cumsum(counts)])
             totals = np.add.reduceat(sums, bounds[:-1]) * (counts > 0)[:, None]

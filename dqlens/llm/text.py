@@ -11,7 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 22
+# Each byte of a block takes dozens of bytes of memory while it is worked on.
+BLOCK_BYTES = 1 << 20
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:

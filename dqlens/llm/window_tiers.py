@@ -23,6 +23,8 @@ from dqlens.llm.text import blocks, text_bytes
 from dqlens.llm.token_ids import known_ids, token_ids
 
 WINDOWS = (256, 512, 1024, 2048)
+# Documents are packed in groups of so much text. Each group leaves one window partly empty.
+GROUP_BYTES = 1 << 22
 Piece = tuple[int, int, int]
 
 
@@ -108,7 +110,7 @@ def tiered_sequences(
         next_sequence = next_step = TaskContext.get().partitionId() << 40
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, GROUP_BYTES):
                 ids, bounds = token_ids(known, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], end_id)
                 sequences = tiered(np.diff(bounds).tolist(), windows)
                 sizes = [sum(length for _, _, length in pieces) for pieces in sequences]
