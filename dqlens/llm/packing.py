@@ -26,7 +26,10 @@ GROUP_PIECES = 20_000
 # A cluster key comes from the smallest hashes of a document's token runs under two hash functions.
 RUN_TOKENS = 5
 CLUSTER_KEYS = 10
+_FACTORS = np.random.default_rng(17).integers(0, 1 << 63, 2 * CLUSTER_KEYS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BITMAP_BITS = 1024
+# Looking up the words of a block takes time for every word known so far, so blocks are large.
+_BLOCK_BYTES = 1 << 23
 
 
 def cluster_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -43,7 +46,7 @@ def cluster_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         at = places + k
         following = np.where(at < ends, ids[np.minimum(at, len(ids) - 1)], 0).astype(np.uint64)
         runs = mixed(runs + following + np.uint64(k + 1))
-    smallest = [np.minimum.reduceat(mixed(runs + np.uint64(k)), bounds[:-1]) for k in range(2 * CLUSTER_KEYS)]
+    smallest = [np.minimum.reduceat(runs * factor, bounds[:-1]) for factor in _FACTORS]
     keys = [mixed(a + mixed(b + np.uint64(k))) for k, (a, b) in enumerate(zip(smallest[::2], smallest[1::2]))]
     return np.stack(keys, axis=1).view(np.int64)
 
@@ -106,7 +109,7 @@ def token_pieces(
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             lanes = batch.column(2).to_numpy()
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, _BLOCK_BYTES):
                 ids, bounds = token_ids(known, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], end_id)
                 conflicts = np.column_stack([lanes[a:b], cluster_keys(ids, bounds)])
                 counts = -(-np.diff(bounds) // capacity)
