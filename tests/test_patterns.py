@@ -5,6 +5,7 @@ import hashlib
 import hmac
 import itertools
 import math
+import pathlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -101,6 +102,21 @@ def test_failing_together(spark, out_dir, folder):
     assert want and {(r.check_a, r.check_b): tuple(r)[2:] for r in found} == want
 
 
+def test_failing_together_stores_no_pairs_of_each_run(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("dqlens.plans.patterns._BLOCK", 32)
+    # Checks fail in 6 of 18 runs, all checks of a third of them in the same ones.
+    log = spark.range(18 * 150).selectExpr(
+        "concat('run', id % 18) AS run_id", "concat('check', id div 18) AS test_unique_id",
+        "IF(id % 3 = (id div 18) % 3, 1L, 0L) AS no_of_records_failed",
+    )
+    found = failing_together(log, out_dir).collect()
+    names = [sorted(f"check{i}" for i in range(third, 150, 3)) for third in range(3)]
+    assert sorted((r.check_a, r.check_b) for r in found) == sorted(p for n in names for p in itertools.combinations(n, 2))
+    assert {tuple(r)[2:] for r in found} == {(18, 6, 6, 6, 3.0)}
+    stored = sum(spark.read.parquet(str(p)).count() for p in pathlib.Path(out_dir).iterdir())
+    assert stored < 1.1 * log.count()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_amount_drift(spark, folder):
     first = {}
