@@ -12,6 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A partition with more new rows than this gets several files from one append.
+_ROWS_PER_FILE = 500_000
+
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a partitioned history, or None when its path is missing or has no files yet.
@@ -39,22 +42,19 @@ def append_new_rows(
 ) -> None:
     """Append the rows of ``batch`` whose ``key`` the history at ``path`` does not hold yet.
 
-    Rows sharing a key are copies, so the batch is first reduced to distinct rows (a hash
-    aggregate that drops local copies map-side); a key never changes partition. The anti-join against stored rows
-    reads only the partitions present in the batch (a semi-join on the partition column,
-    which Spark turns into partition pruning), and the rows are rebalanced by partition
-    before writing so each day gets a few well-sized files instead of one per task.
+    Rows sharing a key are copies and only one of them is stored; a key never changes partition. The
+    anti-join against stored rows reads only the partitions present in the batch (a semi-join on the
+    partition column, which Spark turns into partition pruning). The remaining rows are shuffled once:
+    dealt by partition, and a large partition's by key, they meet their copies and are written as they
+    lie, so each day gets a few well-sized files instead of one per task.
     Replaying a batch after a stop therefore stores nothing twice.
 
     Where keys are hashes, ``stands_for`` names the columns that a key was made from. A key that then
-    turns up for two different things fails the job instead of losing a row.
+    turns up for two different things fails the job instead of losing a row. Such batches are taken to be small.
     """
     spark = batch.sparkSession
-    fresh = batch.distinct()
+    fresh = batch
     clash = F.raise_error(F.concat(F.lit(f"{key} stands for two different rows: "), F.col(key).cast("string"))).cast("boolean")
-    if stands_for:
-        rows_of_key = F.count("*").over(Window.partitionBy(partition_col, key))
-        fresh = fresh.withColumn("__rows", rows_of_key).where(F.when(F.col("__rows") > 1, clash).otherwise(True)).drop("__rows")
     stored = read_history(spark, path)
     if stored is not None:
         days = fresh.select(partition_col).distinct()
@@ -66,13 +66,28 @@ def append_new_rows(
             fresh = fresh.join(existing, [partition_col, key], "left").where(unseen)
         else:
             fresh = fresh.join(existing, [partition_col, key], "left_anti")
-    (
-        fresh.select(*batch.columns)
-        .hint("rebalance", partition_col)
-        .write.mode("append")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    slots = 1 if stands_for else _slots(batch, partition_col)
+    place = [partition_col, "__slot", key]
+    fresh = one_copy(fresh.select(*batch.columns), place, slots)
+    if stands_for:
+        rows_of_key = F.count("*").over(Window.partitionBy(*place))
+        fresh = fresh.withColumn("__rows", rows_of_key).where(F.when(F.col("__rows") > 1, clash).otherwise(True))
+    fresh.select(*batch.columns).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def one_copy(rows: DataFrame, place: list[str], slots: int) -> DataFrame:
+    """The distinct rows, after a single shuffle, sorted by ``place``: partition column, added slot and key."""
+    partition_col, slot, key = place
+    dealt = rows.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots))).repartition(partition_col, slot)
+    # Sorted by partition and key, copies are neighbours, and the writer needs no other order.
+    copies = Window.partitionBy(*place, *[c for c in rows.columns if c not in place]).orderBy(key)
+    return dealt.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
+
+
+def _slots(batch: DataFrame, partition_col: str) -> int:
+    """Into how many files to deal the rows of a partition, from the largest one's size."""
+    largest = batch.groupBy(partition_col).count().agg(F.max("count")).first()[0] or 0
+    return 1 + largest // _ROWS_PER_FILE
 
 
 def result_log_append(log_rows: DataFrame, target: str, enabled: bool = True) -> bool:

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from dqlens.sources.history import one_copy
 from dqlens import jobs
 from tests.conftest import data_dir
 
@@ -86,3 +87,10 @@ def test_two_day_reports_filter_days_before_the_log_id_shuffle(spark):
     assert "Filter run_date#" in below and " IN (Subquery subquery#" in below
     assert "SortAggregate" not in plan
 
+
+
+def test_history_rows_are_shuffled_once_before_they_are_stored(spark):
+    rows = spark.sql("SELECT id DIV 3 AS log_id, date_add(DATE'2024-01-01', CAST(id DIV 6 AS INT)) AS run_date, IF(id = 0, 'x', NULL) AS note FROM range(12)")
+    stored = one_copy(rows, ["run_date", "__slot", "log_id"], 2)
+    assert plan_of(stored).count("Exchange ") == 1
+    assert sorted(((r.log_id, r.note) for r in stored.collect()), key=str) == [(0, "x"), (0, None), (1, None), (2, None), (3, None)]
