@@ -5,6 +5,8 @@ import inspect
 import pytest
 
 from dqlens.sources.history import one_copy
+from dqlens.streaming.common import run_available
+from dqlens.streaming.log_jobs import start_log_ingest
 from dqlens import jobs
 from tests.conftest import data_dir
 
@@ -94,3 +96,13 @@ def test_history_rows_are_shuffled_once_before_they_are_stored(spark):
     stored = one_copy(rows, ["run_date", "__slot", "log_id"], 2)
     assert plan_of(stored).count("Exchange ") == 1
     assert sorted(((r.log_id, r.note) for r in stored.collect()), key=str) == [(0, "x"), (0, None), (1, None), (2, None), (3, None)]
+
+
+def test_streamed_rows_are_dealt_into_files_of_bounded_size(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("dqlens.sources.history._ROWS_PER_FILE", 100)
+    arrived = f"{out_dir}/arrived"
+    spark.range(2000).selectExpr("id % 1000 AS log_id", "DATE'2024-01-01' AS run_date").write.parquet(arrived)
+    stream = spark.readStream.schema("log_id long, run_date date").parquet(arrived)
+    run_available(start_log_ingest(stream, f"{out_dir}/history", f"{out_dir}/_checkpoint"))
+    stored = spark.read.parquet(f"{out_dir}/history")
+    assert stored.count() == stored.select("log_id").distinct().count() == 1000
