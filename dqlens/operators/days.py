@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from dqlens.functions.columns import ts_literal
 
 
-def one_per_key(df: DataFrame, key: str = "log_id", columns: list[str] | None = None) -> DataFrame:
+def one_per_key(df: DataFrame, key: str = "log_id", columns: list[str] | None = None, to_join: bool = False) -> DataFrame:
     """Keep one row per ``key``; rows sharing a key are copies (retried appends).
 
     Because copies are identical, this is a DISTINCT over the key and the wanted columns: a
     hash aggregate that drops local copies map-side, where a per-key ``first()`` of text
     columns would make Spark sort every row. Pass ``columns`` to prune before the shuffle:
-    only those columns (and the key) travel.
+    only those columns (and the key) travel. With ``to_join``, rows are dealt to tasks by ``key``
+    alone, so that a join on it finds them in place instead of shuffling them again.
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.distinct()
+    return (df.repartition(key) if to_join else df).distinct()
 
 
 def last_two_days(df: DataFrame, day: Column) -> Column:

@@ -19,10 +19,10 @@ def check_error_report(log: DataFrame, timings: DataFrame) -> DataFrame:
     becomes '#'.
     """
     trimmed = F.regexp_replace("error_message", r"^\s+|\s+$", "")
-    broken = one_per_key(timings.where("error_message IS NOT NULL"), columns=["error_message"]).select(
+    broken = one_per_key(timings.where("error_message IS NOT NULL"), columns=["error_message"], to_join=True).select(
         "log_id", F.regexp_replace(trimmed, "[0-9]+", "#").alias("error")
     )
-    rows = one_per_key(log, columns=["test_unique_id", "table_name", "check_timestamp"])
+    rows = one_per_key(log, columns=["test_unique_id", "table_name", "check_timestamp"], to_join=True)
     return broken.join(rows, "log_id").groupBy("error").agg(
         F.count("*").alias("executions"),
         F.count_distinct("test_unique_id").alias("checks"),
@@ -37,8 +37,8 @@ def check_runtime_report(log: DataFrame, timings: DataFrame) -> DataFrame:
 
     An execution that was never timed counts as an execution of no length.
     """
-    rows = one_per_key(log, columns=["run_date", "run_id", "test_unique_id", "check_timestamp"])
-    rows = rows.join(one_per_key(timings, columns=["duration_ms"]), "log_id", "left")
+    rows = one_per_key(log, columns=["run_date", "run_id", "test_unique_id", "check_timestamp"], to_join=True)
+    rows = rows.join(one_per_key(timings, columns=["duration_ms"], to_join=True), "log_id", "left")
     seconds = F.coalesce("duration_ms", F.lit(0)).cast("decimal(15,0)") * F.lit(Decimal("0.001"))
     levels = F.array(
         F.struct(F.lit("check").alias("level"), F.col("test_unique_id").alias("name")),

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from dqlens.plans.operations import check_runtime_report
 from dqlens.sources.history import one_copy
 from dqlens.streaming.common import run_available
 from dqlens.streaming.log_jobs import start_log_ingest
@@ -90,6 +91,20 @@ def test_two_day_reports_filter_days_before_the_log_id_shuffle(spark):
     assert "SortAggregate" not in plan
 
 
+def test_run_times_join_without_a_second_shuffle(spark):
+    log = spark.range(9).selectExpr(
+        "id AS log_id", "concat('r', id) AS run_id", "concat('c', id) AS test_unique_id",
+        "date_add(DATE'2024-01-01', CAST(id AS INT)) AS run_date", "CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS check_timestamp",
+    )
+    timings = spark.range(9).selectExpr("id AS log_id", "id + 5 AS duration_ms")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(check_runtime_report(log, timings))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("hashpartitioning(log_id") == 2
+
 
 def test_history_rows_are_shuffled_once_before_they_are_stored(spark):
     rows = spark.sql("SELECT id DIV 3 AS log_id, date_add(DATE'2024-01-01', CAST(id DIV 6 AS INT)) AS run_date, IF(id = 0, 'x', NULL) AS note FROM range(12)")
