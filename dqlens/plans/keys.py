@@ -9,16 +9,28 @@ from dqlens.sources.tables import store_table
 
 # Any two of so many rows that agree rule a set out before the whole table is grouped by it.
 PROBE_ROWS = 50_000
+_ROWS_PER_TASK = 250_000
 
 
-def _repeating(rows: DataFrame, sets: list[frozenset[str]]) -> set[frozenset[str]]:
-    """Those of ``sets`` in all of whose columns some two rows agree, from one pass over the rows."""
+def _tasks(rows: DataFrame, times: int = 1) -> int:
+    """Among how many tasks to deal ``rows``. Their number counts, as columns that compress well hide how much memory they take."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, 1 + rows.count() * times // _ROWS_PER_TASK)
+
+
+def repeating_sets(rows: DataFrame, sets: list[frozenset[str]]) -> DataFrame:
+    """The places in ``sets``, as ``__set``, of those in all of whose columns some two rows agree, from one pass over the rows."""
     columns = sorted(frozenset.union(*sets))
-    groups = rows.groupingSets([sorted(s) for s in sets], *columns).agg(F.count("*").alias("__n"), F.grouping_id().alias("__set"))
-    found = {r["__set"] for r in groups.where("__n > 1").select("__set").distinct().collect()}
-    # A set's number has a bit for each column that it leaves out, the first column's being the highest.
-    number = {s: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in s) for s in sets}
-    return {s for s in sets if number[s] in found}
+    # Each row once for each set, without the columns that the set leaves out.
+    views = [F.struct(F.lit(i).alias("__set"), *[F.when(F.lit(c in s), F.col(c)).alias(c) for c in columns]) for i, s in enumerate(sets)]
+    # Few rows agree, so counting them before the shuffle would fill the memory of a task and save nothing.
+    dealt = rows.select(F.inline(F.array(*views))).repartition(_tasks(rows, len(sets)), "__set", *columns)
+    repeated = dealt.groupBy("__set", *columns).agg(F.count("*").alias("__n")).where("__n > 1")
+    return repeated.select("__set").distinct()
+
+
+def _repeating(rows: DataFrame, sets: list[frozenset[str]]) -> set[frozenset[str]]:
+    return {sets[r["__set"]] for r in repeating_sets(rows, sets).collect()}
 
 
 def minimal_keys(rows: DataFrame) -> list[frozenset[str]]:
@@ -47,7 +59,7 @@ def candidate_keys(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """
     found = []
     for name, df in tables.items():
-        rows = store_table(df.distinct(), f"{folder}/{name}")
+        rows = store_table(df.repartition(_tasks(df), *df.columns).distinct(), f"{folder}/{name}")
         nulls = rows.agg(F.count("*"), *[F.count_if(F.col(c).isNull()) for c in rows.columns]).first()
         holes = {c for c, n in zip(rows.columns, nulls[1:]) if n}
         keys = minimal_keys(rows) if nulls[0] > 1 else [frozenset()]

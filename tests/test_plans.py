@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from dqlens.plans.keys import repeating_sets
 from dqlens.plans.operations import check_runtime_report
 from dqlens.sources.history import one_copy
 from dqlens.streaming.common import run_available
@@ -121,3 +122,10 @@ def test_streamed_rows_are_dealt_into_files_of_bounded_size(spark, out_dir, monk
     run_available(start_log_ingest(stream, f"{out_dir}/history", f"{out_dir}/_checkpoint"))
     stored = spark.read.parquet(f"{out_dir}/history")
     assert stored.count() == stored.select("log_id").distinct().count() == 1000
+
+
+def test_key_search_holds_no_rows_before_the_shuffle(spark):
+    rows = spark.sql("SELECT id AS a, id % 2 AS b FROM range(6)")
+    found = repeating_sets(rows, [frozenset("a"), frozenset("b"), frozenset("ab")])
+    assert "Aggregate" not in plan_of(found).rsplit("Exchange ", 1)[1]
+    assert [r["__set"] for r in found.collect()] == [1]
