@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # A partition with more new rows than this gets several files from one append.
 _ROWS_PER_FILE = 500_000
+# Tasks sort their rows; with about so many for each, they do so in memory.
+_ROWS_PER_TASK = 250_000
 
 
 def read_history(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -66,28 +68,37 @@ def append_new_rows(
             fresh = fresh.join(existing, [partition_col, key], "left").where(unseen)
         else:
             fresh = fresh.join(existing, [partition_col, key], "left_anti")
-    slots = 1 if stands_for else _slots(batch, partition_col)
+    slots, tasks = (1, None) if stands_for else _slots(batch, partition_col)
     place = [partition_col, "__slot", key]
-    fresh = one_copy(fresh.select(*batch.columns), place, slots)
+    fresh = one_copy(fresh.select(*batch.columns), place, slots, tasks)
     if stands_for:
         rows_of_key = F.count("*").over(Window.partitionBy(*place))
         fresh = fresh.withColumn("__rows", rows_of_key).where(F.when(F.col("__rows") > 1, clash).otherwise(True))
     fresh.select(*batch.columns).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-def one_copy(rows: DataFrame, place: list[str], slots: int) -> DataFrame:
-    """The distinct rows, after a single shuffle, sorted by ``place``: partition column, added slot and key."""
+def one_copy(rows: DataFrame, place: list[str], slots: int, tasks: int | None = None) -> DataFrame:
+    """The distinct rows, after a single shuffle, sorted by ``place``: partition column, added slot and key.
+
+    They are dealt to so many ``tasks``, or to as many as the session sets.
+    """
     partition_col, slot, key = place
-    dealt = rows.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots))).repartition(partition_col, slot)
+    number = [tasks] if tasks else []
+    dealt = rows.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots))).repartition(*number, partition_col, slot)
     # Sorted by partition and key, copies are neighbours, and the writer needs no other order.
     copies = Window.partitionBy(*place, *[c for c in rows.columns if c not in place]).orderBy(key)
     return dealt.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
 
 
-def _slots(batch: DataFrame, partition_col: str) -> int:
-    """Into how many files to deal the rows of a partition, from the largest one's size."""
-    largest = batch.groupBy(partition_col).count().agg(F.max("count")).first()[0] or 0
-    return 1 + largest // _ROWS_PER_FILE
+def _slots(batch: DataFrame, partition_col: str) -> tuple[int, int | None]:
+    """Into how many files to deal the rows of a partition, from the largest one's size, and to how many tasks.
+
+    The session's number of tasks doesn't grow with the batch. It is left to the session where it is enough.
+    """
+    sizes = batch.groupBy(partition_col).count().agg(F.max("count").alias("largest"), F.sum("count").alias("rows")).first()
+    tasks = (sizes["rows"] or 0) // _ROWS_PER_TASK
+    enough = tasks <= int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 1 + (sizes["largest"] or 0) // _ROWS_PER_FILE, None if enough else tasks
 
 
 def result_log_append(log_rows: DataFrame, target: str, enabled: bool = True) -> bool:

@@ -1,12 +1,13 @@
 """Physical-plan properties: no Python evaluation, pushed filters, pruned reads, bounded top-k."""
 
 import inspect
+import re
 
 import pytest
 
 from dqlens.plans.keys import repeating_sets
 from dqlens.plans.operations import check_runtime_report
-from dqlens.sources.history import one_copy
+from dqlens.sources.history import append_new_rows, one_copy
 from dqlens.streaming.common import run_available
 from dqlens.streaming.log_jobs import start_log_ingest
 from dqlens import jobs
@@ -124,6 +125,20 @@ def test_streamed_rows_are_dealt_into_files_of_bounded_size(spark, out_dir, monk
     assert stored.count() == stored.select("log_id").distinct().count() == 1000
 
 
+def test_large_appends_are_dealt_to_more_tasks_than_the_session_sets(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("dqlens.sources.history._ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id AS log_id", "date_add(DATE'2024-01-01', CAST(id % 40 AS INT)) AS run_date")
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        append_new_rows(rows, f"{out_dir}/history")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+    stored = spark.read.parquet(f"{out_dir}/history")
+    writers = {re.search(r"part-(\d+)", f)[1] for f in stored.inputFiles()}
+    assert stored.count() == 1000 and len(writers) > 10
+
+
 def test_key_search_holds_no_rows_before_the_shuffle(spark):
     rows = spark.sql("SELECT id AS a, id % 2 AS b FROM range(6)")
     found = repeating_sets(rows, [frozenset("a"), frozenset("b"), frozenset("ab")])
