@@ -101,10 +101,10 @@ def _rows(ids: pa.Array, found: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
     """The found strings as rows; copies of strings found earlier among them are settled already.
 
     Settling them here leaves one row of a string that very many documents share. Settled neighbours
-    become one row.
+    become one row. ``found`` is emptied, so that nothing is held twice.
     """
     names = ("doc", "bucket", "ids", "first", "last")
-    doc, bucket, same_ids, first, last = (np.concatenate([f[k] for f in found]) for k in names)
+    doc, bucket, same_ids, first, last = (np.concatenate([f.pop(k) for f in found]) for k in names)
     rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1][doc] if len(doc) else doc
     order = np.lexsort((first, rank, same_ids, bucket))
     new = np.ones(len(order), bool)

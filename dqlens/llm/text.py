@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Each byte of a block takes dozens of bytes of memory while it is worked on.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dqlens.llm import near_duplicates as N
 from dqlens.llm.decontamination import benchmark_hits
-from dqlens.llm.repeated_spans import _refined, without_repeats
+from dqlens.llm.repeated_spans import _anchor_batches, _refined, without_repeats
 
 ODD = [None, "", " \n", "one", "One", "é è", "a" * 250, "A b c d e f g", "\x0b", "ab" * 90]
 
@@ -140,3 +141,17 @@ def test_benchmark_hits_match_a_scan(spark, docs, texts):
     got = benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {r.id: (r.n_words, r.n_hit, r["items"]) for r in got} == want
     assert sum(w[1] > 0 for w in want.values()) > 3
+
+
+@pytest.mark.parametrize(("convert", "most_mb"), [(N._set_batches(5, 112), 15), (_anchor_batches(100), 45)])
+def test_a_batch_of_texts_takes_little_memory(convert, most_mb):
+    rng = random.Random(4)
+    texts = [" ".join(f"{rng.getrandbits(24):x}" for _ in range(300)) for _ in range(2500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+    for _ in range(2):  # tables that are kept for later batches count in the first run only
+        tracemalloc.start()
+        for _ in convert(iter([batch])):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert most < most_mb * 1e6
