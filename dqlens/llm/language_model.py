@@ -93,34 +93,38 @@ class CommonWords:
         return np.where(there, self.symbols[at], OTHER), np.where(there, self.counts[at], 0)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    x /= x.sum(axis=1, keepdims=True)
+def _softmax(x: np.ndarray, share: float) -> np.ndarray:
+    """In place: each row's probabilities, times ``share``."""
+    np.exp(x, out=x)
+    x *= (share / (x @ np.ones(x.shape[1], x.dtype)))[:, None]
     return x
 
 
-def _segments(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class that occurs, with the places where it does."""
+def _by_class(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order in which the targets of a class are neighbours, and each class that occurs with its places there."""
+    groups = (targets // PER_CLASS).astype(np.uint8)
     order = np.argsort(groups, kind="stable")
-    bounds = np.searchsorted(groups[order], np.arange(CLASSES + 1))
-    for group in np.flatnonzero(np.diff(bounds)):
-        yield int(group), order[bounds[group] : bounds[group + 1]]
+    bounds = np.append(0, np.cumsum(np.bincount(groups, minlength=CLASSES)))
+    return order, [(int(g), slice(bounds[g], bounds[g + 1])) for g in np.flatnonzero(np.diff(bounds))]
 
 
 def log_likelihoods(model: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log-probability of each target symbol, given the state before it."""
     rows = np.arange(len(targets))
+    order, classes = _by_class(targets)
+    states, targets = states[order], targets[order]
     groups, places = targets // PER_CLASS, targets % PER_CLASS
 
-    def chosen(logits: np.ndarray, at: np.ndarray, own: np.ndarray) -> np.ndarray:
-        picked = logits[own, at].copy()
+    def chosen(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+        picked = logits[rows[: len(at)], at]
         np.exp(logits, out=logits)
         return picked - np.log(logits @ np.ones(logits.shape[1], np.float32))
 
-    out = chosen(states @ model["class"] + model["class_bias"], groups, rows)
-    for group, own in _segments(groups):
-        logits = states[own] @ model["word"][group] + model["word_bias"][group]
-        out[own] += chosen(logits, places[own], rows[: len(own)])
+    found = chosen(states @ model["class"] + model["class_bias"], groups)
+    for group, own in classes:
+        found[own] += chosen(states[own] @ model["word"][group] + model["word_bias"][group], places[own])
+    out = np.empty_like(found)
+    out[order] = found
     return out
 
 
@@ -157,27 +161,29 @@ def train(symbols: np.ndarray, steps: int = STEPS, adam: Adam | None = None, don
     length = -(-(len(symbols) - 1) // STREAMS)
     symbols = np.resize(symbols, STREAMS * length + 1)
     reads, expected = symbols[:-1].reshape(STREAMS, length).T, symbols[1:].reshape(STREAMS, length).T
-    at, state = 0, np.zeros((STREAMS, STATE), np.float32)
+    at, state, rows = 0, np.zeros((STREAMS, STATE), np.float32), np.arange(STREAMS * WINDOW)
     for i in range(steps):
         if at >= length:
             at, state = 0, np.zeros_like(state)
         x, y = reads[at : at + WINDOW], expected[at : at + WINDOW].ravel()
         at += WINDOW
         states, seen = forward(model["in"][x], state, model["own"])
-        state, flat = states[-1], states.reshape(-1, STATE)
-        groups, places = y // PER_CLASS, y % PER_CLASS
-        p = _softmax(flat @ model["class"] + model["class_bias"])
-        p[np.arange(len(y)), groups] -= 1
-        p /= len(y)
-        back = p @ model["class"].T
+        state = states[-1]
+        order, classes = _by_class(y)
+        flat, y = states.reshape(-1, STATE)[order], y[order]
+        groups, places, share = y // PER_CLASS, y % PER_CLASS, 1 / len(y)
+        p = _softmax(flat @ model["class"] + model["class_bias"], share)
+        p[rows[: len(y)], groups] -= share
+        sorted_back = p @ model["class"].T
         slopes = {"class": flat.T @ p, "class_bias": p.sum(axis=0)}
         slopes |= {k: np.zeros_like(model[k]) for k in ("word", "word_bias")}
-        for group, own in _segments(groups):
-            q = _softmax(flat[own] @ model["word"][group] + model["word_bias"][group])
-            q[np.arange(len(own)), places[own]] -= 1
-            q /= len(y)
+        for group, own in classes:
+            q = _softmax(flat[own] @ model["word"][group] + model["word_bias"][group], share)
+            q[rows[: len(q)], places[own]] -= share
             slopes["word"][group], slopes["word_bias"][group] = flat[own].T @ q, q.sum(axis=0)
-            back[own] += q @ model["word"][group].T
+            sorted_back[own] += q @ model["word"][group].T
+        back = np.empty_like(sorted_back)
+        back[order] = sorted_back
         by_input, slopes["own"] = backward(back.reshape(states.shape), seen, model["own"])
         slopes["in"] = summed_rows(by_input.reshape(-1, 3 * STATE), x.ravel(), size)
         adam.update(slopes, scale=1 - 0.9 * (done + part * i / steps))
