@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqlens.llm.gru import Adam, Runner, backward, forward, summed_rows
+from dqlens.llm.gru import Runner, summed_rows
+from dqlens.llm.gru_windows import Adam, backward, forward
 from dqlens.llm.storage import Workspace
 from dqlens.llm.text import blocks, mixed, text_bytes, words
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from dqlens.llm import gru, gru_windows
 from dqlens.llm import language_model as L
 from dqlens.llm.gru import Runner, backward, forward
 from dqlens.llm.language_id import with_language
@@ -46,6 +47,20 @@ def test_gates_have_the_right_slopes_and_run_alike():
     assert np.allclose(moved, forward(table[None, [1, 0]], state, weights)[0][0], atol=1e-5)
 
 
+def test_windows_train_like_single_steps():
+    rng = np.random.default_rng(1)
+    inputs, weights, state = rng.normal(size=(5, 3, 12)), rng.normal(size=(4, 12)), rng.normal(size=(3, 4))
+    pull, results = rng.normal(size=(5, 3, 4)), []
+    for kind in (gru, gru_windows):
+        states, seen = kind.forward(inputs, state, weights)
+        by_input, by_weights = kind.backward(pull, seen, weights)
+        adam = kind.Adam({"own": weights.copy()}, 0.01)
+        for _ in range(3):
+            adam.update({"own": by_weights})
+        results.append((states, by_input, by_weights, adam.model["own"]))
+    assert all(np.allclose(a, b, rtol=1e-9) for a, b in zip(*results))
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.createDataFrame(corpus(300), "doc_id long, text string, lang string")
     rows = with_language(docs, F.col("doc_id") % 4 != 2, keep=("doc_id", "lang")).collect()
